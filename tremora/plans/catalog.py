@@ -9,9 +9,13 @@ January 2024, a 300 s refetch threshold and a 0.01 Hz rate tolerance.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremora.operators import coverage, epochs, rates
+from tremora.functions.timeutil import to_timestamp
+from tremora.operators import coverage, deliveries, epochs, quality, rates, segments
 from tremora.plans import backfill
+from tremora.session import fresh_dir
+from tremora.sources import archive
 from tremora.tables import load
 
 
@@ -57,3 +61,154 @@ def plan_backfill(spark: SparkSession, root: str) -> DataFrame:
 def backfill_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Totals of the backfill plan per day and reason."""
     return backfill.backfill_by_reason(backfill_plan(spark, root))
+
+
+# --- waveform segments -----------------------------------------------------------
+
+MERGE_CUTOFF = "2024-01-16T00:00:00+00:00"
+
+
+def _segments(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "waveform_segments")
+
+
+def harmonize_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rates rounded where a stream carries several, with a conflict flag."""
+    return rates.harmonize_rates(_segments(spark, root)).select(
+        "segment_id", "network", "station", "location", "channel", "sampling_rate", "conflict")
+
+
+def rate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-days whose segments carry more than one rate."""
+    return rates.rate_conflicts(_segments(spark, root))
+
+
+def merge_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Overlaps and duplicates resolved per stream and rate."""
+    return segments.merge_segments(_segments(spark, root))
+
+
+def contiguous_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free runs of the merged segments."""
+    return segments.contiguous_runs(segments.merge_segments(_segments(spark, root)))
+
+
+def list_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between consecutive gap-free runs."""
+    runs = segments.contiguous_runs(segments.merge_segments(_segments(spark, root)))
+    return segments.list_gaps(runs)
+
+
+def slice_days(spark: SparkSession, root: str) -> DataFrame:
+    """Disjoint UTC-day pieces of every segment."""
+    return segments.slice_days(_segments(spark, root))
+
+
+def drop_short_days(spark: SparkSession, root: str) -> DataFrame:
+    """Day pieces of channel-days spanning at least an hour."""
+    rows = segments.dedupe_copies(_segments(spark, root))
+    pieces = segments.day_pieces(rows, None, keep=["segment_id", "network", "station",
+                                                   "location", "channel", "sampling_rate"])
+    return segments.drop_short_days(pieces).select(
+        "segment_id", "network", "station", "location", "channel", "day", "start_ts", "npts")
+
+
+def select_waveforms(spark: SparkSession, root: str) -> DataFrame:
+    """Samples of the A00 and ZK7 arrays' BDF/UDF streams, 5-25 January, 30 s buffer."""
+    return segments.select_waveforms(_segments(spark, root), "A00*, ZK7*", "*DF",
+                                     "2024-01-05T12:00:00+00:00", "2024-01-25T12:00:00+00:00",
+                                     buffer_s=30.0)
+
+
+def overlap_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds of each channel-day covered more than once."""
+    return coverage.overlap_seconds(_segments(spark, root))
+
+
+def archive_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Archive file path of every channel-day."""
+    return deliveries.archive_paths(_segments(spark, root))
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Segments delivered more than once with identical content."""
+    return deliveries.duplicate_deliveries(_segments(spark, root))
+
+
+def late_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments received more than a day after their data ended."""
+    return deliveries.late_segments(_segments(spark, root))
+
+
+def approx_distinct_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct streams and stations delivering data per day."""
+    return deliveries.approx_distinct_streams(_segments(spark, root))
+
+
+# --- archive ---------------------------------------------------------------------------
+
+def archive_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The archive of all delivered segments, computed without writing."""
+    return archive.build_archive(_segments(spark, root))
+
+
+def overwrite_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write the archive of all delivered segments into a fresh folder and read it back."""
+    return archive.overwrite_archive(_segments(spark, root), fresh_dir(spark, "archive"))
+
+
+def merge_into_archive(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
+    """Archive rows received before the cutoff, then merge the later ones into it."""
+    seg = _segments(spark, root)
+    target = fresh_dir(spark, "archive")
+    archive.overwrite_archive(seg.where(F.col("received_ts") < F.lit(to_timestamp(cutoff))),
+                              target)
+    return archive.merge_into_archive(
+        seg.where(F.col("received_ts") >= F.lit(to_timestamp(cutoff))), target)
+
+
+def changed_days(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
+    """Channel-days received after the cutoff labelled against the archive before it."""
+    seg = _segments(spark, root)
+    t = F.lit(to_timestamp(cutoff))
+    stored = archive.build_archive(seg.where(F.col("received_ts") < t))
+    incoming = archive.build_archive(seg.where(F.col("received_ts") >= t))
+    return archive.changed_days(incoming, stored)
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows of every stream for 8-21 January, reading only those day folders."""
+    target = fresh_dir(spark, "archive")
+    archive.overwrite_archive(_segments(spark, root), target)
+    return archive.read_archive(spark, target, "*", "*", "2024-01-08", "2024-01-21")
+
+
+def channel_status(spark: SparkSession, root: str) -> DataFrame:
+    """Daily status computed from the archive's own samples."""
+    return quality.channel_status(archive_rows(spark, root), load(spark, root, "channel_epochs"))
+
+
+def status_discrepancies(spark: SparkSession, root: str) -> DataFrame:
+    """Channel-days where provider and archive sample counts differ."""
+    computed = quality.channel_status(archive_rows(spark, root),
+                                      load(spark, root, "channel_epochs"))
+    return quality.status_discrepancies(load(spark, root, "channel_status"), computed)
+
+
+# --- availability rollups --------------------------------------------------------------
+
+def monthly_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Share of expected time the archive covers per channel and month."""
+    return coverage.monthly_availability(expected_days(spark, root),
+                                         daily_availability(spark, root))
+
+
+def array_outage_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which no element of an array holds data for a channel."""
+    return coverage.array_outage_days(expected_days(spark, root), daily_availability(spark, root))
+
+
+def availability_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of daily covered fraction per channel code."""
+    return coverage.availability_quantiles(expected_days(spark, root),
+                                           daily_availability(spark, root))
