@@ -278,3 +278,57 @@ def cut_to_window(rows: DataFrame, lo_us: Column, hi_us: Column,
                          .cast("long")).alias("end_ts"),
                       "sampling_rate", n.alias("npts"),
                       _slice(F.col("samples"), F.col("_i0"), F.col("_i1")).alias("samples"))
+
+
+# DuckDB statement of merge_segments as one window over each whole stream and rate,
+# used as a brute-force test oracle for the day-partitioned plan above.
+MERGE_SEGMENTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (segment_id) * FROM waveform_segments ORDER BY segment_id),
+h AS (
+  SELECT *, epoch_us(start_ts) AS s, epoch_us(end_ts) AS e FROM r),
+o AS (
+  SELECT *, max(e) OVER (PARTITION BY network, station, location, channel, sampling_rate
+                         ORDER BY s, e DESC, source, segment_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM h),
+sv AS (SELECT * FROM o WHERE pm IS NULL OR e > pm),
+nx AS (
+  SELECT *, lead(s) OVER (PARTITION BY network, station, location, channel, sampling_rate
+                          ORDER BY s, e DESC, source, segment_id) AS ns
+  FROM sv),
+cut AS (
+  SELECT *, CASE WHEN ns IS NULL OR ns >= e THEN npts
+                 ELSE least(npts, greatest(0, CAST(ceil((ns - s) * sampling_rate / 1e6 - 1e-7)
+                                                   AS BIGINT))) END AS n1
+  FROM nx)
+SELECT segment_id, network, station, location, channel, sampling_rate,
+       start_ts AS orig_start_ts, end_ts AS orig_end_ts, start_ts,
+       CASE WHEN n1 = npts THEN end_ts
+            ELSE make_timestamptz(CAST(s + round(n1 * 1e6 / sampling_rate) AS BIGINT)) END
+         AS end_ts,
+       n1 AS npts, samples[1:n1] AS samples
+FROM cut WHERE n1 > 0
+"""
+
+# DuckDB statement of slice_days with disjoint days, used as a brute-force test oracle.
+SLICE_DAYS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (segment_id) segment_id, epoch_us(start_ts) AS s, sampling_rate AS rate,
+         npts, samples
+  FROM waveform_segments ORDER BY segment_id),
+d AS (
+  SELECT *, unnest(generate_series(s // 86400000000,
+     (s + CAST(round((npts - 1) * 1e6 / rate) AS BIGINT)) // 86400000000)) AS day_no
+  FROM r),
+i AS (
+  SELECT *, greatest(0, CAST(ceil((day_no * 86400000000 - s) * rate / 1e6 - 1e-7) AS BIGINT)) AS i0,
+         least(npts, CAST(ceil(((day_no + 1) * 86400000000 - s) * rate / 1e6 - 1e-7) AS BIGINT))
+           AS i1
+  FROM d)
+SELECT segment_id, DATE '1970-01-01' + CAST(day_no AS INTEGER) AS day,
+       make_timestamptz(CAST(s + round(i0 * 1e6 / rate) AS BIGINT)) AS start_ts,
+       make_timestamptz(CAST(s + round(i1 * 1e6 / rate) AS BIGINT)) AS end_ts,
+       i1 - i0 AS npts, samples[i0 + 1:i1] AS samples
+FROM i WHERE i1 > i0
+"""
