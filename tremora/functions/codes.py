@@ -94,5 +94,5 @@ def resolve_patterns(patterns: DataFrame, id_cols: list[str], pattern_col: str,
     exact_len = F.length("_prefix") == F.length("_item")
     joined = items.join(prefixed, "_prefix")
     matched = joined.where(F.when(exact_len, F.col("_code") == F.col("_item"))
-                           .otherwise(F.col("_code").rlike(F.col("_re"))))
+                           .otherwise(F.regexp_like(F.col("_code"), F.col("_re"))))
     return matched.select(*id_cols, F.col("_code").alias(code_col)).distinct()

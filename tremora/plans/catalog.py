@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
-from tremora.operators import coverage, deliveries, epochs, quality, rates, segments
+from tremora.operators import (coverage, deliveries, epochs, quality, rates, segments,
+                               selection)
 from tremora.plans import backfill
 from tremora.session import fresh_dir
 from tremora.sources import archive
@@ -212,3 +214,80 @@ def availability_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of daily covered fraction per channel code."""
     return coverage.availability_quantiles(expected_days(spark, root),
                                            daily_availability(spark, root))
+
+
+# --- selections --------------------------------------------------------------------------
+
+REQUEST_NOW = "2024-01-15T00:00:00+00:00"
+
+
+def select_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream keys matching each ad hoc request's station and channel patterns."""
+    return selection.select_codes(load(spark, root, "fetch_requests"), _segments(spark, root))
+
+
+def resolve_time_ranges(spark: SparkSession, root: str, now=REQUEST_NOW) -> DataFrame:
+    """Each ad hoc request's concrete time range, or why it has none."""
+    return timeranges.resolve_time_ranges(load(spark, root, "fetch_requests"), now)
+
+
+def extract_windows(spark: SparkSession, root: str, now=REQUEST_NOW) -> DataFrame:
+    """Waveform windows cut for every ad hoc request."""
+    return selection.extract_windows(_segments(spark, root), load(spark, root, "fetch_requests"),
+                                     now)
+
+
+def select_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Epochs of the A00 and ZK7 BDF/LDA channels covering 5-25 January."""
+    return epochs.select_channels(load(spark, root, "channel_epochs"), "A00*, zk7h?",
+                                  "BDF,LDA", "2024-01-05", "2024-01-25")
+
+
+def select_status(spark: SparkSession, root: str) -> DataFrame:
+    """Provider status rows of every station and channel for January."""
+    return selection.select_status(load(spark, root, "channel_status"), "*", "*",
+                                   "2024-01-01", "2024-01-31")
+
+
+def select_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Automatic detections at every beam site during January."""
+    return selection.select_arrivals(load(spark, root, "arrival_detections"), "Automatic", "*",
+                                     "2024-01-01", "2024-02-01")
+
+
+def select_events(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed-bulletin origins of January between 60 S and 60 N, magnitude 2 to 7."""
+    return selection.select_events(load(spark, root, "bulletin_origins"), "reb", "2024-01-01",
+                                   "2024-02-01", latitude=(-60.0, 60.0), magnitude=(2.0, 7.0))
+
+
+def apparent_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Apparent velocity of every detection."""
+    return selection.apparent_velocity(load(spark, root, "arrival_detections"))
+
+
+def detections_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Detections per station, day, kind and phase."""
+    return selection.detections_daily(load(spark, root, "arrival_detections"))
+
+
+def bulletin_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Events per bulletin, day and magnitude bin, with revision counts."""
+    return selection.bulletin_summary(load(spark, root, "bulletin_origins"))
+
+
+# --- inventory --------------------------------------------------------------------------
+
+def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stations and channels per network."""
+    return epochs.inventory_summary(load(spark, root, "channel_epochs"))
+
+
+def instrument_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered instrument changes of each channel."""
+    return epochs.instrument_history(load(spark, root, "channel_epochs"))
+
+
+def channel_epoch_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of epochs of one channel whose validity overlaps."""
+    return epochs.channel_epoch_overlaps(load(spark, root, "channel_epochs"))
