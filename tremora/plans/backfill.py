@@ -121,6 +121,50 @@ def status_probes(plan: DataFrame) -> DataFrame:
             .distinct())
 
 
+# request message lines understood by the data service
+MESSAGE_HEAD = ("BEGIN IMS2.0", "MSG_TYPE REQUEST")
+MESSAGE_TAIL = "STOP"
+WAVEFORM_PRODUCT = "WAVEFORM IMS2.0:MS_ST2_512"
+STATUS_PRODUCT = "CHAN_STATUS IMS2.0"
+
+
+def render_requests(rows: DataFrame, product: str = "waveform") -> DataFrame:
+    """The request text an external fetcher sends for each manifest or probe row.
+
+    ``product`` ``waveform`` takes ``fetch_manifest`` rows (one day, its
+    station and channel lists); ``status`` takes ``status_probes`` rows (one
+    day and station prefix).  The message id is a 20-character hash of the
+    row, equal for equal rows.
+    """
+    day_start = F.to_timestamp(F.col("day"))
+    next_day = F.date_add("day", 1)
+    if product == "waveform":
+        target = F.col("stations")
+        fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        params = [F.concat(F.lit("TIME "), F.date_format(day_start, fmt), F.lit(" TO "),
+                           F.date_format(F.to_timestamp(next_day), fmt)),
+                  F.concat(F.lit("STA_LIST "), F.col("stations")),
+                  F.concat(F.lit("CHAN_LIST "), F.col("channels")),
+                  F.lit(WAVEFORM_PRODUCT)]
+        ident = F.concat_ws("|", F.lit(product), F.col("day").cast("string"), F.col("stations"),
+                            F.col("channels"))
+    elif product == "status":
+        target = F.col("station_prefix")
+        fmt = "yyyy/MM/dd"
+        params = [F.concat(F.lit("STA_LIST "), F.col("station_prefix")), F.lit("CHAN_LIST *"),
+                  F.concat(F.lit("TIME "), F.date_format("day", fmt), F.lit(" TO "),
+                           F.date_format(next_day, fmt)),
+                  F.lit(STATUS_PRODUCT)]
+        ident = F.concat_ws("|", F.lit(product), F.col("day").cast("string"),
+                            F.col("station_prefix"))
+    else:
+        raise ValueError(f"unknown product {product!r}")
+    msg_id = F.substring(F.sha2(ident, 256), 1, 20)
+    text = F.concat_ws("\n", *[F.lit(x) for x in MESSAGE_HEAD],
+                       F.concat(F.lit("MSG_ID "), msg_id), *params, F.lit(MESSAGE_TAIL))
+    return rows.select("day", target.alias("target"), text.alias("request_text"))
+
+
 # DuckDB statement of plan_backfill (threshold 300 s, rate check on), used as a test oracle.
 PLAN_BACKFILL_SQL = """
 WITH expected AS (""" + EXPECTED_CHANNEL_DAYS_SQL + """),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
-from tremora.operators import (coverage, deliveries, epochs, quality, rates, segments,
-                               selection)
+from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality, rates,
+                               segments, selection)
 from tremora.plans import backfill
 from tremora.session import fresh_dir
 from tremora.sources import archive
@@ -291,3 +291,81 @@ def instrument_history(spark: SparkSession, root: str) -> DataFrame:
 def channel_epoch_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of epochs of one channel whose validity overlaps."""
     return epochs.channel_epoch_overlaps(load(spark, root, "channel_epochs"))
+
+
+# --- backfill outputs ----------------------------------------------------------------
+
+def fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """One fetch request per day with anything to fetch."""
+    return backfill.fetch_manifest(backfill_plan(spark, root))
+
+
+def status_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Status reports worth requesting: partly covered days per array prefix."""
+    return backfill.status_probes(backfill_plan(spark, root))
+
+
+def render_requests(spark: SparkSession, root: str, product: str = "waveform") -> DataFrame:
+    """Request text for every manifest day (waveforms) or probe (status)."""
+    plan = backfill_plan(spark, root)
+    rows = backfill.fetch_manifest(plan) if product == "waveform" else backfill.status_probes(plan)
+    return backfill.render_requests(rows, product)
+
+
+# --- transcripts and jobs ------------------------------------------------------------
+
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every request transcript."""
+    return logs.request_outcomes(load(spark, root, "transcript_lines"))
+
+
+def search_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Byte counts reported in every transcript: the text after 'Retrieved'."""
+    return logs.search_lines(load(spark, root, "transcript_lines"), "Retrieved", split=True)
+
+
+def request_error_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each error text occurs across transcripts, by outcome."""
+    return logs.request_error_counts(request_outcomes(spark, root))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: bytes, quota flag, run status and resume day from its transcripts."""
+    return jobs.run_summary(request_outcomes(spark, root))
+
+
+def bytes_retrieved_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes retrieved per user and day against their byte limits."""
+    return jobs.bytes_retrieved_daily(request_outcomes(spark, root),
+                                      load(spark, root, "fetch_jobs"))
+
+
+def job_states(spark: SparkSession, root: str) -> DataFrame:
+    """Current state and flags of every job."""
+    return jobs.job_states(load(spark, root, "fetch_jobs"), load(spark, root, "job_status_log"))
+
+
+def job_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each job's channel-days the archive already holds completely."""
+    return jobs.job_progress(load(spark, root, "fetch_jobs"), backfill_plan(spark, root))
+
+
+def _day_bytes(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.job_day_bytes(load(spark, root, "fetch_jobs"), backfill_plan(spark, root))
+
+
+def apply_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Which days of each job run within its byte limit."""
+    return jobs.apply_budget(_day_bytes(spark, root), load(spark, root, "fetch_jobs"))
+
+
+def backfill_run_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """The run on which each outstanding day of a budgeted job gets fetched."""
+    return jobs.backfill_run_schedule(_day_bytes(spark, root), load(spark, root, "fetch_jobs"))
+
+
+def prioritize_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding channel-days of scheduled jobs in fetch order."""
+    return jobs.prioritize_backfill(load(spark, root, "fetch_jobs"),
+                                    load(spark, root, "job_status_log"),
+                                    backfill_plan(spark, root))
