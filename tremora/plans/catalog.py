@@ -17,7 +17,7 @@ from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality
                                segments, selection)
 from tremora.plans import backfill
 from tremora.session import fresh_dir
-from tremora.sources import archive
+from tremora.sources import archive, inventory, reports
 from tremora.tables import load
 
 
@@ -369,3 +369,68 @@ def prioritize_backfill(spark: SparkSession, root: str) -> DataFrame:
     return jobs.prioritize_backfill(load(spark, root, "fetch_jobs"),
                                     load(spark, root, "job_status_log"),
                                     backfill_plan(spark, root))
+
+
+# --- delivered reports and station XML ----------------------------------------------
+
+def _write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write a job's table under a fresh folder of the checkpoint root and read it back."""
+    path = fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def _load_reports(spark: SparkSession, root: str, loader, name: str) -> DataFrame:
+    lines, manifest = load(spark, root, "report_files"), load(spark, root, "report_manifest")
+    _write_table(reports.rejected_reports(lines, manifest), spark, f"{name}-rejected")
+    return _write_table(loader(lines, manifest), spark, name)
+
+
+def load_channel_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Channel epochs parsed from valid delivered channel reports, written as a table."""
+    return _load_reports(spark, root, reports.load_channel_reports, "channels")
+
+
+def load_status_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Daily status rows parsed from valid delivered status reports, written as a table."""
+    return _load_reports(spark, root, reports.load_status_reports, "status")
+
+
+def load_arrival_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Detections parsed from valid delivered arrival lists, written as a table."""
+    return _load_reports(spark, root, reports.load_arrival_reports, "arrivals")
+
+
+def validate_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each delivered report file answers the request it was delivered for."""
+    return reports.validate_reports(load(spark, root, "report_files"),
+                                    load(spark, root, "report_manifest"))
+
+
+def load_station_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned station-stream epochs from the fetched station XML, written as a table."""
+    return _write_table(inventory.load_station_inventory(load(spark, root, "inventory_docs")),
+                        spark, "station_epochs")
+
+
+def clean_station_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every fetched document, write the cleaned documents, return the counts."""
+    cleaned = _write_table(inventory.clean_station_metadata(load(spark, root, "inventory_docs")),
+                           spark, "inventory_clean")
+    return cleaned.select("doc_id", "streams_kept", "streams_dropped", "fap_removed",
+                          "sensors_unlinked")
+
+
+def select_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stream epochs of the A00 and ZK7 arrays overlapping January 2024."""
+    epochs_ = inventory.load_station_inventory(load(spark, root, "inventory_docs"))
+    return inventory.select_stations(epochs_, "A00*, ZK7*", "*", "2024-01-01",
+                                     "2024-02-01").select(
+        "doc_id", "network", "station", "location", "channel", "sampling_rate", "sensor_id",
+        "response_id", "start_ts", "end_ts")
+
+
+def select_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses in force for every stream during January 2024."""
+    return inventory.select_responses(load(spark, root, "inventory_docs"), "*", "*",
+                                      "2024-01-01", "2024-02-01")
