@@ -15,7 +15,7 @@ from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
-from tremora.plans import backfill
+from tremora.plans import backfill, sync
 from tremora.session import fresh_dir
 from tremora.sources import archive, inventory, reports
 from tremora.tables import load
@@ -434,3 +434,16 @@ def select_responses(spark: SparkSession, root: str) -> DataFrame:
     """Responses in force for every stream during January 2024."""
     return inventory.select_responses(load(spark, root, "inventory_docs"), "*", "*",
                                       "2024-01-01", "2024-02-01")
+
+
+# --- sync --------------------------------------------------------------------------------
+
+def sync_archive(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
+    """Archive rows received before the cutoff, then sync all of January from every row."""
+    seg = _segments(spark, root)
+    target = fresh_dir(spark, "archive")
+    archive.overwrite_archive(seg.where(F.col("received_ts") < F.lit(to_timestamp(cutoff))),
+                              target)
+    return sync.sync_archive(seg, target, load(spark, root, "channel_epochs"),
+                             load(spark, root, "channel_status"), "*", "*", "2024-01-01",
+                             "2024-01-31")
