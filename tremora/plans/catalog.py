@@ -15,7 +15,7 @@ from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
-from tremora.plans import backfill, sync
+from tremora.plans import backfill, scheduler, sync
 from tremora.session import fresh_dir
 from tremora.sources import archive, inventory, reports
 from tremora.tables import load
@@ -447,3 +447,19 @@ def sync_archive(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFra
     return sync.sync_archive(seg, target, load(spark, root, "channel_epochs"),
                              load(spark, root, "channel_status"), "*", "*", "2024-01-01",
                              "2024-01-31")
+
+
+RUN_TS = "2024-02-01T00:00:00+00:00"
+
+
+def run_scheduled_jobs(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF,
+                       run_ts=RUN_TS) -> DataFrame:
+    """One daily scheduler run over the archive of rows received before the cutoff."""
+    seg = _segments(spark, root)
+    target = fresh_dir(spark, "archive")
+    archive.overwrite_archive(seg.where(F.col("received_ts") < F.lit(to_timestamp(cutoff))),
+                              target)
+    return scheduler.run_scheduled_jobs(
+        load(spark, root, "fetch_jobs"), load(spark, root, "job_status_log"), seg, target,
+        load(spark, root, "channel_epochs"), load(spark, root, "channel_status"), run_ts,
+        f"{target}-events")

@@ -66,28 +66,42 @@ def _touching(source: DataFrame, days: DataFrame) -> DataFrame:
     return source.join(heads, "segment_id", "left_semi")
 
 
-def sync_archive(source: DataFrame, root: str, channels: DataFrame, status: DataFrame,
-                 station: str | None, channel: str | None, first_day, last_day,
-                 threshold_s: float | None = 300.0, qc: bool = True, limit_bytes: int = 0,
-                 data_type: str = "D", tolerance: float = 0.01) -> DataFrame:
-    """Plan, fetch and write the selected channel-days; one summary row per channel-day."""
+def plan_archive(source: DataFrame, root: str, expected: DataFrame, status: DataFrame,
+                 threshold_s: float | None = 300.0, qc: bool = True,
+                 tolerance: float = 0.01) -> DataFrame:
+    """The backfill plan of the archive at ``root`` (empty if absent), checkpointed."""
     spark = source.sparkSession
-    selected = code_matches("station", station) & code_matches("channel", channel)
-    expected = epochs.expected_channel_days(channels.where(selected), first_day, last_day)
-    expected = expected.checkpoint()
     if table_exists(spark, f"{root}/runs"):
         stored = archive.read_runs(spark, root)
     else:
         stored = source.limit(0)
     before = coverage.daily_availability(stored)
     check = rates.check_sampling_rates(stored, expected, tolerance) if qc else None
-    plan = backfill.plan_backfill(expected, before, status,
+    return backfill.plan_backfill(expected, before, status,
                                   coverage.provider_availability(status, expected), check,
                                   threshold_s).checkpoint()
-    todo = _within_budget(plan, limit_bytes).select(*CHANNEL_DAY).checkpoint()
+
+
+def fetch_into_archive(source: DataFrame, root: str, todo: DataFrame, plan: DataFrame,
+                       data_type: str = "D", tolerance: float = 0.01) -> None:
+    """Replace the ``todo`` channel-days of the archive with the source's rows for them."""
     wanted = _touching(source.where(F.col("data_type") == data_type), todo)
     archive.overwrite_archive(_repaired(wanted, plan, tolerance), root, data_type,
                               only_days=todo)
+
+
+def sync_archive(source: DataFrame, root: str, channels: DataFrame, status: DataFrame,
+                 station: str | None, channel: str | None, first_day, last_day,
+                 threshold_s: float | None = 300.0, qc: bool = True, limit_bytes: int = 0,
+                 data_type: str = "D", tolerance: float = 0.01) -> DataFrame:
+    """Plan, fetch and write the selected channel-days; one summary row per channel-day."""
+    spark = source.sparkSession
+    selected = code_matches("station", station) & code_matches("channel", channel)
+    expected = epochs.expected_channel_days(channels.where(selected), first_day, last_day)
+    expected = expected.checkpoint()
+    plan = plan_archive(source, root, expected, status, threshold_s, qc, tolerance)
+    todo = _within_budget(plan, limit_bytes).select(*CHANNEL_DAY).checkpoint()
+    fetch_into_archive(source, root, todo, plan, data_type, tolerance)
     after = coverage.daily_availability(archive.read_runs(spark, root))
     locations = (source.select("network", "station", "channel", "location")
                  .join(expected.select("network", "station", "channel").distinct(),
