@@ -17,7 +17,7 @@ from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality
                                segments, selection)
 from tremora.plans import backfill, scheduler, sync
 from tremora.session import fresh_dir
-from tremora.sources import archive, inventory, reports
+from tremora.sources import archive, inventory, miniseed, reports
 from tremora.tables import load
 
 
@@ -463,3 +463,17 @@ def run_scheduled_jobs(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF,
         load(spark, root, "fetch_jobs"), load(spark, root, "job_status_log"), seg, target,
         load(spark, root, "channel_epochs"), load(spark, root, "channel_status"), run_ts,
         f"{target}-events")
+
+
+# --- miniSEED files ----------------------------------------------------------------------
+
+def archive_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Winning samples of every channel-day, each piece on its own sample grid."""
+    seg = _segments(spark, root)
+    return archive.resolve_pieces(archive.pieces_of(archive.prepare_segments(seg)))
+
+
+def export_day_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every archived channel-day as a miniSEED day file; return the manifest."""
+    target = fresh_dir(spark, "sds")
+    return miniseed.export_day_files(archive_pieces(spark, root), target).checkpoint()
