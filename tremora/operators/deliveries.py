@@ -74,3 +74,24 @@ def approx_distinct_streams(segments: DataFrame, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct(key, rsd).alias("n_streams"),
                  F.approx_count_distinct("station", rsd).alias("n_stations"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+# DuckDB statements of delivery bookkeeping, used as test oracles.
+ARCHIVE_PATHS_SQL = """
+SELECT DISTINCT network, station, location, channel, data_type, CAST(start_ts AS DATE) AS day,
+       strftime(CAST(start_ts AS DATE), '%Y') || '/' || network || '/' || station || '/'
+         || channel || '.' || data_type || '/' || network || '.' || station || '.'
+         || location || '.' || channel || '.' || data_type || '.'
+         || strftime(CAST(start_ts AS DATE), '%Y') || '.'
+         || lpad(CAST(dayofyear(CAST(start_ts AS DATE)) AS VARCHAR), 3, '0') AS path
+FROM waveform_segments
+"""
+
+LATE_SEGMENTS_SQL = """
+SELECT DISTINCT segment_id, network, station, location, channel, CAST(start_ts AS DATE) AS day,
+       (epoch_us(received_ts) - epoch_us(end_ts)) / 1e6 AS delay_s,
+       CAST((epoch_us(end_ts) - 1) // 86400000000 - epoch_us(start_ts) // 86400000000 + 1
+            AS BIGINT) AS reopened_days
+FROM waveform_segments
+WHERE epoch_us(received_ts) - epoch_us(end_ts) > 86400000000
+"""

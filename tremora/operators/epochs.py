@@ -132,3 +132,40 @@ FROM e, unnest(generate_series(lo, hi)) AS t(d)
 WHERE lo <= hi
 GROUP BY network, station, channel, d
 """
+
+# DuckDB statements of the inventory summaries, used as test oracles.
+INVENTORY_SUMMARY_SQL = """
+SELECT network, count(DISTINCT station) AS n_stations, count(DISTINCT channel) AS n_channels,
+       count(*) AS n_epochs, list_sort(list(DISTINCT station)) AS stations,
+       list_sort(list(DISTINCT channel)) AS channels
+FROM (SELECT DISTINCT * FROM channel_epochs)
+GROUP BY network
+"""
+
+INSTRUMENT_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER w AS epoch_no, lag(instrument) OVER w AS previous_instrument
+  FROM (SELECT DISTINCT * FROM channel_epochs)
+  WINDOW w AS (PARTITION BY network, station, channel
+               ORDER BY on_date, off_date NULLS LAST, instrument))
+SELECT network, station, channel, CAST(epoch_no AS INTEGER) AS epoch_no, on_date, off_date,
+       instrument, previous_instrument,
+       coalesce(previous_instrument IS NOT NULL AND instrument <> previous_instrument, false)
+         AS changed
+FROM o
+"""
+
+CHANNEL_EPOCH_OVERLAPS_SQL = """
+WITH e AS (
+  SELECT *, coalesce(off_date, DATE '9999-12-31') AS off, row_number() OVER () AS id
+  FROM (SELECT DISTINCT * FROM channel_epochs))
+SELECT a.network, a.station, a.channel, a.on_date AS a_on_date, a.off_date AS a_off_date,
+       b.on_date AS b_on_date, b.off_date AS b_off_date
+FROM e a JOIN e b USING (network, station, channel)
+WHERE (a.on_date < b.on_date
+       OR (a.on_date = b.on_date AND a.off < b.off)
+       OR (a.on_date = b.on_date AND a.off = b.off AND a.instrument < b.instrument)
+       OR (a.on_date = b.on_date AND a.off = b.off AND a.instrument = b.instrument
+           AND a.id < b.id))
+  AND a.on_date < b.off AND b.on_date < a.off
+"""

@@ -180,3 +180,18 @@ def load_arrival_reports(lines: DataFrame, manifest: DataFrame,
     rows = body.select("file", "line_no", kind.alias("kind"), *_fields(ARRIVAL_FIELDS))
     velocity, velocity_m_s = velocity_columns(F.col("slowness"))
     return rows.select("*", velocity.alias("velocity"), velocity_m_s.alias("velocity_m_s"))
+
+
+# DuckDB statement of validate_reports, used as a test oracle.
+VALIDATE_REPORTS_SQL = """
+WITH m AS (SELECT file, request_id, split_part(product, ':', 1) AS t FROM report_manifest),
+l AS (SELECT DISTINCT file, line_no, regexp_replace(line, chr(13) || '$', '') AS line
+      FROM report_files),
+c AS (SELECT m.file, bool_or(contains(l.line, m.request_id)) AS has_id,
+             bool_or(contains(l.line, 'DATA_TYPE ' || m.t)) AS has_type
+      FROM m JOIN l USING (file) GROUP BY m.file)
+SELECT m.file, m.request_id, coalesce(c.has_id, false) AS has_id,
+       coalesce(c.has_type, false) AS has_type,
+       coalesce(c.has_id, false) AND coalesce(c.has_type, false) AS valid
+FROM m LEFT JOIN c USING (file)
+"""
