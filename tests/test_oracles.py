@@ -28,3 +28,33 @@ CASES = [
 def test_job_matches_oracle(spark, data_dir, name, sql, tables):
     root = f"{data_dir}/{tables}"
     assert_same(getattr(catalog, name)(spark, root), sql, root)
+
+
+def test_epoch_overlaps_against_brute_force(spark):
+    import datetime as dt
+    import itertools
+
+    from tremora.tables import SCHEMAS
+
+    d = dt.date
+    # made-up epochs of two channels: nested, touching, open, same dates, repeated rows
+    spans = [("A", d(2020, 1, 1), d(2021, 1, 1), "i1", 1.0), ("A", d(2020, 6, 1), None, "i2", 1.0),
+             ("A", d(2021, 1, 1), d(2022, 1, 1), "i3", 1.0),
+             ("A", d(2020, 2, 1), d(2020, 3, 1), "i1", 1.0),
+             ("A", d(2020, 2, 1), d(2020, 3, 1), "i1", 2.0),
+             ("A", d(2020, 2, 1), d(2020, 3, 1), "i1", 2.0),
+             ("A", d(2023, 1, 1), d(2023, 1, 1), "i9", 1.0),
+             ("B", d(2019, 1, 1), None, "i1", 1.0), ("B", d(2019, 1, 1), None, "i1", 1.0),
+             ("B", d(2024, 1, 1), d(2024, 2, 1), "i2", 1.0)]
+    rows = [("XQ", sta, "BDF", "", lat, 0.0, None, 0.0, None, 0.0, 0.0, 20.0, ins, on, off)
+            for sta, on, off, ins, lat in spans]
+    df = spark.createDataFrame(rows, SCHEMAS["channel_epochs"])
+    got = sorted((r.station, r.a_on_date, r.a_off_date, r.b_on_date, r.b_off_date)
+                 for r in epochs.channel_epoch_overlaps(df).collect())
+    far = d(9999, 12, 31)
+    distinct = sorted(set(spans), key=lambda s: (s[0], s[1], s[2] or far, s[3], s[4]))
+    want = []
+    for x, y in itertools.combinations(distinct, 2):
+        if x[0] == y[0] and x[1] < (y[2] or far) and y[1] < (x[2] or far):
+            want.append((x[0], x[1], x[2], y[1], y[2]))
+    assert got == sorted(want)

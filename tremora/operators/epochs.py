@@ -97,24 +97,43 @@ def instrument_history(channels: DataFrame) -> DataFrame:
 def channel_epoch_overlaps(channels: DataFrame) -> DataFrame:
     """Pairs of distinct epochs of one channel whose half-open periods overlap.
 
-    Pairs are built by a self equi-join on the channel key, which is bounded
-    by the number of epochs of a single channel (metadata, a handful per
-    channel), then filtered by the overlap test.
+    Epochs of a channel are numbered in order of (on date, off date with
+    open last, instrument, then every other column, so the numbering is
+    deterministic).  An epoch ``a`` overlaps exactly the later-numbered
+    epochs that start before ``a`` ends: since starts are sorted, those are
+    positions ``p_a + 1 .. j_a``, where ``j_a`` counts the channel's epochs
+    starting before ``a``'s end.  ``j_a`` is a running count over the
+    channel's starts merged with its ends, so only overlapping pairs are
+    ever produced, never all pairs of a channel.
     """
     cols = ["network", "station", "channel"]
-    e = channels.distinct().select(*cols, "on_date", "off_date", "instrument",
-                                   F.monotonically_increasing_id().alias("_id"))
-    a = e.select(*cols, *[F.col(c).alias("a_" + c) for c in ("on_date", "off_date",
-                                                             "instrument", "_id")])
-    b = e.select(*cols, *[F.col(c).alias("b_" + c) for c in ("on_date", "off_date",
-                                                             "instrument", "_id")])
     far = F.lit(_dt.date(9999, 12, 31))
-    a_off, b_off = F.coalesce("a_off_date", far), F.coalesce("b_off_date", far)
-    a_key = F.struct(F.col("a_on_date"), a_off, F.col("a_instrument"), F.col("a__id"))
-    b_key = F.struct(F.col("b_on_date"), b_off, F.col("b_instrument"), F.col("b__id"))
-    return (a.join(b, cols)
-            .where((a_key < b_key)
-                   & (F.col("a_on_date") < b_off) & (F.col("b_on_date") < a_off))
+    rest = [c for c in channels.columns if c not in (*cols, "on_date", "off_date", "instrument")]
+    e = channels.distinct().withColumn("_off", F.coalesce("off_date", far))
+    order = [F.col("on_date").asc(), F.col("_off").asc(), F.col("instrument").asc(),
+             *[F.col(c).asc_nulls_first() for c in rest]]
+    numbered = e.withColumn("_p", F.row_number().over(
+        Window.partitionBy(*cols).orderBy(*order))).select(*cols, "on_date", "off_date", "_off",
+                                                            "_p")
+    # starts count 1; an end at the same date sorts first, so it does not count that start
+    marks = (numbered.select(*cols, F.col("on_date").alias("_t"), F.lit(1).alias("_start"),
+                             F.lit(None).cast("int").alias("_q"))
+             .unionByName(numbered.select(*cols, F.col("_off").alias("_t"),
+                                          F.lit(0).alias("_start"), F.col("_p").alias("_q"))))
+    w = (Window.partitionBy(*cols).orderBy("_t", "_start")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    reach = (marks.withColumn("_j", F.sum("_start").over(w))
+             .where(F.col("_q").isNotNull() & (F.col("_j") > F.col("_q")))
+             .select(*cols, F.col("_q").alias("_p"), "_j"))
+    a = numbered.select(*cols, "_p", *[F.col(c).alias("a_" + c) for c in ("on_date", "off_date",
+                                                                          "_off")])
+    b = numbered.select(*cols, *[F.col(c).alias("b_" + c) for c in ("_p", "on_date",
+                                                                    "off_date", "_off")])
+    pairs = (reach.join(a, cols + ["_p"])
+             .withColumn("b__p", F.explode(F.sequence(F.col("_p") + 1, F.col("_j"))))
+             .join(b, cols + ["b__p"]))
+    return (pairs.where((F.col("a_on_date") < F.col("b__off"))
+                        & (F.col("b_on_date") < F.col("a__off")))
             .select(*cols, "a_on_date", "a_off_date", "b_on_date", "b_off_date"))
 
 
