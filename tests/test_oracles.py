@@ -3,7 +3,8 @@
 import pytest
 
 from tests.oracle import assert_same
-from tremora.operators import deliveries, epochs, selection
+from tremora.functions import timeranges
+from tremora.operators import deliveries, epochs, jobs, logs, selection
 from tremora.plans import catalog
 from tremora.sources import reports
 
@@ -20,6 +21,9 @@ CASES = [
     ("archive_paths", deliveries.ARCHIVE_PATHS_SQL),
     ("late_segments", deliveries.LATE_SEGMENTS_SQL),
     ("validate_reports", reports.VALIDATE_REPORTS_SQL),
+    ("request_outcomes", logs.REQUEST_OUTCOMES_SQL),
+    ("job_states", jobs.JOB_STATES_SQL),
+    ("resolve_time_ranges", timeranges.RESOLVE_TIME_RANGES_SQL),
 ]
 
 

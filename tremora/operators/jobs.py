@@ -224,3 +224,20 @@ def job_progress(jobs: DataFrame, plan: DataFrame) -> DataFrame:
                     F.when(F.col("n_days") > 0, F.col("n_done") / F.col("n_days"))
                     .alias("done_share"),
                     "next_day"))
+
+
+# DuckDB statement of job_states with no user or status filter, used as a test oracle.
+JOB_STATES_SQL = """
+WITH e AS (SELECT DISTINCT job_id, seq, status FROM job_status_log),
+f AS (
+  SELECT job_id, arg_max(status, seq) AS status, bool_or(status = 'JOB_READY') AS ready,
+         bool_or(status = 'JOB_COMPLETED') AS completed,
+         bool_or(status = 'JOB_ERROR') AS ever_failed,
+         NOT bool_or(status IN ('JOB_ERROR', 'JOB_CANCELLED', 'JOB_COMPLETED')) AS active
+  FROM e GROUP BY job_id)
+SELECT j.job_id, j.user_name, f.status, coalesce(f.ready, false) AS ready,
+       coalesce(f.completed, false) AS completed, coalesce(f.ever_failed, false) AS ever_failed,
+       coalesce(f.active, false) AS active,
+       coalesce(j.start_ts < j.resume_ts AND j.resume_ts < j.end_ts, false) AS paused
+FROM fetch_jobs j LEFT JOIN f USING (job_id)
+"""

@@ -140,3 +140,53 @@ def request_error_counts(outcomes: DataFrame) -> DataFrame:
             .groupBy("outcome", "error")
             .agg(F.count(F.lit(1)).alias("n_logs"), F.min("day").alias("first_day"),
                  F.max("day").alias("last_day")))
+
+
+# DuckDB statement of request_outcomes, used as a test oracle.
+REQUEST_OUTCOMES_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id, line_no) * FROM transcript_lines),
+f AS (
+  SELECT log_id, job_id, day, line_no,
+         CASE WHEN strpos(line, ' - ERROR - ') > 0
+              THEN substr(line, strpos(line, ' - ERROR - ') + 11) END AS err,
+         CASE WHEN strpos(line, 'job status has changed to:') > 0
+              THEN lower(trim(string_split(line, 'job status has changed to:')[-1])) END AS st,
+         trim(line) = 'ERROR_LOG' AS mark,
+         strpos(line, 'Your request did not return any results.') > 0 AS empty,
+         CASE WHEN strpos(line, 'Save retrieved data') > 0 AND strpos(line, ' in ') > 0
+              THEN trim(substr(line, strpos(line, ' in ') + 4)) END AS saved,
+         CASE WHEN strpos(line, 'Retrieved') > 0
+              THEN TRY_CAST(string_split(trim(substr(line, strpos(line, 'Retrieved') + 9)),
+                                         ' ')[1] AS BIGINT) END AS b
+  FROM l),
+g AS (
+  SELECT log_id, max(job_id) AS job_id, max(day) AS day,
+         arg_max(st, line_no) FILTER (WHERE st IS NOT NULL) AS status,
+         count(st) > 0 AS has_status, bool_or(empty) AS has_empty,
+         arg_min(err, line_no) FILTER (WHERE err IS NOT NULL) AS first_error,
+         min(line_no) FILTER (WHERE mark) AS mark_line, sum(b) AS bytes,
+         list(left(saved, length(saved) - 2) ORDER BY line_no)
+           FILTER (WHERE saved IS NOT NULL) AS files
+  FROM f GROUP BY log_id),
+e AS (
+  SELECT log_id, err, row_number() OVER (PARTITION BY log_id ORDER BY line_no DESC) AS k
+  FROM f WHERE err IS NOT NULL),
+o AS (
+  SELECT g.*,
+         CASE WHEN NOT has_status THEN 'rejected'
+              WHEN status = 'completed' AND NOT has_empty THEN 'ok'
+              WHEN contains(first_error, 'daily quota') THEN 'quota'
+              WHEN first_error IS NOT NULL THEN 'failed' ELSE 'empty' END AS outcome,
+         am.err AS after_mark, sl.err AS second_last
+  FROM g
+  LEFT JOIN f am ON am.log_id = g.log_id AND am.line_no = g.mark_line + 1
+  LEFT JOIN e sl ON sl.log_id = g.log_id AND sl.k = 2)
+SELECT log_id, job_id, day, status, outcome,
+       CASE WHEN outcome = 'rejected'
+            THEN CASE WHEN mark_line IS NOT NULL THEN after_mark ELSE second_last END
+            WHEN outcome IN ('quota', 'failed') THEN first_error END AS error,
+       coalesce(files, []) AS files,
+       CASE WHEN outcome IN ('rejected', 'quota', 'failed') THEN 0
+            ELSE coalesce(bytes, 0) END AS bytes
+FROM o
+"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions.timeutil import to_timestamp
@@ -67,11 +67,10 @@ def run_scheduled_jobs(jobs: DataFrame, events: DataFrame, source: DataFrame, ro
         F.sum(F.col("runs").cast("long")).alias("days_run"),
         F.sum(F.when(F.col("runs"), F.col("bytes")).otherwise(0)).alias("bytes"),
         F.min(F.when(~F.col("runs"), F.col("day"))).alias("_next_day"))
-    order = Window.orderBy(F.col("priority").desc(), F.col("seq").asc(), F.col("job_id").asc())
-    result = (todo_jobs.join(per_job, "job_id", "left")
-              .select("job_id", "user_name", "priority", "_last_seq",
-                      # one row per scheduled job: ordering them is a small, bounded sort
-                      F.row_number().over(order).cast("long").alias("run_order"),
+    order = [F.col("priority").desc(), F.col("seq").asc(), F.col("job_id").asc()]
+    ranked = job_ops.global_rank(todo_jobs.join(per_job, "job_id", "left"), order, "run_order")
+    result = (ranked
+              .select("job_id", "user_name", "priority", "_last_seq", "run_order",
                       F.coalesce("days_planned", F.lit(0)).alias("days_planned"),
                       F.coalesce("days_run", F.lit(0)).cast("long").alias("days_run"),
                       F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
