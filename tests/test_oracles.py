@@ -4,7 +4,8 @@ import pytest
 
 from tests.oracle import assert_same
 from tremora.functions import timeranges
-from tremora.operators import deliveries, epochs, jobs, logs, selection
+from tremora.operators import coverage, deliveries, epochs, jobs, logs, rates, selection
+from tremora.plans import backfill
 from tremora.plans import catalog
 from tremora.sources import reports
 
@@ -24,6 +25,13 @@ CASES = [
     ("request_outcomes", logs.REQUEST_OUTCOMES_SQL),
     ("job_states", jobs.JOB_STATES_SQL),
     ("resolve_time_ranges", timeranges.RESOLVE_TIME_RANGES_SQL),
+    ("overlap_seconds", coverage.OVERLAP_SECONDS_SQL),
+    ("monthly_availability", coverage.MONTHLY_AVAILABILITY_SQL),
+    ("array_outage_days", coverage.ARRAY_OUTAGE_DAYS_SQL),
+    ("harmonize_rates", rates.HARMONIZE_RATES_SQL),
+    ("rate_conflicts", rates.RATE_CONFLICTS_SQL),
+    ("fetch_manifest", backfill.FETCH_MANIFEST_SQL),
+    ("status_probes", backfill.STATUS_PROBES_SQL),
 ]
 
 

@@ -184,3 +184,49 @@ SELECT s.station, s.channel, s.day, s.samples / r.rate AS provider_s,
        s.samples / r.rate / 86400.0 AS share
 FROM sums s JOIN rates r USING (station, channel, day)
 """
+
+# DuckDB statements of the availability rollups for January 2024, used as test oracles.
+OVERLAP_SECONDS_SQL = """
+WITH seg AS (
+  SELECT DISTINCT ON (segment_id) network, station, location, channel,
+         epoch_us(start_ts) AS s0, epoch_us(end_ts) AS e0
+  FROM waveform_segments WHERE end_ts > start_ts),
+clipped AS (
+  SELECT network, station, location, channel, d,
+         greatest(s0, d * 86400000000) AS s, least(e0, (d + 1) * 86400000000) AS e
+  FROM seg, unnest(generate_series(s0 // 86400000000, (e0 - 1) // 86400000000)) AS t(d)),
+ordered AS (
+  SELECT *, max(e) OVER (PARTITION BY network, station, location, channel, d ORDER BY s, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_e
+  FROM clipped),
+sums AS (
+  SELECT network, station, location, channel, d, sum(e - s) / 1e6 AS raw_s,
+         sum(greatest(0, e - greatest(s, coalesce(prev_e, s)))) / 1e6 AS covered_s
+  FROM ordered GROUP BY ALL)
+SELECT network, station, location, channel, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       raw_s, covered_s, raw_s - covered_s AS overlap_s
+FROM sums WHERE raw_s - covered_s > 0
+"""
+
+_EXPECTED_COVERAGE_SQL = """
+WITH expected AS (""" + EXPECTED_CHANNEL_DAYS_SQL + """),
+avail AS (""" + DAILY_AVAILABILITY_SQL + """),
+cov AS (
+  SELECT e.*, coalesce(a.covered_s, 0.0) AS covered_s
+  FROM expected e LEFT JOIN avail a USING (network, station, channel, day))
+"""
+
+MONTHLY_AVAILABILITY_SQL = _EXPECTED_COVERAGE_SQL + """
+SELECT network, station, channel, CAST(date_trunc('month', day) AS DATE) AS month,
+       count(*) AS expected_days, sum(covered_s) AS covered_s,
+       sum(covered_s) / (86400.0 * count(*)) AS availability,
+       count(*) FILTER (WHERE 86400.0 - covered_s < 1.0 / rate) AS complete_days,
+       count(*) FILTER (WHERE covered_s = 0) AS empty_days
+FROM cov GROUP BY network, station, channel, CAST(date_trunc('month', day) AS DATE)
+"""
+
+ARRAY_OUTAGE_DAYS_SQL = _EXPECTED_COVERAGE_SQL + """
+SELECT substr(station, 1, 3) AS "array", channel, day, count(DISTINCT station) AS n_expected
+FROM cov GROUP BY substr(station, 1, 3), channel, day
+HAVING count(DISTINCT station) FILTER (WHERE covered_s > 0) = 0
+"""

@@ -112,3 +112,31 @@ SELECT *, CASE WHEN max_error = 0 THEN 'ok' WHEN max_error <= 0.01 THEN 'repair'
                ELSE 'refetch' END AS action
 FROM err
 """
+
+# DuckDB statements of the rate harmonisation and conflict report, used as test oracles.
+HARMONIZE_RATES_SQL = """
+WITH s AS (
+  SELECT network, station, location, channel, count(DISTINCT sampling_rate) AS n_raw,
+         count(DISTINCT round_even(sampling_rate, 2)) AS n_rounded
+  FROM waveform_segments GROUP BY ALL)
+SELECT w.segment_id, w.network, w.station, w.location, w.channel,
+       CASE WHEN s.n_raw > 1 THEN round_even(w.sampling_rate, 2) ELSE w.sampling_rate END
+         AS sampling_rate,
+       s.n_raw > 1 AND s.n_rounded > 1 AS conflict
+FROM waveform_segments w JOIN s USING (network, station, location, channel)
+"""
+
+RATE_CONFLICTS_SQL = """
+WITH b AS (
+  SELECT DISTINCT ON (segment_id) network, station, location, channel, segment_id,
+         sampling_rate, npts, CAST(start_ts AS DATE) AS day
+  FROM waveform_segments),
+r AS (
+  SELECT network, station, location, channel, day, sampling_rate, sum(npts) AS np,
+         count(*) AS n
+  FROM b GROUP BY ALL)
+SELECT network, station, location, channel, day, list_sort(list(sampling_rate)) AS rates,
+       sum(n) AS n_segments, first(sampling_rate ORDER BY np DESC, sampling_rate) AS main_rate,
+       max(np) / sum(np) AS main_share
+FROM r GROUP BY network, station, location, channel, day HAVING count(*) >= 2
+"""

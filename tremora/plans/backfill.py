@@ -204,3 +204,19 @@ SELECT day, reason, bool_or("fetch") AS "fetch", count(*) AS n_channel_days,
        sum(local_s) AS local_s, sum(provider_s) AS provider_s
 FROM plan GROUP BY day, reason
 """
+
+# DuckDB statements of the backfill outputs, used as test oracles.
+FETCH_MANIFEST_SQL = """
+WITH plan AS (""" + PLAN_BACKFILL_SQL + """)
+SELECT day, array_to_string(list_sort(list(DISTINCT station)), ',') AS stations,
+       array_to_string(list_sort(list(DISTINCT channel)), ',') AS channels,
+       count(*) AS n_wanted, count(DISTINCT station) * count(DISTINCT channel) AS n_requested,
+       count(DISTINCT station) * count(DISTINCT channel) - count(*) AS overfetch
+FROM plan WHERE "fetch" GROUP BY day
+"""
+
+STATUS_PROBES_SQL = """
+WITH plan AS (""" + PLAN_BACKFILL_SQL + """)
+SELECT DISTINCT day, substr(station, 1, 3) || '*' AS station_prefix
+FROM plan WHERE reason NOT IN ('rate_mismatch', 'complete', 'missing')
+"""
