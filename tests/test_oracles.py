@@ -3,8 +3,9 @@
 import pytest
 
 from tests.oracle import assert_same
-from tremora.functions import timeranges
-from tremora.operators import coverage, deliveries, epochs, jobs, logs, rates, selection
+from tremora.functions import codes, timeranges
+from tremora.operators import (coverage, deliveries, epochs, jobs, logs, rates, segments,
+                               selection)
 from tremora.plans import backfill
 from tremora.plans import catalog
 from tremora.sources import reports
@@ -32,6 +33,12 @@ CASES = [
     ("rate_conflicts", rates.RATE_CONFLICTS_SQL),
     ("fetch_manifest", backfill.FETCH_MANIFEST_SQL),
     ("status_probes", backfill.STATUS_PROBES_SQL),
+    ("select_codes", codes.SELECT_CODES_SQL),
+    ("select_channels", epochs.SELECT_CHANNELS_SQL),
+    ("drop_short_days", segments.DROP_SHORT_DAYS_SQL),
+    ("duplicate_deliveries", deliveries.DUPLICATE_DELIVERIES_SQL),
+    ("apply_budget", jobs.APPLY_BUDGET_SQL),
+    ("job_progress", jobs.JOB_PROGRESS_SQL),
 ]
 
 

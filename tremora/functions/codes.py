@@ -96,3 +96,28 @@ def resolve_patterns(patterns: DataFrame, id_cols: list[str], pattern_col: str,
     matched = joined.where(F.when(exact_len, F.col("_code") == F.col("_item"))
                            .otherwise(F.regexp_like(F.col("_code"), F.col("_re"))))
     return matched.select(*id_cols, F.col("_code").alias(code_col)).distinct()
+
+
+def duck_items(column: str) -> str:
+    """DuckDB expression: normalised pattern items of ``column`` (``['*']`` for all)."""
+    parts = (f"list_filter(string_split(upper(regexp_replace(coalesce({column}, ''), "
+             f"'\\s+', '', 'g')), ','), lambda x: x <> '')")
+    return f"(CASE WHEN len({parts}) = 0 OR list_contains({parts}, '*') THEN ['*'] ELSE {parts} END)"
+
+
+def duck_matches(code: str, items: str) -> str:
+    """DuckDB predicate: ``code`` matches one of the pattern ``items``."""
+    return (f"(len(list_filter({items}, lambda x: {code} LIKE "
+            f"replace(replace(x, '*', '%'), '?', '_'))) > 0)")
+
+
+# DuckDB statement of select_codes, used as a test oracle (a brute-force comparison of every
+# request with every stream key).
+SELECT_CODES_SQL = f"""
+WITH keys AS (SELECT DISTINCT network, station, location, channel FROM waveform_segments),
+q AS (SELECT request_id, {duck_items('station')} AS sp, {duck_items('channel')} AS cp
+      FROM fetch_requests)
+SELECT q.request_id, k.network, k.station, k.location, k.channel
+FROM q, keys k
+WHERE {duck_matches('k.station', 'q.sp')} AND {duck_matches('k.channel', 'q.cp')}
+"""

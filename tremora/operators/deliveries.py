@@ -95,3 +95,14 @@ SELECT DISTINCT segment_id, network, station, location, channel, CAST(start_ts A
 FROM waveform_segments
 WHERE epoch_us(received_ts) - epoch_us(end_ts) > 86400000000
 """
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT network, station, location, channel, start_ts, end_ts, count(*) AS n_rows,
+       count(DISTINCT segment_id) AS n_ids, count(DISTINCT source) AS n_sources,
+       min(received_ts) AS first_received, max(received_ts) AS last_received,
+       max(npts) * (count(*) - 1) AS wasted_samples
+FROM waveform_segments
+GROUP BY network, station, location, channel, data_type, start_ts, end_ts, sampling_rate,
+         samples
+HAVING count(*) >= 2
+"""

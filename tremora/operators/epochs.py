@@ -188,3 +188,9 @@ WHERE (a.on_date < b.on_date
            AND a.id < b.id))
   AND a.on_date < b.off AND b.on_date < a.off
 """
+
+SELECT_CHANNELS_SQL = """
+SELECT * FROM channel_epochs
+WHERE (station LIKE 'A00%' OR station LIKE 'ZK7H_') AND channel IN ('BDF', 'LDA')
+  AND on_date <= DATE '2024-01-05' AND (off_date IS NULL OR off_date >= DATE '2024-01-25')
+"""

@@ -241,3 +241,46 @@ SELECT j.job_id, j.user_name, f.status, coalesce(f.ready, false) AS ready,
        coalesce(j.start_ts < j.resume_ts AND j.resume_ts < j.end_ts, false) AS paused
 FROM fetch_jobs j LEFT JOIN f USING (job_id)
 """
+
+
+def _job_rows_sql() -> str:
+    """DuckDB CTEs: the backfill plan with rates, and the plan rows each job selects."""
+    from tremora.functions.codes import duck_items, duck_matches
+    from tremora.operators.epochs import EXPECTED_CHANNEL_DAYS_SQL
+    from tremora.plans.backfill import PLAN_BACKFILL_SQL
+    return f"""
+WITH plan AS ({PLAN_BACKFILL_SQL}),
+ex AS ({EXPECTED_CHANNEL_DAYS_SQL}),
+pr AS (SELECT p.*, e.rate FROM plan p JOIN ex e USING (network, station, channel, day)),
+jp AS (SELECT job_id, limit_bytes, CAST(start_ts AS DATE) AS d0, CAST(end_ts AS DATE) AS d1,
+              CAST(coalesce(resume_ts, start_ts) AS DATE) AS dr,
+              {duck_items('station')} AS sp, {duck_items('channel')} AS cp
+       FROM fetch_jobs),
+jr AS (SELECT jp.job_id, jp.limit_bytes, jp.dr, pr.*
+       FROM jp JOIN pr ON pr.day >= jp.d0 AND pr.day < jp.d1
+       WHERE {duck_matches('pr.station', 'jp.sp')} AND {duck_matches('pr.channel', 'jp.cp')})
+"""
+
+
+# DuckDB statements of the job budget and progress reports, used as test oracles.
+APPLY_BUDGET_SQL = _job_rows_sql() + """,
+b AS (SELECT job_id, max(limit_bytes) AS limit_bytes, day,
+             CAST(round(8.0 * sum(rate * (86400.0 - local_s))) AS BIGINT) AS bytes
+      FROM jr WHERE "fetch" GROUP BY job_id, day),
+s AS (SELECT *, coalesce(sum(bytes) OVER (PARTITION BY job_id ORDER BY day
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS spent_before
+      FROM b WHERE bytes > 0)
+SELECT job_id, day, bytes, CAST(spent_before AS BIGINT) AS spent_before,
+       limit_bytes = 0 OR spent_before < limit_bytes AS runs
+FROM s
+"""
+
+JOB_PROGRESS_SQL = _job_rows_sql() + """
+SELECT j.job_id, count(r.day) AS n_days, count(r.day) FILTER (WHERE NOT r."fetch") AS n_done,
+       count(r.day) FILTER (WHERE r."fetch") AS n_todo,
+       CASE WHEN count(r.day) > 0
+            THEN (count(r.day) FILTER (WHERE NOT r."fetch")) / count(r.day) END AS done_share,
+       min(r.day) FILTER (WHERE r."fetch" AND r.day >= r.dr) AS next_day
+FROM fetch_jobs j LEFT JOIN jr r USING (job_id)
+GROUP BY j.job_id
+"""

@@ -332,3 +332,18 @@ SELECT segment_id, DATE '1970-01-01' + CAST(day_no AS INTEGER) AS day,
        i1 - i0 AS npts, samples[i0 + 1:i1] AS samples
 FROM i WHERE i1 > i0
 """
+
+# DuckDB statement of drop_short_days (3600 s) over disjoint day pieces, used as a test oracle.
+DROP_SHORT_DAYS_SQL = """
+WITH p AS (""" + SLICE_DAYS_SQL + """),
+k AS (SELECT DISTINCT ON (segment_id) segment_id, network, station, location, channel,
+             sampling_rate
+      FROM waveform_segments),
+j AS (SELECT p.*, k.network, k.station, k.location, k.channel, k.sampling_rate
+      FROM p JOIN k USING (segment_id)),
+s AS (SELECT *, max(epoch_us(end_ts) - 1e6 / sampling_rate) OVER w
+                  - min(epoch_us(start_ts)) OVER w AS span
+      FROM j WINDOW w AS (PARTITION BY network, station, location, channel, day))
+SELECT segment_id, network, station, location, channel, day, start_ts, npts
+FROM s WHERE span >= 3600e6
+"""
