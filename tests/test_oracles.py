@@ -39,6 +39,9 @@ CASES = [
     ("duplicate_deliveries", deliveries.DUPLICATE_DELIVERIES_SQL),
     ("apply_budget", jobs.APPLY_BUDGET_SQL),
     ("job_progress", jobs.JOB_PROGRESS_SQL),
+    ("load_channel_reports", reports.LOAD_CHANNEL_REPORTS_SQL),
+    ("load_status_reports", reports.LOAD_STATUS_REPORTS_SQL),
+    ("load_arrival_reports", reports.LOAD_ARRIVAL_REPORTS_SQL),
 ]
 
 

@@ -195,3 +195,61 @@ SELECT m.file, m.request_id, coalesce(c.has_id, false) AS has_id,
        coalesce(c.has_id, false) AND coalesce(c.has_type, false) AS valid
 FROM m LEFT JOIN c USING (file)
 """
+
+
+def _duck_field(name: str, first: int, end: int, kind: str, fmt: str) -> str:
+    raw = f"nullif(trim(substr(line, {first + 1}, {end - first})), '')"
+    if kind == "string":
+        return f"{raw} AS {name}"
+    if kind == "date":
+        return f"CAST(try_strptime({raw}, '{fmt}') AS DATE) AS {name}"
+    if kind == "timestamp":
+        return f"CAST(try_strptime({raw}, '{fmt}') AS TIMESTAMP) AS {name}"
+    return f"TRY_CAST({raw} AS {'DOUBLE' if kind == 'double' else 'BIGINT'}) AS {name}"
+
+
+def _duck_body(product: str, skip: int) -> str:
+    """DuckDB CTEs: lines of valid files of one product, and their data lines ``body``."""
+    return f"""
+WITH m AS (SELECT file, request_id, product FROM report_manifest
+           WHERE split_part(product, ':', 1) = '{product}'),
+l AS (SELECT DISTINCT file, line_no, regexp_replace(line, chr(13) || '$', '') AS line
+      FROM report_files),
+v AS (SELECT m.file FROM m JOIN l USING (file) GROUP BY m.file, m.request_id
+      HAVING bool_or(contains(l.line, m.request_id))
+         AND bool_or(contains(l.line, 'DATA_TYPE {product}'))),
+t AS (SELECT l.* FROM l JOIN v USING (file)),
+foot AS (SELECT file, max(line_no) AS f FROM t WHERE trim(line) <> '' GROUP BY file),
+body AS (SELECT t.*, m.product FROM t JOIN foot USING (file) JOIN m USING (file)
+         WHERE line_no > {skip} AND line_no <> f AND trim(line) <> '')
+"""
+
+
+# DuckDB statements of the three report loaders, used as test oracles.
+LOAD_CHANNEL_REPORTS_SQL = _duck_body("CHANNEL", CHANNEL_SKIP) + """
+SELECT file, line_no, * EXCLUDE (file, line_no, network), coalesce(network, 'IM') AS network
+FROM (SELECT file, line_no, """ + ", ".join(
+    _duck_field(n, a, b, k, "%Y-%m-%d") for n, a, b, k in CHANNEL_FIELDS) + """ FROM body)
+"""
+
+LOAD_STATUS_REPORTS_SQL = _duck_body("CHAN_STATUS", STATUS_SKIP) + """,
+days AS (
+  SELECT file, CAST(try_strptime(arg_min(string_split(trim(substr(line,
+           strpos(line, 'Report period from') + 18)), ' ')[1], line_no), '%Y/%m/%d') AS DATE)
+           AS day
+  FROM l WHERE strpos(line, 'Report period from') > 0 GROUP BY file),
+rows AS (SELECT file, line_no, """ + ", ".join(
+    _duck_field(n, a, b, k, "") for n, a, b, k in STATUS_FIELDS) + """ FROM body)
+SELECT rows.*, days.day FROM rows LEFT JOIN days USING (file)
+WHERE coalesce(""" + ", ".join(f"CAST({n} AS VARCHAR)" for n, *_ in STATUS_FIELDS) + """)
+      IS NOT NULL
+"""
+
+LOAD_ARRIVAL_REPORTS_SQL = _duck_body("ARRIVAL", ARRIVAL_SKIP) + """,
+rows AS (SELECT file, line_no, lower(split_part(product, ':', 2)) AS kind, """ + ", ".join(
+    _duck_field(n, a, b, k, "%Y/%m/%d %H:%M:%S.%g") for n, a, b, k in ARRIVAL_FIELDS) + """
+         FROM body)
+SELECT *, slowness * 6367470.0 * pi() / 180.0 AS velocity,
+       CASE WHEN slowness <> 0 THEN 6367470.0 * pi() / 180.0 / slowness END AS velocity_m_s
+FROM rows
+"""
