@@ -42,6 +42,11 @@ CASES = [
     ("load_channel_reports", reports.LOAD_CHANNEL_REPORTS_SQL),
     ("load_status_reports", reports.LOAD_STATUS_REPORTS_SQL),
     ("load_arrival_reports", reports.LOAD_ARRIVAL_REPORTS_SQL),
+    ("search_lines", logs.SEARCH_LINES_SQL),
+    ("request_error_counts", logs.REQUEST_ERROR_COUNTS_SQL),
+    ("run_summary", jobs.RUN_SUMMARY_SQL),
+    ("bytes_retrieved_daily", jobs.BYTES_RETRIEVED_DAILY_SQL),
+    ("list_gaps", segments.LIST_GAPS_SQL),
 ]
 
 

@@ -284,3 +284,31 @@ SELECT j.job_id, count(r.day) AS n_days, count(r.day) FILTER (WHERE NOT r."fetch
 FROM fetch_jobs j LEFT JOIN jr r USING (job_id)
 GROUP BY j.job_id
 """
+
+
+def _outcomes_sql() -> str:
+    from tremora.operators.logs import REQUEST_OUTCOMES_SQL
+    return "WITH o AS (" + REQUEST_OUTCOMES_SQL + ")"
+
+
+RUN_SUMMARY_SQL = _outcomes_sql() + """,
+g AS (
+  SELECT job_id, sum(bytes) AS bytes,
+         min(day) FILTER (WHERE outcome IN ('quota', 'failed', 'rejected')) AS stop_day,
+         first(outcome ORDER BY day, log_id)
+           FILTER (WHERE outcome IN ('quota', 'failed', 'rejected')) AS stop_outcome
+  FROM o WHERE job_id IS NOT NULL GROUP BY job_id)
+SELECT job_id, CAST(bytes AS BIGINT) AS bytes, coalesce(stop_outcome = 'quota', false) AS quota,
+       CASE WHEN stop_outcome IN ('failed', 'rejected') THEN 'error'
+            WHEN stop_outcome = 'quota' THEN 'paused' ELSE 'completed' END AS run_status,
+       CASE WHEN stop_outcome IS NOT NULL THEN stop_day END AS resume_day
+FROM g
+"""
+
+BYTES_RETRIEVED_DAILY_SQL = _outcomes_sql() + """
+SELECT j.user_name, o.day, count(*) AS n_requests, CAST(sum(o.bytes) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE o.outcome = 'quota') AS n_quota,
+       max(j.limit_bytes) AS max_limit_bytes
+FROM o JOIN fetch_jobs j USING (job_id)
+GROUP BY j.user_name, o.day
+"""

@@ -190,3 +190,15 @@ SELECT log_id, job_id, day, status, outcome,
             ELSE coalesce(bytes, 0) END AS bytes
 FROM o
 """
+
+SEARCH_LINES_SQL = """
+SELECT DISTINCT ON (log_id, line_no) log_id, line_no,
+       trim(substr(line, strpos(line, 'Retrieved') + 9)) AS result
+FROM transcript_lines WHERE strpos(line, 'Retrieved') > 0
+"""
+
+REQUEST_ERROR_COUNTS_SQL = """
+WITH o AS (""" + REQUEST_OUTCOMES_SQL + """)
+SELECT outcome, error, count(*) AS n_logs, min(day) AS first_day, max(day) AS last_day
+FROM o WHERE error IS NOT NULL GROUP BY outcome, error
+"""

@@ -347,3 +347,26 @@ s AS (SELECT *, max(epoch_us(end_ts) - 1e6 / sampling_rate) OVER w
 SELECT segment_id, network, station, location, channel, day, start_ts, npts
 FROM s WHERE span >= 3600e6
 """
+
+# DuckDB statement of list_gaps over runs of the merged segments, used as a test oracle.
+LIST_GAPS_SQL = """
+WITH m AS (""" + MERGE_SEGMENTS_SQL + """),
+h AS (SELECT network, station, location, channel, sampling_rate, epoch_us(start_ts) AS s,
+             epoch_us(end_ts) AS e FROM m),
+p AS (SELECT *, max(e) OVER (PARTITION BY network, station, location, channel, sampling_rate
+                             ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+      FROM h),
+r AS (SELECT *, sum(CASE WHEN pe IS NULL OR s - pe > 1e6 / (2 * sampling_rate) THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY network, station, location, channel, sampling_rate
+                        ORDER BY s ROWS UNBOUNDED PRECEDING) AS run
+      FROM p),
+runs AS (SELECT network, station, location, channel, sampling_rate, run, min(s) AS s, max(e) AS e
+         FROM r GROUP BY ALL),
+g AS (SELECT *, max(e) OVER (PARTITION BY network, station, location, channel, sampling_rate
+                             ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+      FROM runs)
+SELECT network, station, location, channel, sampling_rate, make_timestamptz(pe) AS gap_start_ts,
+       make_timestamptz(s) AS gap_end_ts, (s - pe) / 1e6 AS gap_s,
+       CAST(round((s - pe) / 1e6 * sampling_rate) AS BIGINT) AS missing_samples
+FROM g WHERE pe IS NOT NULL
+"""
