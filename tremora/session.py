@@ -14,8 +14,9 @@ def build_session(master: str | None = None, app_name: str = "tremora",
     """A session configured the way the operators expect.
 
     UTC session time zone (all timestamps in the archive are UTC), adaptive
-    query execution with partition coalescing and skew-join splitting, and
-    Arrow transfer for the few pandas-backed steps.
+    query execution with partition coalescing and skew-join splitting,
+    broadcasts decided on measured sizes only, and Arrow transfer for the
+    few pandas-backed steps.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,11 @@ def build_session(master: str | None = None, app_name: str = "tremora",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # broadcast a join side only once its measured size is known: planning-time
+        # estimates can undercount exploded or aggregated tables, so static broadcast is
+        # off and adaptive execution converts a join when the shuffled side is small
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # whole days of 20 Hz samples are ~14 MB per row; keep reader batches small
