@@ -47,6 +47,9 @@ CASES = [
     ("run_summary", jobs.RUN_SUMMARY_SQL),
     ("bytes_retrieved_daily", jobs.BYTES_RETRIEVED_DAILY_SQL),
     ("list_gaps", segments.LIST_GAPS_SQL),
+    ("select_waveforms", segments.SELECT_WAVEFORMS_SQL),
+    ("contiguous_runs", segments.CONTIGUOUS_RUNS_SQL),
+    ("prioritize_backfill", jobs.PRIORITIZE_BACKFILL_SQL),
 ]
 
 

@@ -312,3 +312,28 @@ SELECT j.user_name, o.day, count(*) AS n_requests, CAST(sum(o.bytes) AS BIGINT)
 FROM o JOIN fetch_jobs j USING (job_id)
 GROUP BY j.user_name, o.day
 """
+
+
+def _prioritize_sql() -> str:
+    from tremora.functions.codes import duck_items, duck_matches
+    from tremora.plans.backfill import PLAN_BACKFILL_SQL
+    return f"""
+WITH plan AS ({PLAN_BACKFILL_SQL}),
+ev AS (SELECT DISTINCT job_id, seq, status FROM job_status_log),
+sched AS (SELECT job_id FROM ev GROUP BY job_id HAVING arg_max(status, seq) = 'JOB_SCHEDULED'),
+jp AS (SELECT job_id, coalesce(priority, 1) AS priority, seq,
+              CAST(coalesce(resume_ts, start_ts) AS DATE) AS d0, CAST(end_ts AS DATE) AS d1,
+              {duck_items('station')} AS sp, {duck_items('channel')} AS cp
+       FROM fetch_jobs WHERE job_id IN (SELECT job_id FROM sched)),
+r AS (SELECT jp.job_id, jp.priority, jp.seq, pr.day, pr.station, pr.channel, pr.reason
+      FROM jp JOIN plan pr ON pr.day >= jp.d0 AND pr.day < jp.d1
+      WHERE pr."fetch" AND {duck_matches('pr.station', 'jp.sp')}
+        AND {duck_matches('pr.channel', 'jp.cp')})
+SELECT row_number() OVER (ORDER BY priority DESC, seq, day, station, channel, job_id) AS rank,
+       job_id, CAST(priority AS INTEGER) AS priority, day, station, channel, reason
+FROM r
+"""
+
+
+# DuckDB statement of prioritize_backfill with no k, used as a test oracle.
+PRIORITIZE_BACKFILL_SQL = _prioritize_sql()

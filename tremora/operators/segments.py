@@ -370,3 +370,43 @@ SELECT network, station, location, channel, sampling_rate, make_timestamptz(pe)
        CAST(round((s - pe) / 1e6 * sampling_rate) AS BIGINT) AS missing_samples
 FROM g WHERE pe IS NOT NULL
 """
+
+# DuckDB statement of select_waveforms for the A00 and ZK7 arrays' *DF streams, 5-25 January
+# 12:00 with a 30 s buffer, used as a test oracle.
+SELECT_WAVEFORMS_SQL = """
+WITH b AS (
+  SELECT *, epoch_us(start_ts) AS s,
+         epoch_us('2024-01-05 11:59:30+00'::TIMESTAMPTZ) AS lo,
+         epoch_us('2024-01-25 12:00:30+00'::TIMESTAMPTZ) AS hi
+  FROM waveform_segments
+  WHERE (station LIKE 'A00%' OR station LIKE 'ZK7%') AND channel LIKE '%DF'
+    AND start_ts < '2024-01-25 12:00:30+00'::TIMESTAMPTZ
+    AND end_ts > '2024-01-05 11:59:30+00'::TIMESTAMPTZ),
+i AS (
+  SELECT *, greatest(0, CAST(ceil((lo - s) * sampling_rate / 1e6 - 1e-7) AS BIGINT)) AS i0,
+         least(npts, CAST(ceil((hi - s) * sampling_rate / 1e6 - 1e-7) AS BIGINT)) AS i1
+  FROM b)
+SELECT segment_id, network, station, location, channel,
+       make_timestamptz(CAST(s + round(i0 * 1e6 / sampling_rate) AS BIGINT)) AS start_ts,
+       make_timestamptz(CAST(s + round(i0 * 1e6 / sampling_rate) AS BIGINT)
+                        + CAST(round((i1 - i0) * 1e6 / sampling_rate) AS BIGINT)) AS end_ts,
+       sampling_rate, i1 - i0 AS npts, samples[i0 + 1:i1] AS samples
+FROM i WHERE i1 > i0
+"""
+
+# DuckDB statement of contiguous_runs over the merged segments, used as a test oracle.
+CONTIGUOUS_RUNS_SQL = """
+WITH m AS (""" + MERGE_SEGMENTS_SQL + """),
+h AS (SELECT *, epoch_us(start_ts) AS s, epoch_us(end_ts) AS e FROM m),
+p AS (SELECT *, max(e) OVER (PARTITION BY network, station, location, channel, sampling_rate
+                             ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+      FROM h),
+r AS (SELECT *, sum(CASE WHEN pe IS NULL OR s - pe > 1e6 / (2 * sampling_rate) THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY network, station, location, channel, sampling_rate
+                        ORDER BY s ROWS UNBOUNDED PRECEDING) AS run
+      FROM p)
+SELECT network, station, location, channel, sampling_rate, make_timestamptz(min(s)) AS start_ts,
+       make_timestamptz(max(e)) AS end_ts, sum(npts) AS npts, count(*) AS pieces,
+       flatten(list(samples ORDER BY s)) AS samples
+FROM r GROUP BY network, station, location, channel, sampling_rate, run
+"""
