@@ -88,3 +88,29 @@ def test_epoch_overlaps_against_brute_force(spark):
         if x[0] == y[0] and x[1] < (y[2] or far) and y[1] < (x[2] or far):
             want.append((x[0], x[1], x[2], y[1], y[2]))
     assert got == sorted(want)
+
+
+def test_delivery_latency_against_exact_percentiles(spark, data_dir):
+    import numpy as np
+    import pandas as pd
+
+    from tremora.operators import deliveries as dl
+    from tremora.tables import load
+
+    seg = load(spark, f"{data_dir}/odd", "waveform_segments")
+    got = dl.delivery_latency(seg).toPandas().set_index(["network", "station", "day"])
+    rows = seg.select("segment_id", "network", "station", "end_ts", "received_ts").toPandas()
+    rows = rows.drop_duplicates("segment_id")
+    rows["day"] = pd.to_datetime(rows["end_ts"], utc=True).dt.date
+    rows["delay"] = (pd.to_datetime(rows["received_ts"], utc=True)
+                     - pd.to_datetime(rows["end_ts"], utc=True)).dt.total_seconds()
+    assert len(got) == rows.groupby(["network", "station", "day"]).ngroups
+    for key, g in rows.groupby(["network", "station", "day"]):
+        r = got.loc[key]
+        d = g["delay"].to_numpy()
+        assert r["n_segments"] == len(d)
+        # with this accuracy the sketch returns the exact lower (inverted-CDF) percentile
+        assert np.isclose(r["median_delay_s"], np.percentile(d, 50, method="inverted_cdf"))
+        assert np.isclose(r["p95_delay_s"], np.percentile(d, 95, method="inverted_cdf"))
+        assert np.isclose(r["max_delay_s"], d.max())
+        assert np.isclose(r["late_share"], (d > 86400).mean())

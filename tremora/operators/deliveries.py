@@ -76,6 +76,33 @@ def approx_distinct_streams(segments: DataFrame, rsd: float = 0.01) -> DataFrame
                  F.count(F.lit(1)).alias("n_rows")))
 
 
+def delivery_latency(segments: DataFrame, late_after_s: float = 86400.0,
+                     accuracy: int = 10000) -> DataFrame:
+    """Per station and UTC day of data end: how long deliveries took to land.
+
+    The delay of a segment is ``received_ts - end_ts``; copies of a segment
+    count once.  Median and 95th percentile come from ``percentile_approx``
+    sketches, which merge map-side with bounded memory, so a station-day
+    holding most of the rows is still reduced in parallel.  ``late_share``
+    is the share of segments that landed more than ``late_after_s`` after
+    their data ended, the deliveries that reopen an already reconciled day.
+    """
+    delay = (us("received_ts") - us("end_ts")) / F.lit(float(US_PER_S))
+    rows = (segments.select("segment_id", "network", "station", "end_ts", "received_ts")
+            .dropDuplicates(["segment_id"])
+            .select("network", "station", F.to_date("end_ts").alias("day"),
+                    delay.alias("_delay")))
+    q = F.percentile_approx("_delay", [0.5, 0.95], accuracy)
+    return (rows.groupBy("network", "station", "day")
+            .agg(F.count(F.lit(1)).alias("n_segments"), q.alias("_q"),
+                 F.max("_delay").alias("max_delay_s"),
+                 F.avg((F.col("_delay") > F.lit(late_after_s)).cast("double"))
+                 .alias("late_share"))
+            .select("network", "station", "day", "n_segments",
+                    F.col("_q")[0].alias("median_delay_s"), F.col("_q")[1].alias("p95_delay_s"),
+                    "max_delay_s", "late_share"))
+
+
 # DuckDB statements of delivery bookkeeping, used as test oracles.
 ARCHIVE_PATHS_SQL = """
 SELECT DISTINCT network, station, location, channel, data_type, CAST(start_ts AS DATE) AS day,

@@ -142,6 +142,11 @@ def late_segments(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_segments(_segments(spark, root))
 
 
+def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Delay from data end to receipt per station and day, with the late share."""
+    return deliveries.delivery_latency(_segments(spark, root))
+
+
 def approx_distinct_streams(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct streams and stations delivering data per day."""
     return deliveries.approx_distinct_streams(_segments(spark, root))
