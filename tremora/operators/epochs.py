@@ -189,8 +189,8 @@ WHERE (a.on_date < b.on_date
   AND a.on_date < b.off AND b.on_date < a.off
 """
 
+# DuckDB statement of select_channels for every channel covering January 2024, a test oracle.
 SELECT_CHANNELS_SQL = """
 SELECT * FROM channel_epochs
-WHERE (station LIKE 'A00%' OR station LIKE 'ZK7H_') AND channel IN ('BDF', 'LDA')
-  AND on_date <= DATE '2024-01-05' AND (off_date IS NULL OR off_date >= DATE '2024-01-25')
+WHERE on_date <= DATE '2024-01-01' AND (off_date IS NULL OR off_date >= DATE '2024-01-31')
 """

@@ -371,17 +371,16 @@ SELECT network, station, location, channel, sampling_rate, make_timestamptz(pe)
 FROM g WHERE pe IS NOT NULL
 """
 
-# DuckDB statement of select_waveforms for the A00 and ZK7 arrays' *DF streams, 5-25 January
-# 12:00 with a 30 s buffer, used as a test oracle.
+# DuckDB statement of select_waveforms for every stream in January 2024 with a 30 s buffer,
+# used as a test oracle.
 SELECT_WAVEFORMS_SQL = """
 WITH b AS (
   SELECT *, epoch_us(start_ts) AS s,
-         epoch_us('2024-01-05 11:59:30+00'::TIMESTAMPTZ) AS lo,
-         epoch_us('2024-01-25 12:00:30+00'::TIMESTAMPTZ) AS hi
+         epoch_us('2023-12-31 23:59:30+00'::TIMESTAMPTZ) AS lo,
+         epoch_us('2024-02-01 00:00:30+00'::TIMESTAMPTZ) AS hi
   FROM waveform_segments
-  WHERE (station LIKE 'A00%' OR station LIKE 'ZK7%') AND channel LIKE '%DF'
-    AND start_ts < '2024-01-25 12:00:30+00'::TIMESTAMPTZ
-    AND end_ts > '2024-01-05 11:59:30+00'::TIMESTAMPTZ),
+  WHERE start_ts < '2024-02-01 00:00:30+00'::TIMESTAMPTZ
+    AND end_ts > '2023-12-31 23:59:30+00'::TIMESTAMPTZ),
 i AS (
   SELECT *, greatest(0, CAST(ceil((lo - s) * sampling_rate / 1e6 - 1e-7) AS BIGINT)) AS i0,
          least(npts, CAST(ceil((hi - s) * sampling_rate / 1e6 - 1e-7) AS BIGINT)) AS i1

@@ -116,9 +116,9 @@ def drop_short_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_waveforms(spark: SparkSession, root: str) -> DataFrame:
-    """Samples of the A00 and ZK7 arrays' BDF/UDF streams, 5-25 January, 30 s buffer."""
-    return segments.select_waveforms(_segments(spark, root), "A00*, ZK7*", "*DF",
-                                     "2024-01-05T12:00:00+00:00", "2024-01-25T12:00:00+00:00",
+    """Samples of every stream cut to January 2024 with a 30 s buffer on both sides."""
+    return segments.select_waveforms(_segments(spark, root), "*", "*",
+                                     "2024-01-01T00:00:00+00:00", "2024-02-01T00:00:00+00:00",
                                      buffer_s=30.0)
 
 
@@ -243,9 +243,9 @@ def extract_windows(spark: SparkSession, root: str, now=REQUEST_NOW) -> DataFram
 
 
 def select_channels(spark: SparkSession, root: str) -> DataFrame:
-    """Epochs of the A00 and ZK7 BDF/LDA channels covering 5-25 January."""
-    return epochs.select_channels(load(spark, root, "channel_epochs"), "A00*, zk7h?",
-                                  "BDF,LDA", "2024-01-05", "2024-01-25")
+    """Epochs of every channel that cover the whole of January 2024."""
+    return epochs.select_channels(load(spark, root, "channel_epochs"), "*", "*",
+                                  "2024-01-01", "2024-01-31")
 
 
 def select_status(spark: SparkSession, root: str) -> DataFrame:
@@ -427,9 +427,9 @@ def clean_station_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Stream epochs of the A00 and ZK7 arrays overlapping January 2024."""
+    """Stream epochs of every station overlapping January 2024."""
     epochs_ = inventory.load_station_inventory(load(spark, root, "inventory_docs"))
-    return inventory.select_stations(epochs_, "A00*, ZK7*", "*", "2024-01-01",
+    return inventory.select_stations(epochs_, "*", "*", "2024-01-01",
                                      "2024-02-01").select(
         "doc_id", "network", "station", "location", "channel", "sampling_rate", "sensor_id",
         "response_id", "start_ts", "end_ts")
