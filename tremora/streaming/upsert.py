@@ -25,6 +25,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def partition_values(rows: DataFrame, partition_col: str) -> list:
+    """Distinct values of a partition column, to prune a table's folders by literal.
+
+    Partition columns here are days or a few hash buckets, so the list is
+    bounded by the calendar, not by the data.  A literal ``isin`` prunes the
+    folders at planning time, where a join would need a broadcast for
+    dynamic pruning.
+    """
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
+def prune(table: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """Rows of ``table`` in the listed partitions (null partitions included when listed)."""
+    col = F.col(partition_col)
+    present = [v for v in values if v is not None]
+    cond = col.isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | col.isNull()
+    return table.where(cond)
+
+
 def upsert(new_rows: DataFrame, path: str, key: list[str], partition_col: str,
            order: list[Column]) -> None:
     """Merge ``new_rows`` into the table at ``path``, one row per ``key``.
@@ -36,10 +57,8 @@ def upsert(new_rows: DataFrame, path: str, key: list[str], partition_col: str,
     spark = new_rows.sparkSession
     candidates = new_rows
     if table_exists(spark, path):
-        touched = new_rows.select(F.col(partition_col).alias("_part")).distinct()
-        stored = spark.read.parquet(path)
-        stored = stored.join(touched, stored[partition_col].eqNullSafe(touched["_part"]),
-                             "left_semi")
+        stored = prune(spark.read.parquet(path), partition_col,
+                       partition_values(new_rows, partition_col))
         candidates = stored.select(*new_rows.columns).unionByName(new_rows)
     w = Window.partitionBy(*key).orderBy(*order)
     best = (candidates.withColumn("_rank", F.row_number().over(w))
