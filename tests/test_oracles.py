@@ -50,6 +50,8 @@ CASES = [
     ("select_waveforms", segments.SELECT_WAVEFORMS_SQL),
     ("contiguous_runs", segments.CONTIGUOUS_RUNS_SQL),
     ("prioritize_backfill", jobs.PRIORITIZE_BACKFILL_SQL),
+    ("backfill_run_schedule", jobs.BACKFILL_RUN_SCHEDULE_SQL),
+    ("extract_windows", selection.EXTRACT_WINDOWS_SQL),
 ]
 
 

@@ -337,3 +337,22 @@ FROM r
 
 # DuckDB statement of prioritize_backfill with no k, used as a test oracle.
 PRIORITIZE_BACKFILL_SQL = _prioritize_sql()
+
+# DuckDB statement of backfill_run_schedule as a recursive fold over each job's days.
+BACKFILL_RUN_SCHEDULE_SQL = "WITH RECURSIVE " + _job_rows_sql().strip()[len("WITH "):] + """,
+d AS (SELECT job_id, max(limit_bytes) AS lim, day,
+             CAST(round(8.0 * sum(rate * (86400.0 - local_s))) AS BIGINT) AS bytes
+      FROM jr WHERE "fetch" GROUP BY job_id, day),
+b AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY day) AS k FROM d WHERE bytes > 0),
+f(job_id, k, day, run, spent_before, spent_after, lim) AS (
+  SELECT job_id, k, day, 1, 0, bytes, lim FROM b WHERE k = 1
+  UNION ALL
+  SELECT b.job_id, b.k, b.day,
+         CASE WHEN f.lim > 0 AND f.spent_after >= f.lim THEN f.run + 1 ELSE f.run END,
+         CASE WHEN f.lim > 0 AND f.spent_after >= f.lim THEN 0 ELSE f.spent_after END,
+         CASE WHEN f.lim > 0 AND f.spent_after >= f.lim THEN 0 ELSE f.spent_after END + b.bytes,
+         f.lim
+  FROM f JOIN b ON b.job_id = f.job_id AND b.k = f.k + 1)
+SELECT job_id, day, CAST(run AS INTEGER) AS run, CAST(spent_before AS BIGINT) AS spent_before
+FROM f
+"""
