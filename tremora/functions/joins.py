@@ -1,0 +1,26 @@
+"""Broadcasting a join side only after its size is measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tremora.session import checkpoint_root
+
+# largest side broadcast by ``measured_broadcast``: small per-stream tables of a few
+# columns stay well under 100 MB at this count
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def measured_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``side`` materialised, with a broadcast hint only if it has at most ``max_rows`` rows.
+
+    The side is checkpointed and counted, so the bound is a measured fact, not
+    a planner estimate; a larger side is returned as a plain (checkpointed)
+    table and joins the other way.  Joining a large table to a small side by
+    broadcast keeps the large table's partitioning free for the operator that
+    follows, instead of shuffling it on the join key.
+    """
+    checkpoint_root(side.sparkSession)
+    side = side.checkpoint()
+    return F.broadcast(side) if side.count() <= max_rows else side

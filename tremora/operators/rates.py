@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremora.functions.joins import measured_broadcast
 from tremora.functions.timeutil import date_of_day, days_touched, us
 from tremora.operators.epochs import EXPECTED_CHANNEL_DAYS_SQL
 from tremora.tables import STREAM_KEY
@@ -91,12 +92,16 @@ def single_rate_streams(segments: DataFrame, precision: int = 2,
     The most common rate counts distinct segments (copies count once); ties
     go to the lowest rate.  The per-stream choice is computed from
     ``headers`` when given (any rows of the same streams, copies allowed),
-    else from ``segments``; it is one small row per stream, joined back.
+    else from ``segments``.  Only streams with several rates are joined back,
+    broadcast when their measured count allows, so the rows keep their
+    partitioning for the steps that follow.
     """
     choice = stream_rate_choice(headers if headers is not None else segments, precision)
+    # only streams carrying several rates change; the rest pass through the left join
+    changed = measured_broadcast(choice.where("_round"))
     rate = F.when(F.col("_round"), F.bround("sampling_rate", precision)).otherwise(
         F.col("sampling_rate"))
-    return (segments.join(choice, STREAM_KEY, "left")
+    return (segments.join(changed, STREAM_KEY, "left")
             .withColumn("sampling_rate", rate)
             .where(F.col("_keep").isNull() | (F.col("sampling_rate") == F.col("_keep")))
             .drop("_round", "_keep"))
