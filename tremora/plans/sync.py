@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.codes import code_matches
+from tremora.functions.joins import measured_broadcast
 from tremora.functions.timeutil import DAY_S, days_touched, date_of_day, us
 from tremora.operators import coverage, epochs, rates
 from tremora.plans import backfill
@@ -48,7 +49,8 @@ def _repaired(source: DataFrame, plan: DataFrame, tolerance: float) -> DataFrame
     """Source rows with the nominal rate where a rate-mismatch day's error is within tolerance."""
     nominal = (plan.where(F.col("reason") == "rate_mismatch")
                .select("network", "station", "channel", "day", F.col("rate").alias("_nominal")))
-    rows = source.withColumn("day", F.to_date("start_ts")).join(nominal, CHANNEL_DAY, "left")
+    rows = source.withColumn("day", F.to_date("start_ts")).join(measured_broadcast(nominal),
+                                                                 CHANNEL_DAY, "left")
     close = F.abs(F.col("sampling_rate") - F.col("_nominal")) <= F.lit(tolerance)
     return (rows.withColumn("sampling_rate", F.when(close, F.col("_nominal"))
                             .otherwise(F.col("sampling_rate")))
