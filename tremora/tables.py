@@ -58,7 +58,14 @@ CHANNEL_KEY = ["network", "station", "channel"]
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``root`` with its declared schema."""
+    """Read table ``name`` from the folder ``root`` with its declared schema.
+
+    Every timestamp of the archive is UTC and every day is a UTC day, so the
+    session time zone is pinned to UTC here; date conversions then never
+    depend on the machine the session started on.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
