@@ -82,3 +82,43 @@ def test_inventory_and_responses_match_element_tree(spark, data_dir, tables):
              "response_type", "gain"]
     want = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in responses]
     assert _rows(catalog.select_responses(spark, root), rcols) == sorted(want, key=repr)
+
+
+def _cleaned_by_tree(xml):
+    root = ET.fromstring(xml)
+    parents = {c: p for p in root.iter() for c in p}
+    counts = {"dropped": 0, "kept": 0, "fap": 0, "unlinked": 0}
+    for e in list(root.iter()):
+        tag = e.tag.split("}")[-1]
+        if tag == "responseFAP":
+            parents[e].remove(e)
+            counts["fap"] += 1
+        elif tag == "stream":
+            code = e.get("code")
+            if code is not None and not CODE.match(code):
+                parents[e].remove(e)
+                counts["dropped"] += 1
+            else:
+                counts["kept"] += 1
+        elif tag == "sensor" and (e.get("response") or "").startswith("ResponseFAP#"):
+            del e.attrib["response"]
+            counts["unlinked"] += 1
+    return root, counts
+
+
+def _elements(root):
+    return [(e.tag, sorted(e.attrib.items()), (e.text or "").strip()) for e in root.iter()]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_cleaned_documents_match_element_tree(spark, data_dir, tables):
+    from tremora.sources import inventory
+
+    docs = load(spark, f"{data_dir}/{tables}", "inventory_docs")
+    got = {r.doc_id: r for r in inventory.clean_station_metadata(docs).collect()}
+    for r in docs.collect():
+        tree, counts = _cleaned_by_tree(r.xml)
+        g = got[r.doc_id]
+        assert (g.streams_kept, g.streams_dropped, g.fap_removed, g.sensors_unlinked) == (
+            counts["kept"], counts["dropped"], counts["fap"], counts["unlinked"])
+        assert _elements(ET.fromstring(g.xml)) == _elements(tree)
