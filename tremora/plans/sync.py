@@ -22,7 +22,7 @@ from tremora.functions.timeutil import DAY_S, days_touched, date_of_day, us
 from tremora.operators import coverage, epochs, rates
 from tremora.plans import backfill
 from tremora.sources import archive
-from tremora.streaming.upsert import table_exists
+from tremora.tables import table_exists
 
 CHANNEL_DAY = ["network", "station", "channel", "day"]
 SUMMARY_COLUMNS = ["network", "station", "location", "channel", "day", "reason", "fetch",

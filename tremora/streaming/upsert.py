@@ -11,39 +11,10 @@ so a batch replayed after a failure writes the same table again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def partition_values(rows: DataFrame, partition_col: str) -> list:
-    """Distinct values of a partition column, to prune a table's folders by literal.
-
-    Partition columns here are days or a few hash buckets, so the list is
-    bounded by the calendar, not by the data.  A literal ``isin`` prunes the
-    folders at planning time, where a join would need a broadcast for
-    dynamic pruning.
-    """
-    return [r[0] for r in rows.select(partition_col).distinct().collect()]
-
-
-def prune(table: DataFrame, partition_col: str, values: list) -> DataFrame:
-    """Rows of ``table`` in the listed partitions (null partitions included when listed)."""
-    col = F.col(partition_col)
-    present = [v for v in values if v is not None]
-    cond = col.isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | col.isNull()
-    return table.where(cond)
+from tremora.tables import partition_values, prune, table_exists
 
 
 def upsert(new_rows: DataFrame, path: str, key: list[str], partition_col: str,
