@@ -11,6 +11,8 @@ All work is per line or per file aggregate, so files are parsed in parallel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,21 +53,37 @@ REPORT_PERIOD_MARK = "Report period from"
 DEFAULT_NETWORK = "IM"
 
 
-def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every report file under ``path`` as ``(file, line_no, line)``.
+def split_files(files: DataFrame) -> DataFrame:
+    """``(file, value)`` rows of whole file texts as ``(file, line_no, line)`` lines.
 
-    Each file is read whole (one task per file), split on newlines and
-    exploded with its position; the empty element after a final newline is
-    removed.
+    Each text is split on newlines and exploded with its position; the empty
+    element after a final newline is removed.  Carriage returns are kept, as
+    delivered.  Works on batch and streaming frames alike.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"))
-    parts = raw.select("file", F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
-                       F.size(F.split("value", "\n")).alias("_n"))
+    parts = files.select("file", F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
+                         F.size(F.split("value", "\n")).alias("_n"))
     last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
     return parts.where(~last_empty).select("file", F.col("line_no").cast("int"), "line")
 
 
+def relative_name(path: Column, root: str) -> Column:
+    """The part of a file URI after ``root``, so names match what the manifest lists."""
+    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", root.rstrip("/")).lstrip("/")
+    return F.regexp_extract(path, re.escape(tail) + "/(.*)$", 1)
+
+
+def read_report_lines(spark: SparkSession, path: str, relative: bool = False) -> DataFrame:
+    """Every line of every report file under ``path`` as ``(file, line_no, line)``.
+
+    Each file is read whole (one task per file).  ``file`` is the file's full
+    path, or its path below ``path`` when ``relative`` is true.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    name = F.col("_metadata.file_path")
+    return split_files(raw.select((relative_name(name, path) if relative else name)
+                                  .alias("file"), "value"))
+
+
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")
