@@ -40,6 +40,11 @@ _DECODED = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("received_ts", T.TimestampType()),
     T.StructField("error", T.StringType())])
 
+# the fixed schema of Spark's binaryFile source, needed to read it as a stream
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+
 MANIFEST = T.StructType([
     T.StructField("network", T.StringType()), T.StructField("station", T.StringType()),
     T.StructField("location", T.StringType()), T.StructField("channel", T.StringType()),
@@ -73,26 +78,36 @@ def decode_waveform_files(spark: SparkSession, path: str, glob: str | None = Non
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).mapInPandas(_decode_files, _DECODED)
+    return decode_files(reader.load(path))
 
 
-def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Segments table of every readable file under ``path``.
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode ``binaryFile`` rows (batch or streaming) into segments with an ``error`` column."""
+    return files.mapInPandas(_decode_files, _DECODED)
+
+
+def segments_of(decoded: DataFrame) -> DataFrame:
+    """The segments table from decoded rows that carry no error.
 
     ``segment_id`` is a hash of the file and the segment's stream and start,
     so importing the same files again gives the same ids.
     """
-    decoded = decode_waveform_files(spark, path, glob).where(F.col("error").isNull())
     start = F.timestamp_micros("_start_us")
     end = F.timestamp_micros((F.col("_start_us") + F.round(
         F.col("npts").cast("double") * F.lit(1e6) / F.col("sampling_rate"))).cast("long"))
     segment_id = F.xxhash64("source", *STREAM_KEY, "data_type", "_start_us")
     cols = [f.name for f in SCHEMAS["waveform_segments"].fields]
-    return (decoded.withColumn("segment_id", segment_id)
+    return (decoded.where(F.col("error").isNull())
+            .withColumn("segment_id", segment_id)
             .withColumn("start_ts", start).withColumn("end_ts", end)
             .select(*cols))
 
 
+def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Segments table of every readable file under ``path``."""
+    return segments_of(decode_waveform_files(spark, path, glob))
+
+
 def _writer(root: str, record_length: int):
     def write_day(group: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
