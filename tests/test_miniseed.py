@@ -81,3 +81,21 @@ def test_export_then_ingest_gives_back_the_archive_runs(spark, odd, tmp_path):
     assert set(r.source.rsplit("/", 1)[1] for r in back.select("source").distinct().collect()) \
         == set(r.path.rsplit("/", 1)[1] for r in manifest.collect())
     assert back.where(F.col("segment_id").isNull()).count() == 0
+
+
+def test_steim2_records_round_trip_random_walks():
+    rng = np.random.default_rng(11)
+    for scale in (3, 40, 900, 30000, 2_000_000, 300_000_000):
+        for n in (1, 2, 7, 113, 5000):
+            steps = rng.integers(-scale, scale + 1, size=n)
+            x = (np.cumsum(steps) % 2_000_000_000 - 1_000_000_000).astype(np.float64)
+            for length in (512, 4096):
+                recs = miniseed.pack_records("XQ", "ZK7H1", "00", "BDF", "D", 0, 20.0, x, length)
+                encodings = {struct.unpack_from(">B", r, 52)[0] for r in recs}
+                got = miniseed.join_records(miniseed.unpack_file(b"".join(recs)))
+                assert len(got) == 1 and np.array_equal(got[0].samples, x)
+                assert encodings == {miniseed.choose_encoding(x)}
+    # steps over 30 bits fall back to 32-bit integers, fractions to 64-bit floats
+    assert miniseed.choose_encoding(np.array([0.0, 2.0**30])) == miniseed.INT32
+    assert miniseed.choose_encoding(np.array([0.5, 1.0])) == miniseed.FLOAT64
+    assert miniseed.choose_encoding(np.array([5.0, 9.0])) == miniseed.STEIM2

@@ -3,10 +3,11 @@
 A record is a 48-byte fixed header, a chain of blockettes and a data area.
 Writing uses blockette 1000 (encoding, byte order, record length) and
 blockette 1001 (microseconds beyond the header's 100-microsecond time), so
-start times round-trip to the microsecond, and big-endian data: 32-bit
-integers when every sample is a whole number in range, 64-bit floats
-otherwise.  Reading also accepts 16-bit integers, 32-bit floats and the
-Steim-1 and Steim-2 difference compressions that data centres deliver.
+start times round-trip to the microsecond, and big-endian data: Steim-2
+compressed differences when every sample is a whole number whose steps fit
+30 bits (the form data centres deliver), 32-bit integers for other whole
+numbers, 64-bit floats otherwise.  Reading also accepts 16-bit integers,
+32-bit floats and Steim-1.
 These helpers work on one record or one file's bytes at a time; Spark tasks
 call them, one file or one channel-day per call.
 """
@@ -89,38 +90,109 @@ def _us_of_btime(year: int, doy: int, hour: int, minute: int, second: int,
 
 
 def choose_encoding(samples: np.ndarray) -> int:
-    """32-bit integers when exact, else 64-bit floats."""
+    """Steim-2 for whole numbers whose differences fit 30 bits, 32-bit integers for other
+    whole numbers in range, 64-bit floats otherwise."""
     x = np.asarray(samples, dtype=np.float64)
     if len(x) and np.all(np.isfinite(x)) and np.all(x == np.round(x)) \
             and x.min() >= -2**31 and x.max() < 2**31:
+        d = np.diff(x)
+        if not len(d) or (d.min() >= -2**29 and d.max() < 2**29):
+            return STEIM2
         return INT32
     return FLOAT64
 
 
+# Steim-2 word layouts, widest count first: (differences per word, bits each, nibble, dnib)
+STEIM2_LAYOUTS = [(7, 4, 3, 2), (6, 5, 3, 1), (5, 6, 3, 0), (4, 8, 1, None), (3, 10, 2, 3),
+                  (2, 15, 2, 2), (1, 30, 2, 1)]
+
+
+def _layout_words(diffs: np.ndarray):
+    """Per layout: whether the differences from each index fit one word, and that word."""
+    n = len(diffs)
+    fits, words = [], []
+    for count, bits, _, dnib in STEIM2_LAYOUTS:
+        ok = (diffs >= -(1 << (bits - 1))) & (diffs < (1 << (bits - 1)))
+        fit = np.zeros(n, dtype=bool)
+        word = np.zeros(n, dtype=np.uint64)
+        if n >= count:
+            m = n - count + 1
+            run = np.concatenate([[0], np.cumsum(ok)])
+            fit[:m] = run[count:] - run[:m] == count
+            fields = (diffs.astype(np.int64) & ((1 << bits) - 1)).astype(np.uint64)
+            for j in range(count):
+                word[:m] |= fields[j:j + m] << np.uint64(bits * (count - 1 - j))
+            if dnib is not None:
+                word[:m] |= np.uint64(dnib << 30)
+        fits.append(fit)
+        words.append(word)
+    # the first layout that fits at each index, and its word, chosen up front
+    choice = np.full(n, len(STEIM2_LAYOUTS) - 1, dtype=np.int64)
+    for k in range(len(STEIM2_LAYOUTS) - 1, -1, -1):
+        choice[fits[k]] = k
+    chosen_word = np.choose(choice, words)
+    return choice.tolist(), chosen_word.tolist()
+
+
+def _steim2_record(x: np.ndarray, layouts, first: int, frames: int):
+    """Pack samples from ``first`` into ``frames`` frames; returns (bytes, samples used)."""
+    choice, chosen_word = layouts
+    counts = [c for c, _, _, _ in STEIM2_LAYOUTS]
+    nibbles = [nb for _, _, nb, _ in STEIM2_LAYOUTS]
+    words = [0] * (frames * 16)
+    i, n = first, len(x)
+    for f in range(frames):
+        control = 0
+        base = 16 * f
+        for w in range(3 if f == 0 else 1, 16):
+            if i >= n:
+                break
+            k = choice[i]
+            words[base + w] = chosen_word[i]
+            control |= nibbles[k] << (30 - 2 * w)
+            i += counts[k]
+        words[base] = control
+        if i >= n:
+            break
+    used = i - first
+    words[1] = int(x[first]) & 0xFFFFFFFF
+    words[2] = int(x[first + used - 1]) & 0xFFFFFFFF
+    return np.array(words, dtype=np.uint64).astype(">u4").tobytes(), used
+
+
 def pack_records(network: str, station: str, location: str, channel: str, quality: str,
                  start_us: int, rate: float, samples: np.ndarray, record_length: int = 4096,
                  first_sequence: int = 1) -> list[bytes]:
     """Records holding ``samples``; record ``k`` starts at its first sample's instant."""
     x = np.asarray(samples, dtype=np.float64)
     encoding = choose_encoding(x)
-    dtype = PLAIN_TYPES[encoding]
-    per_record = (record_length - DATA_OFFSET) // np.dtype(dtype).itemsize
     factor, multiplier = rate_factors(rate)
     exponent = record_length.bit_length() - 1
-    out = []
-    for k, i0 in enumerate(range(0, len(x), per_record)):
-        chunk = x[i0:i0 + per_record]
+    if encoding == STEIM2:
+        xi = x.astype(np.int64)
+        layouts = _layout_words(np.concatenate([[0], np.diff(xi)]))
+        frames = (record_length - DATA_OFFSET) // 64
+    else:
+        per_record = (record_length - DATA_OFFSET) // np.dtype(PLAIN_TYPES[encoding]).itemsize
+    out, i0 = [], 0
+    while i0 < len(x):
+        if encoding == STEIM2:
+            data, count = _steim2_record(xi, layouts, i0, frames)
+        else:
+            chunk = x[i0:i0 + per_record]
+            data, count = chunk.astype(">" + PLAIN_TYPES[encoding]).tobytes(), len(chunk)
         t_us = start_us + int(round(i0 * _US / rate))
         btime, micro = _btime(t_us)
         header = FIXED_HEADER.pack(
-            f"{(first_sequence + k) % 1_000_000:06d}".encode(), quality.encode()[:1] or b"D",
-            b" ", station.encode().ljust(5)[:5], location.encode().ljust(2)[:2],
-            channel.encode().ljust(3)[:3], network.encode().ljust(2)[:2], *btime,
-            len(chunk), factor, multiplier, 0, 0, 0, 2, 0, DATA_OFFSET, 48)
+            f"{(first_sequence + len(out)) % 1_000_000:06d}".encode(),
+            quality.encode()[:1] or b"D", b" ", station.encode().ljust(5)[:5],
+            location.encode().ljust(2)[:2], channel.encode().ljust(3)[:3],
+            network.encode().ljust(2)[:2], *btime, count, factor, multiplier, 0, 0, 0, 2, 0,
+            DATA_OFFSET, 48)
         blockettes = (B1000.pack(1000, 56, encoding, 1, exponent)
                       + B1001.pack(1001, 0, 0, micro, 0))
-        data = chunk.astype(">" + dtype).tobytes()
         out.append((header + blockettes + data).ljust(record_length, b"\0"))
+        i0 += count
     return out
 
 
