@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tremora.sources import inventory, reports
 from tremora.tables import SCHEMAS
 
@@ -128,3 +130,15 @@ def test_clean_station_metadata(spark):
         docs(spark).sparkSession.createDataFrame([(1, dt.datetime(2024, 1, 2, tzinfo=UTC),
                                                    out.xml)], SCHEMAS["inventory_docs"])).first()
     assert (again.streams_kept, again.streams_dropped, again.fap_removed) == (2, 0, 0)
+
+
+def test_relative_name_strips_any_root_spelling(spark):
+    cases = [("/data/landing", "file:/data/landing/reports/a.txt", "reports/a.txt"),
+             ("/data/landing/", "file:///data/landing/reports/a.txt", "reports/a.txt"),
+             ("file:///data/landing", "file:/data/landing/b.txt", "b.txt"),
+             ("s3a://bucket/in", "s3a://bucket/in/x/y.txt", "x/y.txt"),
+             ("/data/land.ing", "file:/data/land.ing/c-1.txt", "c-1.txt")]
+    for root, path, want in cases:
+        got = spark.range(1).select(
+            reports.relative_name(F.lit(path), root).alias("f")).first().f
+        assert got == want, (root, path, got)
