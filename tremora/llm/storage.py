@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tremora.session import fresh_dir
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the shared folder and read back.
+
+    Costly steps are stored before they are used more than once, so later
+    stages and lost executors read files instead of computing them again.
+    """
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
