@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.llm import mixing, packing, token_counts, token_files
+from tremora.llm import (mixing, neighbours, packing, personal_data, secret_scan,
+                         simhash, token_counts, token_files)
 from tremora.llm.storage import stored
 from tremora.session import fresh_dir
 from tremora.tables import load
 
+# words in a run and differing bits of near-duplicate fingerprints
+SHINGLE, DISTANCE = 3, 3
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = [5, 2, 1], 1.5, 2.0
 
 
@@ -25,6 +28,29 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    vectors = load(spark, root, "embeddings")
+    index = neighbours.build_index(vectors, copies=6)
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, as counts and spans."""
+    return secret_scan.find_secrets(load(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, as counts and spans."""
+    return personal_data.find_personal_data(load(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(load(spark, root, "documents"), SHINGLE, DISTANCE)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token id files, read them back and digest each document's ids."""
     path = fresh_dir(spark, "token-files")
@@ -42,7 +68,9 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    plan = mixing.mix_plan(load(spark, root, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    plan = mixing.mix_plan(load(spark, root, "documents"), # words in a run and differing bits of near-duplicate fingerprints
+SHINGLE, DISTANCE = 3, 3
+SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -18,8 +18,25 @@ import numpy as np
 # words remembered per worker, about 250 MB; later words are encoded each time they occur
 REMEMBERED_WORDS = 1_000_000
 
-_UNEVEN = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]|[ \n]\Z|\0")
-_UNEVEN_PIECES = re.compile(r"  |\A | \Z|▁")
+_ODD_SPACES = re.compile("[\0" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n") + "]")
+_SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-ɏ][,.])")
+
+
+def _is_uneven(text: str) -> bool:
+    """Whether any white space is not a single space or line break between other characters."""
+    return (text[0] in " \n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+            or _ODD_SPACES.search(text) is not None)
+
+
+def _split_lines_and_words(text: str) -> list[str]:
+    """Words with the space before them, line breaks, and commas and stops where they end a word."""
+    if not _SIGN_NOT_AFTER_LETTER.search(text):
+        text = text.replace(",", "\0,").replace(".", "\0.")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
+def _is_uneven_for_pieces(text: str) -> bool:
+    return text[0] == " " or text[-1] == " " or "  " in text or "▁" in text
 
 
 class _Words(dict):
@@ -49,7 +66,7 @@ class WordwiseTokenizer:
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode = model.encode
-            self._uneven, self._split = _UNEVEN_PIECES, lambda text: text.split(" ")
+            self._is_uneven, self._split = _is_uneven_for_pieces, lambda text: text.split(" ")
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
@@ -58,23 +75,18 @@ class WordwiseTokenizer:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda text: model.encode(text, add_special_tokens=False).ids
-            self._uneven, self._split = _UNEVEN, _split_lines_and_words
+            self._is_uneven, self._split = _is_uneven, _split_lines_and_words
         self._words = _Words(self._encode)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit bytes; none for null or empty text."""
         if not text:
             return b""
-        if self._uneven.search(text):
+        if self._is_uneven(text):
             return np.asarray(self._encode(text), dtype="<u4").tobytes()
         return b"".join(map(self._words.__getitem__, self._split(text)))
 
 
-def _split_lines_and_words(text: str) -> list[str]:
-    """Words with the space before them, and line breaks on their own."""
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordwiseTokenizer:
     """The tokenizer at ``path``, loaded once per Python worker."""
