@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.llm import (mixing, neighbours, packing, personal_data, secret_scan,
-                         simhash, token_counts, token_files)
+from tremora.llm import (mixing, neighbours, packing, personal_data, quality,
+                         secret_scan, simhash, token_counts, token_files)
 from tremora.llm.storage import stored
 from tremora.session import fresh_dir
 from tremora.tables import load
@@ -51,6 +51,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The counts behind each document's quality, and whether it is kept."""
+    measured = stored(quality.measure(load(spark, root, "documents")).select("doc_id", "verdict"), "measures")
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"]
+    return quality.judge(measured).select("doc_id", *(f"verdict.{name}" for name in names))
+
+
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token id files, read them back and digest each document's ids."""
     path = fresh_dir(spark, "token-files")
@@ -68,9 +75,7 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    plan = mixing.mix_plan(load(spark, root, "documents"), # words in a run and differing bits of near-duplicate fingerprints
-SHINGLE, DISTANCE = 3, 3
-SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    plan = mixing.mix_plan(load(spark, root, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
