@@ -162,10 +162,10 @@ def test_mix_comes_near_its_targets(spark):
     want = water_fill(sizes, [5, 2, 1], 1.5, 2.0)
     taken = dict.fromkeys(sizes, 0)
     for row in got:
-        assert row.target == pytest.approx(want[row.source]) and row.source_size == sizes[row.source]
-        assert row.copies <= 2
-        taken[row.source] += row.copies * row.size
+        assert row.mix.target == pytest.approx(want[row.source]) and row.mix.source_size == sizes[row.source]
+        assert row.mix.copies <= 2
+        taken[row.source] += row.mix.copies * row.mix.size
     assert all(taken[s] == pytest.approx(want[s], rel=0.06) for s in sizes)
     copies = mixing.mixed(plan)
-    assert copies.columns == documents.columns and copies.count() == sum(r.copies for r in got)
+    assert copies.columns == documents.columns and copies.count() == sum(r.mix.copies for r in got)
     assert mixing.mix_plan(documents.limit(0), [5, 2, 1], 1.5, 2.0).count() == 0

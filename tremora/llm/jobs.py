@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.llm import (mixing, neighbours, packing, personal_data, quality,
+from tremora.llm import (line_dedup, mixing, neighbours, packing, personal_data, quality,
                          secret_scan, simhash, token_counts, token_files)
 from tremora.llm.storage import stored
 from tremora.session import fresh_dir
@@ -20,10 +20,12 @@ from tremora.tables import load
 
 # words in a run and differing bits of near-duplicate fingerprints
 SHINGLE, DISTANCE = 3, 3
+END_ID, SEQUENCE_LENGTH = 2, 1024
+# order of weights by source name, size of the mix and of a source in it, as multiples of the input
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = [5, 2, 1], 1.5, 2.0
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -58,29 +60,36 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge(measured).select("doc_id", *(f"verdict.{name}" for name in names))
 
 
+def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that an earlier one already holds."""
+    return line_dedup.dedup_lines(load(spark, root, "documents"))
+
+
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token id files, read them back and digest each document's ids."""
     path = fresh_dir(spark, "token-files")
-    token_files.write_token_files(load(spark, root, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    token_files.write_token_files(load(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document's token pieces in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(load(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), 2, 1024)
+    pieces = packing.token_pieces(load(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID,
+                                  SEQUENCE_LENGTH)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(stored(digests, "pieces"), 1024)
+    return packing.pack_pieces(stored(digests, "pieces"), SEQUENCE_LENGTH)
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     plan = mixing.mix_plan(load(spark, root, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return plan.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                       (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 4096 tokens."""
-    counts = token_counts.count_tokens(load(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"),
+    counts = token_counts.count_tokens(load(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
                                        fresh_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)

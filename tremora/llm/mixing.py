@@ -39,26 +39,27 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 
 def mix_plan(documents: DataFrame, weights: list[float], share: float, most: float, seed: int = 0) -> DataFrame:
-    """``documents`` with ``size`` (words), ``source_size``, ``target`` and ``copies``, for each row.
+    """``documents`` with a column ``mix``: ``size`` (words), ``source_size``, ``target`` and ``copies`` of each row.
 
     A source's documents are repeated at the rate target / size: every document
     as often as the rate's whole part, and once more with a probability equal to
-    its fraction.  The draw is a hash of ``seed`` and ``doc_id``, so reruns agree,
-    and rows that share a ``doc_id`` are drawn together.  A null text has size 0; a source
-    without words has target 0 and is left out.  Columns named like the new ones
-    are replaced.
+    its fraction.  The draw is a hash of ``seed`` and ``doc_id``, so reruns agree, and
+    rows that share a ``doc_id`` are drawn together.  A null text has size 0.  A
+    source without words has target 0 and is left out.
     """
-    sized = documents.drop("source_size", "target", "copies").withColumn("size", n_words(F.col("text")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    sized = documents.withColumn("mix", n_words(F.col("text")))
+    totals = sized.groupBy("source").agg(F.sum("mix").alias("source_size"))
+    targets = source_targets(totals, weights, share, most).select(F.struct("*").alias("_source"))
+    size, target = F.col("_source.source_size"), F.col("_source.target")
+    rate = F.when(size > 0, target / size).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("copies", copies.cast("int")))
+    copies = F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source.source")))
+            .withColumn("mix", F.struct(F.col("mix").alias("size"), size.alias("source_size"), target.alias("target"),
+                                        copies.alias("copies"))).drop("_source"))
 
 
 def mixed(plan: DataFrame) -> DataFrame:
-    """One row for every copy that a ``mix_plan`` takes, without the columns of the plan."""
-    rows = plan.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return rows.drop("_copy", "size", "source_size", "target", "copies")
+    """One row for every copy that a ``mix_plan`` takes."""
+    rows = plan.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))))
+    return rows.drop("mix")

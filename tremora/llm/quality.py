@@ -74,8 +74,8 @@ def measure(documents: DataFrame) -> DataFrame:
 # each rule's conditions for a good and for a bad document; between them it abstains
 RULES = {
     "symbols": ("50 * n_symbols <= n_words", "10 * n_symbols > n_words"),
-    "repeated_words": ("10 * n_repeat_words <= n_words", "10 * n_repeat_words > 3 * n_words"),
-    "repeated_lines": ("n_dup_lines = 0 AND n_lines > 3", "4 * n_dup_lines > n_lines"),
+    "repeated_words": ("5 * n_repeat_words <= n_words", "10 * n_repeat_words > 4 * n_words"),
+    "repeated_lines": ("n_dup_lines = 0", "2 * n_dup_lines > n_lines"),
     "capitals": ("5 * n_capitals <= word_chars", "2 * n_capitals > word_chars"),
     "length": ("n_words >= 100", "n_words < 20"),
     "word_length": ("word_chars BETWEEN 3 * n_words AND 9 * n_words", "word_chars NOT BETWEEN 2 * n_words AND 14 * n_words"),
@@ -83,34 +83,46 @@ RULES = {
 }
 
 
-def _quality(good: float, right: dict[str, float]) -> Column:
-    """Probability that a document is good, given its votes."""
+# how often a rule speaks for good and for bad, given a good and given a bad document, before any round
+_FIRST_GUESS = {"good": {1: 0.8, -1: 0.002}, "bad": {1: 0.7, -1: 0.2}}
+# rules are set so that they speak against at most this share of good documents
+FALSE_ALARMS = 0.002
+
+
+def _quality(good: float, rates: dict[str, dict]) -> Column:
+    """Probability that a document is good, given its votes; a rule that abstains leaves it as it is."""
     odds = F.lit(log(good / (1 - good)))
-    for rule, share in right.items():
-        odds += F.col(f"votes.{rule}") * log(share / (1 - share))
+    for rule, rate in rates.items():
+        weight = {vote: log(rate["good"][vote] / rate["bad"][vote]) for vote in (1, -1)}
+        vote = F.col(f"votes.{rule}")
+        odds += F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
-def fit_rules(votes: DataFrame, rounds: int = 20) -> tuple[float, dict[str, float]]:
-    """The share of good documents, and how often each rule is right when it votes.
+def fit_rules(votes: DataFrame, rounds: int = 20) -> tuple[float, dict[str, dict]]:
+    """The share of good documents, and how often each rule votes either way on good and on bad ones.
 
     Documents are counted by their ``votes`` first, so a round reads at most 3
-    to the power of the number of rules rows and returns two numbers per rule.
-    Rules start out right, and documents good, in 80% of cases.  A rule is never
-    taken to be worse than chance, which keeps good and bad from changing places.
+    to the power of the number of rules rows and returns a few numbers per rule.
+    Votes for bad stay rare on good documents, which keeps good and bad from
+    changing places, and lets a single rule speak for a defect that no other sees.
     """
     patterns = stored(votes.groupBy("votes").agg(F.count("*").alias("n")), "votes")
-    good, right = 0.8, dict.fromkeys(RULES, 0.8)
+    good, rates = 0.8, dict.fromkeys(RULES, _FIRST_GUESS)
+    share = {"good": F.col("n") * F.col("p"), "bad": F.col("n") * (1 - F.col("p"))}
     for _ in range(rounds):
-        vote, p, n = {rule: F.col(f"votes.{rule}") for rule in RULES}, F.col("p"), F.col("n")
-        sums = patterns.withColumn("p", _quality(good, right)).agg(
-            F.sum(n).alias("n"), F.sum(n * p).alias("good"),
-            *(F.sum(n * F.when(vote[r] == 1, p).when(vote[r] == -1, 1 - p)).alias(f"right_{r}") for r in RULES),
-            *(F.sum(F.when(vote[r] != 0, n)).alias(f"cast_{r}") for r in RULES)).first()
-        # one document is added on each side, so nothing becomes certain
-        good = ((sums["good"] or 0) + 1) / ((sums["n"] or 0) + 2)
-        right = {r: max(0.55, ((sums[f"right_{r}"] or 0) + 1) / ((sums[f"cast_{r}"] or 0) + 2)) for r in RULES}
-    return good, right
+        sums = patterns.withColumn("p", _quality(good, rates)).agg(
+            *(F.sum(part).alias(kind) for kind, part in share.items()),
+            *(F.sum(F.when(F.col(f"votes.{rule}") == vote, part)).alias(f"{kind} {rule} {vote}")
+              for kind, part in share.items() for rule in RULES for vote in (1, -1))).first()
+        # one document with each vote is added on both sides, so nothing becomes certain
+        size = {kind: (sums[kind] or 0) + 3 for kind in share}
+        good = size["good"] / (size["good"] + size["bad"])
+        rates = {rule: {kind: {vote: ((sums[f"{kind} {rule} {vote}"] or 0) + 1) / size[kind] for vote in (1, -1)}
+                        for kind in share} for rule in RULES}
+        for rate in rates.values():
+            rate["good"][-1] = min(rate["good"][-1], rate["bad"][-1], FALSE_ALARMS)
+    return good, rates
 
 
 def judge(measured: DataFrame, least: float = 0.5) -> DataFrame:
@@ -127,8 +139,8 @@ def judge(measured: DataFrame, least: float = 0.5) -> DataFrame:
     rest = [F.col(f"`{name}`") for name in measured.columns if name != "verdict"]
     rows = measured.select(F.struct(*rest).alias("document"), *counts).withColumn("votes", F.struct(*(
         F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0).alias(rule) for rule, (good, bad) in RULES.items())))
-    good, right = fit_rules(rows)
+    good, rates = fit_rules(rows)
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    rows = rows.withColumn("quality", _quality(good, right)).withColumn("base_failed", failed)
+    rows = rows.withColumn("quality", _quality(good, rates)).withColumn("base_failed", failed)
     return rows.select("document.*", F.struct(*names, "votes", "quality", "base_failed",
                                               (~F.col("base_failed") & (F.col("quality") >= least)).alias("kept")).alias("verdict"))
