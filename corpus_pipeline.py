@@ -44,7 +44,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.SEQUENCE_LENGTH)
+    pieces = packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"), jobs.END_ID, jobs.SEQUENCE_LENGTH)
     return packing.pack_pieces(stored(pieces, "pieces"), jobs.SEQUENCE_LENGTH)
 
 

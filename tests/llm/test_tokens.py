@@ -45,6 +45,13 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, ids string").repartition(3)
 
 
+def test_ranked_ids_are_those_of_the_same_vocabulary():
+    ranked = tokenizer(path_of("byte_bpe_50k.tiktoken"))
+    for text in [*filter(None, TEXTS), " " * 2_500_000]:
+        assert np.frombuffer(ranked.encode(text), "<u4").tolist() == library_ids(FILES[1], text), text[:80]
+    assert ranked.encode(None) == ranked.encode("") == b""
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_wordwise_ids_are_those_of_the_library(name):
     for text in filter(None, TEXTS):

@@ -75,7 +75,7 @@ def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document's token pieces in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(load(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID,
+    pieces = packing.token_pieces(load(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), END_ID,
                                   SEQUENCE_LENGTH)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(stored(digests, "pieces"), SEQUENCE_LENGTH)

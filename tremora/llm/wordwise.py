@@ -9,14 +9,18 @@ handed to the library whole.  The ids are the library's own in both cases.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
-# words remembered per worker, about 250 MB; later words are encoded each time they occur
-REMEMBERED_WORDS = 1_000_000
+# words remembered per worker, about 150 MB; later words are encoded each time they occur
+REMEMBERED_WORDS = 600_000
+
+# how byte-level vocabularies split a text before they merge bytes
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ODD_SPACES = re.compile("[\0" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n") + "]")
 _SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-ɏ][,.])")
@@ -87,7 +91,33 @@ class WordwiseTokenizer:
         return b"".join(map(self._words.__getitem__, self._split(text)))
 
 
+class RankedTokenizer:
+    """Token ids of whole texts from a ``.tiktoken`` file of byte strings and their ranks.
+
+    The ids are those of the same byte-level vocabulary in a ``.json`` file, where
+    ``<|endoftext|>`` follows the last rank, but they take a third of the time.
+    That ``.json`` file must stand beside it for texts with millions of spaces in
+    a row, on which this library gives up.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        self._path = path
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+                                           special_tokens={"<|endoftext|>": len(ranks)})
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of ``text`` as little-endian unsigned 32-bit bytes; none for null or empty text."""
+        try:
+            return np.asarray(self._encoding.encode(text or "", allowed_special="all"), dtype="<u4").tobytes()
+        except ValueError:
+            return tokenizer(self._path.removesuffix(".tiktoken") + ".json").encode(text)
+
+
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordwiseTokenizer:
+def tokenizer(path: str) -> WordwiseTokenizer | RankedTokenizer:
     """The tokenizer at ``path``, loaded once per Python worker."""
-    return WordwiseTokenizer(path)
+    return RankedTokenizer(path) if path.endswith(".tiktoken") else WordwiseTokenizer(path)
