@@ -9,11 +9,9 @@ the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,23 +86,17 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
     shorter.  A null text is one piece that holds the end id only.
     """
     rows = token_ids(documents, tokenizer_path, end_id)
-    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("piece int, start long, length long, ids binary")])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, piece, start, ids = [], [], [], []
-            for i, document in enumerate(batch.column(1).to_pylist()):
-                n = len(document) // 4
-                edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                row += [i] * (len(edges) - 1)
-                piece += range(len(edges) - 1)
-                start += edges[:-1]
-                ids += [document[4 * a:4 * b] for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], schema.names)
-
-    return rows.mapInArrow(cut, schema)
+    size = (F.octet_length("ids") / 4).cast("int")
+    count = F.ceil(size / capacity).cast("int")
+    first = size - (count - 1) * capacity
+
+    def cut(piece: Column) -> Column:
+        start = F.when(piece == 0, 0).otherwise(first + (piece - 1) * capacity)
+        length = F.when(piece == 0, first).otherwise(capacity)
+        return F.struct(piece.alias("piece"), start.cast("long").alias("start"), length.cast("long").alias("length"),
+                        F.substring("ids", 4 * start + 1, 4 * length).alias("ids"))
+
+    return rows.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), count - 1), cut)))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = GROUP_SIZE) -> DataFrame:
