@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tremora.llm.storage import stored
 
 SHARD_SIZE = 8_192
-# neighbours per vector (twice as many on the lowest level) and candidates kept during a walk
-DEGREE, BREADTH = 12, 64
+# neighbours per vector (twice as many on the lowest level), and candidates kept during a walk
+# when a graph is built and when it is searched
+DEGREE, BREADTH, SEARCH_BREADTH = 12, 64, 256
 # vectors that walk a graph together
 TOGETHER = 256
 
@@ -120,7 +121,7 @@ class Graph:
                              links[np.take_along_axis(nodes, follow, 1)], -1).reshape(count, -1)
             is_open[rows, follow] = False
 
-    def search(self, queries: np.ndarray, breadth: int = BREADTH) -> np.ndarray:
+    def search(self, queries: np.ndarray, breadth: int = SEARCH_BREADTH) -> np.ndarray:
         """Nodes near each query, best first, -1 where there are fewer."""
         nodes = np.full((len(queries), 1), self.entry)
         for level in range(len(self.links) - 1, -1, -1):
