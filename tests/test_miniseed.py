@@ -67,13 +67,11 @@ def test_pack_unpack_keeps_microseconds_rates_and_values():
 
 def test_export_then_ingest_gives_back_the_archive_runs(spark, odd, tmp_path):
     seg = load(spark, odd, "waveform_segments")
-    pieces = archive.resolve_pieces(archive.pieces_of(archive.prepare_segments(seg))).checkpoint()
-    manifest = mseed_source.export_day_files(pieces, str(tmp_path / "sds")).checkpoint()
-    assert manifest.count() == pieces.select("network", "station", "location", "channel",
+    runs = archive.build_archive(seg, min_seconds=0.0).checkpoint()
+    manifest = mseed_source.export_day_files(runs, str(tmp_path / "sds")).checkpoint()
+    assert manifest.count() == runs.select("network", "station", "location", "channel",
                                              "day").distinct().count()
     back = mseed_source.ingest_waveform_files(spark, str(tmp_path / "sds")).checkpoint()
-    runs = archive.runs_of(pieces, min_seconds=0.0)
-    # a run may join pieces on grids up to half a period apart, so its end is not compared
     cols = ["network", "station", "location", "channel", "data_type", "start_ts",
             "sampling_rate", "npts", "samples"]
     assert back.count() == runs.count()
@@ -99,3 +97,11 @@ def test_steim2_records_round_trip_random_walks():
     assert miniseed.choose_encoding(np.array([0.0, 2.0**30])) == miniseed.INT32
     assert miniseed.choose_encoding(np.array([0.5, 1.0])) == miniseed.FLOAT64
     assert miniseed.choose_encoding(np.array([5.0, 9.0])) == miniseed.STEIM2
+
+
+def test_overlapping_and_repeated_records_are_not_joined_end_to_end():
+    def record(start_s, value):
+        return miniseed.unpack_file(b"".join(miniseed.pack_records(
+            "XQ", "ZK7H1", "", "BDF", "D", start_s * 1_000_000, 1.0, np.full(100, value), 4096)))
+    got = miniseed.join_records(record(0, 1.0) + record(50, 2.0) + record(50, 2.0) + record(150, 3.0))
+    assert [(r.start_us // 1_000_000, len(r.samples)) for r in got] == [(0, 100), (50, 100), (50, 200)]

@@ -142,3 +142,14 @@ def test_relative_name_strips_any_root_spelling(spark):
         got = spark.range(1).select(
             reports.relative_name(F.lit(path), root).alias("f")).first().f
         assert got == want, (root, path, got)
+
+
+def test_request_lines_count_through_all_files_of_a_request(spark):
+    # made-up deliveries: one request in two files, and a file that no request names
+    lines = [("b", 0, "x\r"), ("b", 1, ""), ("a", 0, " y"), ("a", 3, "z"), ("stray", 5, "s"), ("stray", 6, "t")]
+    manifest = [("a", "R1", "LOG"), ("b", "R1", "LOG"), ("empty", "R2", "LOG")]
+    got = reports.request_lines(spark.createDataFrame(lines, "file string, line_no int, line string"),
+                                spark.createDataFrame(manifest, "file string, request_id string, product string"))
+    assert sorted((r.request_id or "", r.position, r.file, r.line) for r in got.collect()) == [
+        ("", 0, "stray", "s"), ("", 1, "stray", "t"),
+        ("R1", 0, "a", " y"), ("R1", 1, "a", "z"), ("R1", 2, "b", "x\r"), ("R1", 3, "b", "")]

@@ -2,7 +2,6 @@ import contextlib
 import datetime as dt
 import io
 
-from tremora.functions.joins import measured_broadcast
 from tremora.tables import partition_values, prune
 
 
@@ -13,15 +12,6 @@ def _plan(df):
     return buf.getvalue()
 
 
-def test_measured_broadcast_hints_only_under_the_limit(spark):
-    big = spark.range(100_000).withColumnRenamed("id", "k")
-    small = spark.range(50).withColumnRenamed("id", "k")
-    hinted = big.join(measured_broadcast(small, max_rows=100), "k")
-    assert "BroadcastHashJoin" in _plan(hinted)
-    plain = big.join(measured_broadcast(small, max_rows=10), "k")
-    assert hinted.count() == plain.count() == 50
-
-
 def test_prune_keeps_listed_partitions_and_nulls(spark, tmp_path):
     d = dt.date
     rows = [(1, d(2024, 1, 1)), (2, d(2024, 1, 2)), (3, None), (4, d(2024, 1, 3))]

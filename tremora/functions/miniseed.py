@@ -302,7 +302,7 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
 
 def unpack_file(content: bytes) -> list[Record]:
     """Every record of a file."""
-    records, pos = [], 0
+    records, pos, content = [], 0, memoryview(content)  # slices of a view copy nothing
     while pos + 48 <= len(content):
         record, length = unpack_record(content[pos:])
         records.append(record)
@@ -313,23 +313,26 @@ def unpack_file(content: bytes) -> list[Record]:
 def join_records(records: list[Record]) -> list[Record]:
     """Records of one stream and rate joined where each starts where the last ended.
 
-    A record continues the previous one when its start is at most half a
-    sample period after the previous end (start plus samples over rate),
-    the rule the archive uses to join pieces into runs.
+    A record continues the previous one when its start lies at most half a
+    sample period from the previous end (start plus samples over rate), the
+    rule by which the archive forms runs.  Records that overlap or repeat
+    start a segment of their own.
     """
     ordered = sorted(records, key=lambda r: (r.network, r.station, r.location, r.channel,
                                              r.quality, r.rate, r.start_us))
     out: list[Record] = []
+    parts: list[list[np.ndarray]] = []
+    key, npts = None, 0
     for r in ordered:
-        last = out[-1] if out else None
-        same = last is not None and (last.network, last.station, last.location, last.channel,
-                                     last.quality, last.rate) == (
-            r.network, r.station, r.location, r.channel, r.quality, r.rate)
-        if same and r.rate > 0:
-            end = last.start_us + round(len(last.samples) * _US / last.rate)
-            if r.start_us - end <= _US / (2 * r.rate):
-                last.samples = np.concatenate([last.samples, r.samples])
-                continue
-        out.append(Record(r.network, r.station, r.location, r.channel, r.quality,
-                          r.start_us, r.rate, r.samples))
+        own = (r.network, r.station, r.location, r.channel, r.quality, r.rate)
+        if own == key and r.rate > 0 and abs(
+                out[-1].start_us + round(npts * _US / r.rate) - r.start_us) <= _US / (2 * r.rate):
+            parts[-1].append(r.samples)
+            npts += len(r.samples)
+            continue
+        key, npts = own, len(r.samples)
+        out.append(Record(*own[:5], r.start_us, r.rate, r.samples))
+        parts.append([r.samples])
+    for segment, samples in zip(out, parts):
+        segment.samples = np.concatenate(samples)
     return out

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremora.functions.codes import resolve_patterns
+from tremora.session import checkpoint_root
 
 JOB_STATES = ("JOB_PENDING", "JOB_CHECK", "JOB_READY", "JOB_SCHEDULED", "JOB_PROCESSING",
               "JOB_ERROR", "JOB_CANCELLED", "JOB_COMPLETED")
@@ -165,18 +166,17 @@ def backfill_run_schedule(day_bytes: DataFrame, jobs: DataFrame) -> DataFrame:
 def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     """Consecutive 1-based ranks over a total order, without a single-partition window.
 
-    Rows are range-partitioned on the order and sorted inside each
-    partition; partition sizes (one number per partition) give each
-    partition's offset, and a window per partition numbers its rows.
+    Rows are range-partitioned on the order and stored once with the number of
+    their partition, because a second evaluation may draw other ranges.  Partition
+    sizes (one number per partition) give each partition's offset, and a window per
+    partition numbers its rows.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order)
-    numbered = tagged.withColumn("_n", F.row_number().over(w))
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    numbered = tagged.withColumn("_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(rank_col, (F.col("_offset") + F.col("_n")).cast("long"))
             .drop("_pid", "_n", "_offset"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.joins import measured_broadcast
 from tremora.functions.timeutil import date_of_day, days_touched, us
 from tremora.operators.epochs import EXPECTED_CHANNEL_DAYS_SQL
 from tremora.tables import STREAM_KEY
@@ -61,52 +60,6 @@ def harmonize_rates(segments: DataFrame, precision: int = 2) -> DataFrame:
             .drop("_n_raw", "_n_rounded"))
 
 
-def stream_rate_choice(segments: DataFrame, precision: int = 2) -> DataFrame:
-    """Per stream: whether its rates are rounded, and the single rate it keeps.
-
-    ``_round`` is true for streams with several stored rates; ``_keep`` is
-    the most common rounded rate (distinct segments, ties to the lowest) of
-    streams whose rates still differ after rounding, null otherwise.  Only
-    distinct counts are used, so copies of a segment need not be removed
-    first and the inputs are headers only.
-    """
-    rounded = F.bround("sampling_rate", precision)
-    stats = (segments.groupBy(*STREAM_KEY)
-             .agg(F.count_distinct("sampling_rate").alias("_n_raw"),
-                  F.count_distinct(rounded).alias("_n_rounded")))
-    votes = (segments.select(*STREAM_KEY, "segment_id", rounded.alias("_rate"))
-             .join(stats.where(F.col("_n_rounded") > 1).select(*STREAM_KEY), STREAM_KEY,
-                   "left_semi")
-             .groupBy(*STREAM_KEY, "_rate").agg(F.count_distinct("segment_id").alias("_n")))
-    winner = (votes.groupBy(*STREAM_KEY)
-              .agg(F.max_by(F.col("_rate"), F.struct(F.col("_n"), -F.col("_rate")))
-                   .alias("_keep")))
-    return (stats.join(winner, STREAM_KEY, "left")
-            .select(*STREAM_KEY, (F.col("_n_raw") > 1).alias("_round"), "_keep"))
-
-
-def single_rate_streams(segments: DataFrame, precision: int = 2,
-                        headers: DataFrame | None = None) -> DataFrame:
-    """Harmonised rows, keeping only each stream's most common rate where rates still differ.
-
-    The most common rate counts distinct segments (copies count once); ties
-    go to the lowest rate.  The per-stream choice is computed from
-    ``headers`` when given (any rows of the same streams, copies allowed),
-    else from ``segments``.  Only streams with several rates are joined back,
-    broadcast when their measured count allows, so the rows keep their
-    partitioning for the steps that follow.
-    """
-    choice = stream_rate_choice(headers if headers is not None else segments, precision)
-    # only streams carrying several rates change; the rest pass through the left join
-    changed = measured_broadcast(choice.where("_round"))
-    rate = F.when(F.col("_round"), F.bround("sampling_rate", precision)).otherwise(
-        F.col("sampling_rate"))
-    return (segments.join(changed, STREAM_KEY, "left")
-            .withColumn("sampling_rate", rate)
-            .where(F.col("_keep").isNull() | (F.col("sampling_rate") == F.col("_keep")))
-            .drop("_round", "_keep"))
-
-
 def rate_conflicts(segments: DataFrame) -> DataFrame:
     """Stream-days of start whose distinct segments carry two or more rates."""
     base = (segments.select(*STREAM_KEY, "segment_id", "sampling_rate", "npts",

@@ -174,6 +174,14 @@ def merge_into_archive(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> D
         seg.where(F.col("received_ts") >= F.lit(to_timestamp(cutoff))), target)
 
 
+def archive_data_types(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the rows of every data type side by side, one type after the other."""
+    seg, target = _segments(spark, root), fresh_dir(spark, "archive")
+    for row in seg.select("data_type").distinct().orderBy("data_type").collect():  # a handful of one-letter codes
+        archive.overwrite_archive(seg, target, row.data_type)
+    return archive.read_runs(spark, target)
+
+
 def changed_days(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
     """Channel-days received after the cutoff labelled against the archive before it."""
     seg = _segments(spark, root)
@@ -472,13 +480,12 @@ def run_scheduled_jobs(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF,
 
 # --- miniSEED files ----------------------------------------------------------------------
 
-def archive_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Winning samples of every channel-day, each piece on its own sample grid."""
-    seg = _segments(spark, root)
-    return archive.resolve_pieces(archive.pieces_of(archive.prepare_segments(seg)))
-
-
 def export_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Write every archived channel-day as a miniSEED day file; return the manifest."""
     target = fresh_dir(spark, "sds")
-    return miniseed.export_day_files(archive_pieces(spark, root), target).checkpoint()
+    return miniseed.export_day_files(archive_rows(spark, root), target).checkpoint()
+
+
+def read_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines of every report request, for products without a parser."""
+    return reports.request_lines(load(spark, root, "report_files"), load(spark, root, "report_manifest"))

@@ -13,16 +13,15 @@ the bytes spent before it are below the limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.codes import code_matches
-from tremora.functions.joins import measured_broadcast
-from tremora.functions.timeutil import DAY_S, days_touched, date_of_day, us
+from tremora.functions.timeutil import DAY_S, US_PER_DAY, US_PER_S, day_number, sample_us, ts, us
 from tremora.operators import coverage, epochs, rates
 from tremora.plans import backfill
 from tremora.sources import archive
-from tremora.tables import table_exists
+from tremora.tables import STREAM_KEY, table_exists
 
 CHANNEL_DAY = ["network", "station", "channel", "day"]
 SUMMARY_COLUMNS = ["network", "station", "location", "channel", "day", "reason", "fetch",
@@ -45,29 +44,6 @@ def _within_budget(plan: DataFrame, limit_bytes: int) -> DataFrame:
     return fetch.join(runs, "day", "left_semi")
 
 
-def _repaired(source: DataFrame, plan: DataFrame, tolerance: float) -> DataFrame:
-    """Source rows with the nominal rate where a rate-mismatch day's error is within tolerance."""
-    nominal = (plan.where(F.col("reason") == "rate_mismatch")
-               .select("network", "station", "channel", "day", F.col("rate").alias("_nominal")))
-    rows = source.withColumn("day", F.to_date("start_ts")).join(measured_broadcast(nominal),
-                                                                 CHANNEL_DAY, "left")
-    close = F.abs(F.col("sampling_rate") - F.col("_nominal")) <= F.lit(tolerance)
-    return (rows.withColumn("sampling_rate", F.when(close, F.col("_nominal"))
-                            .otherwise(F.col("sampling_rate")))
-            .drop("_nominal", "day"))
-
-
-def _touching(source: DataFrame, days: DataFrame) -> DataFrame:
-    """Source segments touching any of the channel-days, found on headers."""
-    heads = (source.select("segment_id", "network", "station", "channel",
-                           F.explode(days_touched(us("start_ts"), us("end_ts"))).alias("_d"))
-             .select("segment_id", "network", "station", "channel",
-                     date_of_day(F.col("_d")).alias("day"))
-             .join(days.select(*CHANNEL_DAY), CHANNEL_DAY, "left_semi")
-             .select("segment_id").distinct())
-    return source.join(heads, "segment_id", "left_semi")
-
-
 def plan_archive(source: DataFrame, root: str, expected: DataFrame, status: DataFrame,
                  threshold_s: float | None = 300.0, qc: bool = True,
                  tolerance: float = 0.01) -> DataFrame:
@@ -86,32 +62,55 @@ def plan_archive(source: DataFrame, root: str, expected: DataFrame, status: Data
 
 def fetch_into_archive(source: DataFrame, root: str, todo: DataFrame, plan: DataFrame,
                        data_type: str = "D", tolerance: float = 0.01) -> None:
-    """Replace the ``todo`` channel-days of the archive with the source's rows for them."""
-    wanted = _touching(source.where(F.col("data_type") == data_type), todo)
-    archive.overwrite_archive(_repaired(wanted, plan, tolerance), root, data_type,
-                              only_days=todo)
+    """Put the source's runs of the ``todo`` channel-days in place of the stored ones, then repair small rate errors.
+
+    A stored run of a planned channel-day whose rate is off the nominal one by at
+    most ``tolerance`` takes the nominal rate and keeps its start and samples.
+    """
+    spark = source.sparkSession
+    fetched = archive.build_archive(source, data_type).join(todo, CHANNEL_DAY, "left_semi").checkpoint()
+    days = fetched.select(*archive.CHANNEL_DAY)
+    if table_exists(spark, f"{root}/runs"):
+        days = days.union(archive.read_runs(spark, root).where(F.col("data_type") == data_type)
+                          .join(todo, CHANNEL_DAY, "left_semi").select(*archive.CHANNEL_DAY))
+    archive.replace_days(fetched, days, root)
+
+    nominal = plan.select(*CHANNEL_DAY, F.col("rate").alias("_nominal")).distinct()
+    stored = (archive.read_runs(spark, root).where(F.col("data_type") == data_type).join(nominal, CHANNEL_DAY))
+    off = F.abs(F.col("sampling_rate") - F.col("_nominal"))
+    wrong = stored.where((off > 0) & (off <= tolerance)).select(*archive.CHANNEL_DAY).distinct().checkpoint()
+    rate = F.when(off <= tolerance, F.col("_nominal")).otherwise(F.col("sampling_rate"))
+    repaired = (stored.join(wrong, archive.CHANNEL_DAY, "left_semi").withColumn("sampling_rate", rate)
+                .withColumn("end_ts", ts(sample_us(us("start_ts"), F.col("npts"), F.col("sampling_rate")))))
+    archive.replace_days(repaired.select(*archive.ARCHIVE_COLUMNS), wrong, root)
+
+
+def _covered(spark: SparkSession, root: str, data_type: str, name: str) -> DataFrame:
+    """Seconds of each day that the archive's runs cover, by location; runs never overlap."""
+    if not table_exists(spark, f"{root}/runs"):
+        return spark.createDataFrame([], f"network string, station string, location string, channel string, day date, {name} double")
+    midnight = (day_number("day") + 1) * US_PER_DAY
+    seconds = (F.least(us("end_ts"), midnight) - us("start_ts")) / float(US_PER_S)
+    runs = archive.read_runs(spark, root).where(F.col("data_type") == data_type)
+    return runs.groupBy(*STREAM_KEY, "day").agg(F.sum(seconds).alias(name))
 
 
 def sync_archive(source: DataFrame, root: str, channels: DataFrame, status: DataFrame,
                  station: str | None, channel: str | None, first_day, last_day,
                  threshold_s: float | None = 300.0, qc: bool = True, limit_bytes: int = 0,
                  data_type: str = "D", tolerance: float = 0.01) -> DataFrame:
-    """Plan, fetch and write the selected channel-days; one summary row per channel-day."""
+    """Plan, fetch and write the selected channel-days; one summary row per channel-day and location."""
     spark = source.sparkSession
     selected = code_matches("station", station) & code_matches("channel", channel)
     expected = epochs.expected_channel_days(channels.where(selected), first_day, last_day)
     expected = expected.checkpoint()
     plan = plan_archive(source, root, expected, status, threshold_s, qc, tolerance)
     todo = _within_budget(plan, limit_bytes).select(*CHANNEL_DAY).checkpoint()
+    before = _covered(spark, root, data_type, "local_s_before").checkpoint()
     fetch_into_archive(source, root, todo, plan, data_type, tolerance)
-    after = coverage.daily_availability(archive.read_runs(spark, root))
-    locations = (source.select("network", "station", "channel", "location")
-                 .join(expected.select("network", "station", "channel").distinct(),
-                       ["network", "station", "channel"], "left_semi").distinct())
-    return (plan.join(locations, ["network", "station", "channel"], "left")
+    locations = source.where(F.col("data_type") == data_type).select(*STREAM_KEY).distinct()
+    return (plan.select(*CHANNEL_DAY, "reason", "fetch").join(locations, ["network", "station", "channel"], "left")
             .withColumn("location", F.coalesce("location", F.lit("")))
-            .join(after.select(*CHANNEL_DAY, F.col("covered_s").alias("_after")), CHANNEL_DAY,
-                  "left")
-            .select("network", "station", "location", "channel", "day", "reason", "fetch",
-                    F.col("local_s").alias("local_s_before"),
-                    F.coalesce("_after", F.lit(0.0)).alias("local_s_after")))
+            .join(before, [*STREAM_KEY, "day"], "left")
+            .join(_covered(spark, root, data_type, "local_s_after"), [*STREAM_KEY, "day"], "left")
+            .fillna(0.0, ["local_s_before", "local_s_after"]).select(*SUMMARY_COLUMNS))

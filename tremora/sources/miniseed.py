@@ -141,12 +141,12 @@ def export_day_files(rows: DataFrame, root: str, extra_samples: int | None = Non
     """Write one miniSEED file per channel-day under ``root``; return the manifest.
 
     ``rows`` are segments or archive rows (stream key, ``data_type``,
-    ``start_ts``, ``sampling_rate``, ``npts``, ``samples``); they are cut at
-    UTC midnight, with ``extra_samples`` past the next midnight as the SDS
-    convention allows, and each channel-day's pieces are written in time
-    order.
+    ``start_ts``, ``sampling_rate``, ``npts``, ``samples``).  Archive rows carry
+    their ``day`` and are written as they are; segments are cut at UTC midnight,
+    with ``extra_samples`` past the next midnight as the SDS convention allows.
+    Each channel-day's pieces are written in time order.
     """
-    pieces = day_pieces(rows.select(*STREAM_KEY, "data_type", "start_ts", "end_ts",
+    pieces = rows if "day" in rows.columns and extra_samples is None else day_pieces(rows.select(*STREAM_KEY, "data_type", "start_ts", "end_ts",
                                     "sampling_rate", "npts", "samples"),
                         extra_samples, keep=[*STREAM_KEY, "data_type", "sampling_rate"])
     doy = F.lpad(F.dayofyear("day").cast("string"), 3, "0")

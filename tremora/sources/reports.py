@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.velocity import velocity_columns
@@ -84,6 +84,22 @@ def read_report_lines(spark: SparkSession, path: str, relative: bool = False) ->
                                   .alias("file"), "value"))
 
 
+def request_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every delivered line as it is, with its request and its ``position`` among the request's lines.
+
+    A request's files follow each other by name.  Lines are numbered within their
+    file, and the files' sizes give each file's offset, so no request is gathered
+    in one task.  A file that ``manifest`` lacks counts on its own.
+    """
+    files = lines.groupBy("file").agg(F.count("*").alias("_n")).join(manifest.select("file", "request_id", "product"), "file", "left")
+    own = F.when(F.col("request_id").isNull(), F.col("file"))
+    earlier = Window.partitionBy("request_id", own).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("file", "request_id", "product", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.withColumn("_i", F.row_number().over(Window.partitionBy("file").orderBy("line_no")) - 1)
+    return numbered.join(offsets, "file").select("request_id", "product", (F.col("_before") + F.col("_i")).alias("position"),
+                                                 "file", "line_no", "line")
+
+
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")
@@ -100,7 +116,7 @@ def validate_reports(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     A manifest file with no lines fails both checks.
     """
     m = manifest.select("file", "request_id", report_type(F.col("product")).alias("_type"))
-    text = lines.dropDuplicates(["file", "line_no"]).select("file", strip_cr(F.col("line"))
+    text = lines.select("file", strip_cr(F.col("line"))
                                                             .alias("_line"))
     checks = (text.join(m, "file")
               .groupBy("file")
@@ -131,7 +147,7 @@ def body_lines(lines: DataFrame, manifest: DataFrame, product_type: str,
     m = manifest.where(report_type(F.col("product")) == product_type)
     valid = validate_reports(lines, m).where("valid").select("file")
     files = m.join(valid, "file", "left_semi").select("file", "product")
-    text = (lines.dropDuplicates(["file", "line_no"]).join(files, "file")
+    text = (lines.join(files, "file")
             .withColumn("line", strip_cr(F.col("line"))))
     footer = (text.where(F.trim("line") != "").groupBy("file")
               .agg(F.max("line_no").alias("_footer")))
@@ -173,7 +189,7 @@ def load_status_reports(lines: DataFrame, manifest: DataFrame,
     rows whose fields are all null are dropped.
     """
     body = body_lines(lines, manifest, "CHAN_STATUS", skip)
-    text = lines.dropDuplicates(["file", "line_no"]).withColumn("line", strip_cr(F.col("line")))
+    text = lines.withColumn("line", strip_cr(F.col("line")))
     pos = F.instr("line", REPORT_PERIOD_MARK)
     token = F.split(F.trim(F.substring("line", pos + len(REPORT_PERIOD_MARK), 1 << 30)),
                     " ").getItem(0)
