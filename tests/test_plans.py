@@ -20,6 +20,14 @@ LAZY = HEADER_ONLY + ["merge_segments", "contiguous_runs", "list_gaps", "slice_d
                       "validate_reports", "select_stations", "select_responses"]
 
 
+# ranking all rows stores them on the way, which would hide the scans
+ARGUMENTS = {"prioritize_backfill": {"k": 100}}
+
+
+def _job(name, *args):
+    return getattr(catalog, name)(*args, **ARGUMENTS.get(name, {}))
+
+
 def _plan(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -29,11 +37,11 @@ def _plan(df):
 
 @pytest.mark.parametrize("name", HEADER_ONLY)
 def test_header_jobs_never_read_samples(spark, sf001, name):
-    schemas = re.findall(r"ReadSchema: (struct<.*>)", _plan(getattr(catalog, name)(spark, sf001)))
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", _plan(_job(name, spark, sf001)))
     assert schemas and all("samples:array" not in s for s in schemas)
 
 
 @pytest.mark.parametrize("name", LAZY)
 def test_no_cartesian_products(spark, sf001, name):
-    plan = _plan(getattr(catalog, name)(spark, sf001))
+    plan = _plan(_job(name, spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

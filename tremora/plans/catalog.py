@@ -377,11 +377,11 @@ def backfill_run_schedule(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_run_schedule(_day_bytes(spark, root), load(spark, root, "fetch_jobs"))
 
 
-def prioritize_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Outstanding channel-days of scheduled jobs in fetch order."""
+def prioritize_backfill(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Outstanding channel-days of scheduled jobs in fetch order, optionally the first ``k``."""
     return jobs.prioritize_backfill(load(spark, root, "fetch_jobs"),
                                     load(spark, root, "job_status_log"),
-                                    backfill_plan(spark, root))
+                                    backfill_plan(spark, root), k)
 
 
 # --- delivered reports and station XML ----------------------------------------------
