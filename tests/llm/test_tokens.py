@@ -17,7 +17,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 # invented texts with odd spacing, marks, case and special strings
 TEXTS = [None, "", " ", "\n", "one", "Two  words", "a\nb", "a \n b", " lead", "trail ", "tab\tbed", "no break",
          "é café ΑΣ ΣΑ", "<|endoftext|> x<|endoftext|>y", "<s> </s>", "▁ low ▁", "don't won't's",
-         "12345 678", "日本 語", "\U0001f600 \U0001f600", "a\0b c", "x y z", "long " * 3000 + "end"]
+         "12345 678", "日本 語", "\U0001f600 \U0001f600", "a\0b c", "x y z", "long " * 3000 + "end",
+         "İ, a İ. b", "Éa,b.c <|EndOfText|>, d"]
 
 
 def path_of(name):

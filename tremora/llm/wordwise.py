@@ -4,7 +4,8 @@ Both supported libraries cut a text at white space before they merge
 characters.  Where every space or line break stands alone between two other
 characters, the ids of a text are therefore the ids of its words in order, and
 a word needs encoding only once per worker.  A text with any other spacing is
-handed to the library whole.  The ids are the library's own in both cases.
+handed to the library whole, unless its vocabulary ignores white space.  The ids
+are the library's own in all cases.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from functools import lru_cache
 
 import numpy as np
 
-# words remembered per worker, about 150 MB; later words are encoded each time they occur
-REMEMBERED_WORDS = 600_000
+# words remembered per worker, about 200 MB; later words are encoded each time they occur
+REMEMBERED_WORDS = 900_000
 
 # how byte-level vocabularies split a text before they merge bytes
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ODD_SPACES = re.compile("[\0" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n") + "]")
-_SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-ɏ][,.])")
+_LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+_WORD_OF_LETTERS = re.compile(f"[{_LETTERS}]+")
+_SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-įı-ɏ][,.])")
 
 
 def _is_uneven(text: str) -> bool:
@@ -39,10 +42,38 @@ def _split_lines_and_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
+def _has_odd_spaces(text: str) -> bool:
+    return _ODD_SPACES.search(text) is not None
+
+
+def _split_words(text: str) -> list[str]:
+    """Words without the white space around them, and commas and stops where they end a word."""
+    if not _SIGN_NOT_AFTER_LETTER.search(text):
+        text = text.replace(",", " ,").replace(".", " .")
+    return text.split()
+
+
 def _is_uneven_for_pieces(text: str) -> bool:
     return text[0] == " " or text[-1] == " " or "  " in text or "▁" in text
 
 
+def _word_encoder(model, encode):
+    """A function like ``encode`` for single words, faster where a word has Latin letters only.
+
+    Such a word goes straight to the merges of ``model``.  What they see for each
+    letter is asked of the library's normalising and splitting once, not per word.
+    """
+    def pieces(text: str) -> list[str]:
+        text = model.normalizer.normalize_str(text) if model.normalizer else text
+        return [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(text)]
+
+    seen = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    if pieces(_LETTERS) != [_LETTERS.translate(seen)]:  # a word of letters is not one piece
+        return encode
+    merge, is_plain = model.model.tokenize, _WORD_OF_LETTERS.fullmatch
+    return lambda word: [token.id for token in merge(word.translate(seen))] if is_plain(word) else encode(word)
+
+
 class _Words(dict):
     """Ids of each word as little-endian unsigned 32-bit bytes, encoded on first use."""
 
@@ -69,7 +100,7 @@ class WordwiseTokenizer:
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self._encode = model.encode
+            self._encode = encode_word = model.encode
             self._is_uneven, self._split = _is_uneven_for_pieces, lambda text: text.split(" ")
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,9 +109,12 @@ class WordwiseTokenizer:
             model = Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
-            self._encode = lambda text: model.encode(text, add_special_tokens=False).ids
+            self._encode = encode_word = lambda text: model.encode(text, add_special_tokens=False).ids
             self._is_uneven, self._split = _is_uneven, _split_lines_and_words
-        self._words = _Words(self._encode)
+            if self._encode(" a\n") == self._encode("a"):  # white space only separates words
+                self._is_uneven, self._split = _has_odd_spaces, _split_words
+                encode_word = _word_encoder(model, self._encode)
+        self._words = _Words(encode_word)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit bytes; none for null or empty text."""
