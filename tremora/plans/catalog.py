@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
-from tremora.operators import (coverage, deliveries, epochs, jobs, logs, quality, rates,
+from tremora.operators import (association, coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
 from tremora.plans import backfill, scheduler, sync
 from tremora.session import fresh_dir
@@ -289,6 +289,13 @@ def bulletin_summary(spark: SparkSession, root: str) -> DataFrame:
     return selection.bulletin_summary(load(spark, root, "bulletin_origins"))
 
 
+def match_event_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Infrasound detections that each bulletin event can explain."""
+    return association.match_event_detections(load(spark, root, "bulletin_origins"),
+                                              load(spark, root, "arrival_detections"),
+                                              load(spark, root, "channel_epochs"))
+
+
 # --- inventory --------------------------------------------------------------------------
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
