@@ -15,6 +15,7 @@ from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (association, coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
+from tremora.operators import spectra
 from tremora.plans import backfill, scheduler, sync
 from tremora.session import fresh_dir
 from tremora.sources import archive, inventory, miniseed, reports
@@ -296,6 +297,11 @@ def match_event_detections(spark: SparkSession, root: str) -> DataFrame:
                                               load(spark, root, "channel_epochs"))
 
 
+def noise_spectra(spark: SparkSession, root: str) -> DataFrame:
+    """Daily noise spectrum of every archived channel."""
+    return spectra.noise_spectra(overwrite_archive(spark, root))
+
+
 # --- inventory --------------------------------------------------------------------------
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
