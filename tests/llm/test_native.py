@@ -107,3 +107,27 @@ def test_line_dedup_of_repeated_rows_and_null_ids(spark):
     documents = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (2, None)], "doc_id long, text string")
     got = sorted(((r.doc_id or 0, r.text or "") for r in line_dedup.dedup_lines(documents, noise=5, sure=6).collect()))
     assert got == [(0, text), (1, ""), (1, ""), (2, ""), (2, "")]
+
+
+def test_line_dedup_finds_passages_within_lines(spark):
+    dice = random.Random(4)
+    def words(n):
+        return ["".join(dice.choices("abcdefgh", k=6)) for _ in range(n)]
+    rows, want = [], []
+    for i in range(0, 120, 2):
+        # invented texts that share a run of 12 words or more, broken into lines elsewhere in each
+        shared, own, head, tail = words(dice.randrange(12, 40)), words(30), words(dice.randrange(9)), words(dice.randrange(9))
+        at = dice.randrange(1, len(shared))
+        rows += [(i, " ".join(own + shared[:at]) + "\n" + " ".join(shared[at:] + words(5))), (i + 1, " ".join(head + shared + tail))]
+        want += [rows[-2], (i + 1, " ".join(head + tail))]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), noise=8, sure=12)
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_line_dedup_keeps_separators(spark):
+    copy = "a b c d e f"
+    texts = [copy, f"g  {copy}\th", f"i\n {copy} j", f"k {copy}\n\nl", f"m\n\n {copy} \n\nn", f"o {copy}", f"\n{copy}\n", f"p\n{copy}",
+             "q a b c\nd e f r"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_dedup.dedup_lines(documents, noise=5, sure=6).orderBy("doc_id").collect()]
+    assert got == [copy, "g  h", "i\n j", "k\n\nl", "m\n\n\nn", "o", "\n", "p", "q\nr"]

@@ -1,15 +1,19 @@
 """Removal of passages that an earlier document already holds, in DataFrame operations only.
 
-A passage is a run of lines.  From each line on, the lines that reach ``NOISE``
-words form a unit with a hash.  Of the units that start within the next
-``SURE - NOISE`` words the one with the least hash is selected.  Two documents that
-share a run of ``SURE`` words share all units of one such window and therefore
-select the same one, so the run is noticed although not all units are compared.
-Each selected unit is joined with its first place in the corpus, the match is
-extended to both sides line by line, and the run is deleted at the later place.
-
-Every deleted line equals one at an earlier place, so the first occurrence of
-each line stays.  Runs below ``NOISE`` words always stay.
+A passage is a run of words; lines and paragraphs don't bound it.  A unit is a run
+of ``NOISE`` words.  Of the units that start at ``SURE - NOISE + 1`` words in a row,
+the one whose first words have the least hash is selected.  Two documents that
+share a run of ``SURE`` words select the same unit of it, so the run is noticed
+although not all units are compared.  Each selected unit is joined with its first
+place in the corpus, the match is extended to both sides word by word, and the run
+is deleted at the later place.
+
+Units are only formed near anchors: short runs of words, selected in the same way
+but more sparsely, that the corpus holds more than once.  Every shared run of
+``SURE`` words has one.
+
+Every deleted word equals one at an earlier place, in the same surroundings, so
+the first occurrence of each passage stays.  Runs below ``NOISE`` words always stay.
 """
 
 from __future__ import annotations
@@ -21,15 +25,19 @@ from tremora.llm.quality import let
 from tremora.llm.storage import stored
 
 NOISE, SURE = 40, 50
+# words in an anchor
+ANCHOR = 8
+
+_SPACE, _WORD, _INDENT = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]"
 
 
 def has_words(text: Column) -> Column:
     """Whether ``text`` holds anything but white space."""
-    return text.rlike(r"[^\x20\x09-\x0D]")
+    return text.rlike(_WORD)
 
 
-def _text_lines() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), "\n")
+def _words() -> Column:
+    return F.filter(F.split(F.coalesce("text", F.lit("")), f"{_SPACE}+"), lambda word: word != "")
 
 
 def _place() -> Column:
@@ -37,86 +45,133 @@ def _place() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
-def _units(lines: Column, noise: int) -> Column:
-    """Hash of the unit that starts at each line, null where the document ends before; and the line's words."""
-    def unit(following: Column) -> Column:
-        start = F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"))
-        return F.aggregate(following, start, lambda acc, line: F.when(acc["words"] >= noise, acc).otherwise(F.struct(
-            (acc["words"] + line["words"]).alias("words"), F.xxhash64(acc["hash"], line["hash"]).alias("hash"))),
-            lambda acc: F.when(acc["words"] >= noise, acc["hash"]))
+def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
+    """Where runs of ``length`` words start that are selected from each ``sure`` words in a row.
+
+    The hash of a start's two words decides, then the earlier start.  Texts of
+    ``noise`` words or more have at least one.
+    """
+    def starts(least: int) -> Column:
+        return F.greatest(F.size(words) - least + 1, F.lit(0))
 
-    return F.transform(lines, lambda line, i: F.struct(
-        unit(F.slice(lines, i + 1, noise)).alias("hash"), line["words"].alias("words"), i.alias("i")))
+    def choose(ranks: Column) -> Column:
+        return F.transform(F.slice(ranks, 1, starts(noise)),
+                           lambda rank, i: F.array_min(F.slice(ranks, i + 1, sure - length + 1)))
 
+    # the upper half of a rank is the hash, the lower half the place
+    ranks = F.transform(F.slice(words, 1, starts(length)), lambda word, i: F.xxhash64(
+        word, F.get(words, i + 1)).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long")))
+    return F.transform(F.array_distinct(let(ranks, choose)), lambda rank: rank.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
 
-def _selected(units: Column, span: int) -> Column:
-    """The unit with the least hash among those that start within ``span`` words of each line, without repeats."""
-    def least(following: Column) -> Column:
-        start = F.struct(F.lit(0).alias("words"), F.lit(None).cast("struct<hash:long,i:int>").alias("unit"))
 
-        def add(acc: Column, unit: Column) -> Column:
-            own = F.when((acc["words"] < span) & unit["hash"].isNotNull(), F.struct(unit["hash"].alias("hash"), unit["i"].alias("i")))
-            return F.struct((acc["words"] + unit["words"]).alias("words"), F.least(acc["unit"], own).alias("unit"))
+def _repeated_anchors(documents: DataFrame, noise: int, sure: int) -> DataFrame:
+    """``place`` and ``anchors``, the starts of its anchors that the corpus holds more than once."""
+    length = min(ANCHOR, noise)
+    anchors = let(_words(), lambda words: F.transform(_selected(words, length, noise, sure), lambda i: F.struct(
+        F.xxhash64(F.slice(words, i + 1, length)).alias("hash"), i.alias("i"))))
+    found = stored(documents.select(_place().alias("place"), F.explode(anchors).alias("anchor")).select("place", "anchor.*"), "anchors")
+    repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return found.join(repeated, "hash").groupBy("place").agg(F.collect_set("i").alias("anchors"))
 
-        return F.aggregate(following, start, add, lambda acc: acc["unit"])
 
-    return F.array_compact(F.array_distinct(F.transform(units, lambda unit, i: least(F.slice(units, i + 1, span)))))
+def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
+    """``place``, ``i``, ``hash`` and the words ``before`` (nearest first) and ``after`` of each selected unit near an anchor.
 
+    A run that goes on for more than ``sure - noise`` words beyond a unit holds
+    another selected unit there, so no more words are needed to extend it.
+    """
+    near = sure - noise
 
-def hash_lines(documents: DataFrame) -> DataFrame:
-    """``place`` and ``lines`` (``hash``, ``words`` and line number ``at``) of each document, without blank lines."""
-    lines = F.transform(_text_lines(), lambda line, i: F.struct(
-        F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"), i.alias("at")))
-    rows = documents.select(_place().alias("place"), F.filter(lines, lambda line: line["words"] > 0).alias("lines"))
-    return rows.dropDuplicates(["place"])
+    def describe(words: Column) -> Column:
+        starts = F.filter(_selected(words, noise, noise, sure), lambda i: F.exists(
+            "anchors", lambda anchor: i.between(anchor - sure, anchor + near)))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("i"), F.xxhash64(F.slice(words, i + 1, noise)).alias("hash"),
+            F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near)))).alias("before"),
+            F.slice(words, i + noise + 1, near).alias("after")))
+
+    anchors = _repeated_anchors(documents, noise, sure).withColumnRenamed("place", "_place")
+    rows = documents.select(_place().alias("place"), "text").join(anchors, F.col("place") == F.col("_place"))
+    return rows.select("place", F.explode(let(_words(), describe)).alias("unit")).select("place", "unit.*")
 
 
 def _agreeing(a: Column, b: Column) -> Column:
-    """How many lines agree from the start of both arrays."""
-    first = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))), False)
-    return F.when(first > 0, first - 1).otherwise(F.greatest(F.size(a), F.size(b))).cast("int")
+    """How many words agree from the start of both arrays."""
+    first = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
+    return F.when(first > 0, first - 1).otherwise(F.size(a)).cast("int")
+
+
+def repeated_runs(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
+    """``place`` and ``runs`` (``first`` and ``last`` word) of the passages that an earlier place holds.
 
+    Places are ordered by document, then by word.  The first place of a unit is
+    found by partial minima, and its matches may be split among tasks, so a
+    passage that very many documents share does not pile up.
+    """
+    units = stored(_units(documents, noise, sure), "units")
+    first = units.groupBy("hash").agg(F.min(F.struct("place", "i", "before", "after")).alias("source"), F.count("*").alias("n"))
+    pairs = units.join(first.where("n > 1"), "hash").where("struct(place, i) > struct(source.place, source.i)")
+    run = F.struct((F.col("i") - _agreeing(F.col("before"), F.col("source.before"))).alias("first"),
+                   (F.col("i") + noise - 1 + _agreeing(F.col("after"), F.col("source.after"))).alias("last"))
+    return pairs.select("place", run.alias("run")).groupBy("place").agg(F.collect_set("run").alias("runs"))
+
+
+def _merged(runs: Column) -> Column:
+    """``runs`` in order, those that overlap or touch as one."""
+    def add(merged: Column, run: Column) -> Column:
+        last = F.get(merged, F.size(merged) - 1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"))
+        return F.when(run["first"] <= last["last"] + 1, F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))).otherwise(
+            F.concat(merged, F.array(run)))
+
+    return F.aggregate(F.sort_array(runs), F.array().cast("array<struct<first:int,last:int>>"), add)
 
-def repeated_runs(lines: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
-    """``place`` and ``runs`` (``first`` and ``last`` line number) of the passages that an earlier place holds.
 
-    ``lines`` comes from ``hash_lines`` and is read several times, so store it
-    first.  Places are ordered by document, then by line.  The first place of a
-    unit is found by partial minima, and its matches may be split among tasks, so
-    a passage that very many documents share does not pile up.
+def _close(left: Column, cut: Column, at_end: Column) -> Column:
+    """``left`` as it goes on after ``cut`` is deleted behind it.
+
+    Lines that are deleted whole go with their line breaks.  What is left of a
+    line keeps its white space to the left and stays a line of its own.
     """
-    chosen = let(_units(F.col("lines"), noise), lambda units: _selected(units, sure - noise))
-    selected = stored(lines.select("place", F.explode(chosen).alias("unit")).select("place", "unit.*"), "selected-units")
-    first = selected.groupBy("hash").agg(F.min(F.struct("place", "i")).alias("source"), F.count("*").alias("n")).where("n > 1")
-    pairs = selected.join(first, "hash").where("struct(place, i) > source").select("place", "i", "source")
-    sources = lines.select(F.col("place").alias("source_place"), F.col("lines").alias("source_lines"))
-    both = pairs.join(lines, "place").join(sources, F.col("source.place") == F.col("source_place"))
+    line_starts = left.rlike(rf"(?:^|\n){_INDENT}*\z")
+    line_ends = at_end | cut.rlike(rf"\n{_SPACE}*\z")
+    rest = F.regexp_extract(cut, rf"({_SPACE}*)\z", 1)
+    outer = F.regexp_replace(left, rf"{_INDENT}+\z", "")
+    return (F.when(line_starts & line_ends & rest.contains("\n"), F.concat(outer, F.regexp_replace(rest, r"\A[^\n]*\n", "")))
+            .when(line_starts & line_ends, F.regexp_replace(outer, r"\n\z", ""))
+            .when(line_starts, left)
+            .when(line_ends, F.concat(outer, rest))
+            .when(cut.contains("\n"), F.concat(outer, F.lit("\n")))
+            .otherwise(left))
+
+
+def _without(text: Column, runs: Column) -> Column:
+    """``text`` without the words of ``runs``."""
+    def assemble(words: Column) -> Column:
+        def part(first: Column, end: Column) -> Column:
+            return F.array_join(F.slice(words, first + 1, end - first), "")
 
-    def before(column: str, i: Column) -> Column:
-        return F.reverse(F.slice(column, 1, i))
+        def add(acc: Column, run: Column) -> Column:
+            left = F.concat(acc["text"], part(acc["next"], run["first"]))
+            end = run["last"] + 1
+            return F.struct(_close(left, part(run["first"], end), end == F.size(words)).alias("text"), end.alias("next"))
 
-    def after(column: str, i: Column) -> Column:
-        return F.slice(column, i + 1, F.size(column))
+        start = F.struct(F.regexp_extract(text, rf"\A({_SPACE}*)", 1).alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(_merged(runs), start, add, lambda acc: F.concat(acc["text"], part(acc["next"], F.size(words))))
 
-    i, source_i = F.col("i"), F.col("source.i")
-    first_line = i - _agreeing(before("lines", i), before("source_lines", source_i))
-    last_line = i + _agreeing(after("lines", i), after("source_lines", source_i)) - 1
-    run = F.struct(F.get("lines", first_line)["at"].alias("first"), F.get("lines", last_line)["at"].alias("last"))
-    return both.select("place", run.alias("run")).groupBy("place").agg(F.collect_set("run").alias("runs"))
+    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}+{_SPACE}*"), F.lit(0)), assemble)
 
 
 def dedup_lines(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
     """``documents`` without the passages that an earlier document, or the same one further up, holds.
 
-    Documents rank by ``doc_id``, null first.  Deleted lines go with their line
-    breaks and the blank lines between them.  A text without repeated passages
-    stays as it is, null too, and one that is deleted whole becomes empty.  Rows
-    that agree in ``doc_id`` and text keep the same lines.  An empty table stays
-    empty.
+    Documents rank by ``doc_id``, null first.  Passages may start and end within
+    lines.  Lines that are deleted whole go with their line breaks and the blank
+    lines between them.  A text without repeated passages stays as it is, null
+    too, and one that is deleted whole becomes empty.  Rows that agree in
+    ``doc_id`` and text keep the same words.  An empty table stays empty.
     """
-    runs = repeated_runs(stored(hash_lines(documents), "lines"), noise, sure)
-    runs = runs.select(F.col("place").alias("_place"), F.col("runs").alias("_runs"))
-    kept = F.filter(_text_lines(), lambda line, i: ~F.exists("_runs", lambda run: i.between(run["first"], run["last"])))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    runs = repeated_runs(documents, noise, sure).select(F.col("place").alias("_place"), F.col("runs").alias("_runs"))
+    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_runs")))
     return (documents.withColumn("_own", _place()).join(runs, F.col("_own") == F.col("_place"), "left")
             .withColumn("text", text).select(*documents.columns))
