@@ -35,6 +35,9 @@ _LEXEME = re.compile(r"""
   | (?P<assign>:=|=>|[:=](?![:=]))
   | (?P<value>[^\s"'`,;(){}\[\]<>|&:=]++)
   | (?P<other>[^\s\w])""", re.VERBOSE)
+# an unquoted value may hold any sign but closing ones; an ampersand before a further assignment ends it
+_LITERAL = re.compile(r"""(?:[^\s"'`,;(){}\[\]<>|&]|&(?![\w.-]+=))++""")
+_NAMED = re.compile(r"(?<![\w$.-])([^\W\d][\w$.-]*+)[:=](?!=*+\Z)")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # how strongly a part of a name tells that its value is secret
 SENSITIVE = {
@@ -51,26 +54,51 @@ def base_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
+def _literal_end(line: str, start: int, stop: int, target: str) -> int:
+    """Where the unquoted value of ``target`` at ``start`` ends, or ``start`` if another assignment begins there.
+
+    No closing sign stands before ``stop``.
+    """
+    if start == stop or line[stop - 1] in ":=" and line[stop:stop + 1] in ("'", '"'):
+        return start
+    if sensitivity(target):
+        named = _NAMED.match(line, start, stop)
+        end = start if named and sensitivity(named[1]) else stop
+    else:
+        end = next((m.start() for m in _NAMED.finditer(line, start, stop) if sensitivity(m[1])), stop)
+    while end > start and line[end - 1] in ".:":
+        end -= 1
+    return end
+
+
 def assignments(text: str) -> list[tuple[str, str, int, int]]:
     """Target name, value, start and end of each assignment, with constants put in for names.
 
     Strings yield what stands between their quotes.  A name assigned to another
     name yields the literal of that name's last assignment before it, at the
-    place of the literal.  Values run to the end of their line at most.
+    place of the literal.  Values run to the end of their line at most, unquoted
+    ones to white space or a closing sign.
     """
     found, constants, start = [], {}, 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             target = operator = None
-            for lexeme in _LEXEME.finditer(line):
-                kind = lexeme.lastgroup
+            position = stop = 0
+            while lexeme := _LEXEME.search(line, position):
+                kind, position = lexeme.lastgroup, lexeme.end()
+                if operator is not None and kind not in ("text", "assign"):
+                    first = lexeme.start()
+                    if first >= stop:
+                        stop = literal.end() if (literal := _LITERAL.match(line, first)) else first
+                    if (end := _literal_end(line, first, max(first, stop), operator)) > first:
+                        kind, position = "value", end
                 if kind == "assign":
                     operator = target
                 elif kind == "other":
                     target = operator = None
                 else:
                     quoted = kind == "text"
-                    a, b = lexeme.start() + quoted, lexeme.end() - quoted
+                    a, b = lexeme.start() + quoted, position - quoted
                     if operator is not None:
                         pair = (line[a:b], start + a, start + b)
                         pair = pair if quoted else constants.get(pair[0], pair)
