@@ -37,6 +37,9 @@ _LEXEME = re.compile(r"""
   | (?P<other>[^\s\w])""", re.VERBOSE)
 # an unquoted value may hold any sign but closing ones; an ampersand before a further assignment ends it
 _LITERAL = re.compile(r"""(?:[^\s"'`,;(){}\[\]<>|&]|&(?![\w.-]+=))++""")
+# what stands between the colon after a declared name and its value
+_TYPE = re.compile(r"""\s*+(?:&\s*+(?:'\w++\s++)?)?[^\W\d][\w.$]*+(?:[\[<][\w\s.,|&?$\[\]<>]*+|\s*+[|&?*]\s*+[\w.$\[\]]*+)*+
+                       (?:(?<=\s)=(?![=>])|\s++=(?![=>])|=(?=\s*+["']))""", re.VERBOSE)
 _NAMED = re.compile(r"(?<![\w$.-])([^\W\d][\w$.-]*+)[:=](?!=*+\Z)")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # how strongly a part of a name tells that its value is secret
@@ -77,23 +80,28 @@ def assignments(text: str) -> list[tuple[str, str, int, int]]:
     Strings yield what stands between their quotes.  A name assigned to another
     name yields the literal of that name's last assignment before it, at the
     place of the literal.  Values run to the end of their line at most, unquoted
-    ones to white space or a closing sign.
+    ones to white space or a closing sign.  Where a type stands between name and
+    value, the value belongs to the name before the colon too.
     """
     found, constants, start = [], {}, 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
-            target = operator = None
-            position = stop = 0
+            target = operator = owner = None
+            position = stop = equals = 0
             while lexeme := _LEXEME.search(line, position):
                 kind, position = lexeme.lastgroup, lexeme.end()
-                if operator is not None and kind not in ("text", "assign"):
+                if operator is not None and kind not in ("text", "assign") and position > equals:
                     first = lexeme.start()
                     if first >= stop:
                         stop = literal.end() if (literal := _LITERAL.match(line, first)) else first
                     if (end := _literal_end(line, first, max(first, stop), operator)) > first:
                         kind, position = "value", end
                 if kind == "assign":
-                    operator = target
+                    if position == equals:
+                        operator = target or owner
+                    elif operator := target:
+                        typed = _TYPE.match(line, position) if lexeme[0] == ":" else None
+                        owner, equals = (target, typed.end()) if typed else (None, 0)
                 elif kind == "other":
                     target = operator = None
                 else:
@@ -102,8 +110,11 @@ def assignments(text: str) -> list[tuple[str, str, int, int]]:
                     if operator is not None:
                         pair = (line[a:b], start + a, start + b)
                         pair = pair if quoted else constants.get(pair[0], pair)
-                        constants[operator] = pair
-                        found.append((operator, *pair))
+                        name = owner if owner and position > equals else operator
+                        # a type's name is no constant
+                        constants[name] = pair
+                        found += [(one, *pair) for one in {name, operator}]
+                        owner = owner if position < equals else None
                     target, operator = line[a:b], None
         start += len(line) + 1
     return found
