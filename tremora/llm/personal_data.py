@@ -27,7 +27,14 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
-_ACCOUNT = re.compile(r"[ :#.]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[ :#.]{0,3}(?=([A-Z]{2})[0-9]{2})")
+# signs in an account number by country; other countries may use any length
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_OF_LENGTH = {n: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{n - 1}}}(?![A-Za-z0-9])") for n in range(15, 35)}
 
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://")
 ACCOUNT_CUES = ("IBAN", "iban", "Iban")
@@ -60,6 +67,16 @@ def account_number(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _account(text: str, start: int) -> re.Match | None:
+    """The account number at ``start``, whatever words or numbers follow it."""
+    if head := _ACCOUNT.match(text, start):
+        length = ACCOUNT_LENGTHS.get(head[1])
+        for n in [length] if length else range(34, 14, -1):
+            if (account := _OF_LENGTH[n].match(text, head.end())) and account_number(account[0]):
+                return account
+    return None
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans of personal data in ``text``.
 
@@ -91,8 +108,8 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "login":
             if login := _LOGIN.match(text, last + 1):
                 found.append(("login", *login.span()))
-        elif (account := _ACCOUNT.match(text, last + 1)) and account_number(account[1]):
-            found.append(("account", *account.span(1)))
+        elif account := _account(text, last + 1):
+            found.append(("account", *account.span()))
     return found
 
 
