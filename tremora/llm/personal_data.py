@@ -26,7 +26,7 @@ _NUMBERS = re.compile(r"[0-9][0-9 .-]*")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
+_LOGIN = re.compile(r"[^\s/@:]*:[^\s/@]+(?=@)")
 _ACCOUNT = re.compile(r"[ :#.]{0,3}(?=([A-Z]{2})[0-9]{2})")
 # signs in an account number by country; other countries may use any length
 ACCOUNT_LENGTHS = {country: length for length, countries in {
@@ -36,14 +36,14 @@ ACCOUNT_LENGTHS = {country: length for length, countries in {
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _OF_LENGTH = {n: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{n - 1}}}(?![A-Za-z0-9])") for n in range(15, 35)}
 
-SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://")
+_SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 ACCOUNT_CUES = ("IBAN", "iban", "Iban")
 
 
 @cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for kind, cues in (("email", "@"), ("phone", "+"), ("number", "0123456789"), ("login", SCHEMES),
+    for kind, cues in (("email", "@"), ("phone", "+"), ("number", "0123456789"), ("login", ["://"]),
                        ("account", ACCOUNT_CUES)):
         for cue in cues:
             automaton.add_word(cue, kind)
@@ -106,7 +106,10 @@ def find_spans(text: str) -> list[Span]:
                 if 9 <= len(_digits(phone[0])) <= 15:
                     found.append(("phone", *phone.span()))
         elif anchor == "login":
-            if login := _LOGIN.match(text, last + 1):
+            start = last - 2
+            while start > 0 and text[start - 1] in _SCHEME:
+                start -= 1
+            if any(map(str.isalpha, text[start:last - 2])) and (login := _LOGIN.match(text, last + 1)):
                 found.append(("login", *login.span()))
         elif account := _account(text, last + 1):
             found.append(("account", *account.span()))
