@@ -31,10 +31,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE, jobs.DISTANCE)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group, null first.
+
+    Ids may be null or repeated: documents are told apart by id and text together.
+    """
+    own = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(own.alias("doc_id"), "text"), jobs.SHINGLE, jobs.DISTANCE)
+    groups = groups.select(F.col("doc_id").alias("_own"), "component_id").distinct()
+    ranked = docs.select(own.alias("_own"), "doc_id").join(groups, "_own")
+    kept = ranked.groupBy("component_id").agg(F.min(F.struct("doc_id", "_own")).alias("first")).select("first._own")
+    return docs.withColumn("_own", own).join(kept, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
