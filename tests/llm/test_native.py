@@ -131,3 +131,10 @@ def test_line_dedup_keeps_separators(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in line_dedup.dedup_lines(documents, noise=5, sure=6).orderBy("doc_id").collect()]
     assert got == [copy, "g  h", "i\n j", "k\n\nl", "m\n\n\nn", "o", "\n", "p", "q\nr"]
+
+
+def test_line_dedup_finds_passages_beyond_their_first_part(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 45), ("b", 30)))
+    texts = [first, f"{first}\n{second}", f"{first}\n{second}"]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [first, second, ""]

@@ -45,6 +45,15 @@ def _place() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
+def _least_ahead(values: Column, span: int) -> Column:
+    """The least of each value and those after it, ``span`` in all; from least values of short spans."""
+    step = min(span, round(span ** 0.5) + 1)
+    offsets = [*range(0, span - step, step), span - step]
+    short = F.transform(values, lambda value, i: F.array_min(F.slice(values, i + 1, step)))
+    return let(short, lambda least: F.transform(
+        least, lambda value, i: F.least(value, *(F.get(least, i + offset) for offset in offsets))))
+
+
 def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
     """Where runs of ``length`` words start that are selected from each ``sure`` words in a row.
 
@@ -55,8 +64,7 @@ def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
         return F.greatest(F.size(words) - least + 1, F.lit(0))
 
     def choose(ranks: Column) -> Column:
-        return F.transform(F.slice(ranks, 1, starts(noise)),
-                           lambda rank, i: F.array_min(F.slice(ranks, i + 1, sure - length + 1)))
+        return F.slice(_least_ahead(ranks, sure - length + 1), 1, starts(noise))
 
     # the upper half of a rank is the hash, the lower half the place
     ranks = F.transform(F.slice(words, 1, starts(length)), lambda word, i: F.xxhash64(
@@ -65,13 +73,14 @@ def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
 
 
 def _repeated_anchors(documents: DataFrame, noise: int, sure: int) -> DataFrame:
-    """``place`` and ``anchors``, the starts of its anchors that the corpus holds more than once."""
+    """``place`` and ``ranges`` of words that may share ``sure`` words with another place, around repeated anchors."""
     length = min(ANCHOR, noise)
     anchors = let(_words(), lambda words: F.transform(_selected(words, length, noise, sure), lambda i: F.struct(
         F.xxhash64(F.slice(words, i + 1, length)).alias("hash"), i.alias("i"))))
     found = stored(documents.select(_place().alias("place"), F.explode(anchors).alias("anchor")).select("place", "anchor.*"), "anchors")
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return found.join(repeated, "hash").groupBy("place").agg(F.collect_set("i").alias("anchors"))
+    around = F.struct(F.greatest(F.col("i") - (sure - length), F.lit(0)).alias("first"), (F.col("i") + sure - 1).alias("last"))
+    return found.join(repeated, "hash").groupBy("place").agg(F.collect_set(around).alias("ranges")).withColumn("ranges", _merged(F.col("ranges")))
 
 
 def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
@@ -83,8 +92,9 @@ def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
     near = sure - noise
 
     def describe(words: Column) -> Column:
-        starts = F.filter(_selected(words, noise, noise, sure), lambda i: F.exists(
-            "anchors", lambda anchor: i.between(anchor - sure, anchor + near)))
+        starts = F.flatten(F.transform("ranges", lambda part: let(
+            F.slice(words, part["first"] + 1, part["last"] - part["first"] + 1),
+            lambda some: F.transform(_selected(some, noise, noise, sure), lambda i: part["first"] + i))))
         return F.transform(starts, lambda i: F.struct(
             i.alias("i"), F.xxhash64(F.slice(words, i + 1, noise)).alias("hash"),
             F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near)))).alias("before"),
