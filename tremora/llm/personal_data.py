@@ -97,7 +97,7 @@ def find_spans(text: str) -> list[Span]:
             if last >= done["number"]:
                 end = done["number"] = _NUMBERS.match(text, last).end()
                 found += [("ip", *m.span()) for m in _IP.finditer(text, last, end)
-                          if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split("."))]
+                          if all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in m[0].split(".")))]
                 found += [("card", *m.span()) for m in _CARD.finditer(text, last, end)
                           if 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits)]
         elif anchor == "phone":
