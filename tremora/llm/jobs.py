@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.llm import (line_dedup, mixing, neighbours, packing, personal_data, quality,
-                         secret_scan, simhash, token_counts, token_files)
+from tremora.llm import (filter_audit, language_id, line_dedup, mixing, neighbours, packing, personal_data, quality,
+                         secret_scan, simhash, token_alignment, token_counts, token_files)
 from tremora.llm.storage import stored
 from tremora.session import fresh_dir
 from tremora.tables import load
@@ -93,3 +93,26 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     counts = token_counts.count_tokens(load(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
                                        fresh_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language, at every step of every order."""
+    return filter_audit.audit_filters(filter_audit.failed_filters(load(spark, root, "documents")), load(spark, root, "labels"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the labels of three quarters of them.
+
+    The rest is held out, so the share of right answers among them is an honest one.
+    """
+    documents = load(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.fit(documents.where(~held_out))
+    found = language_id.identify(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "is_far")
+
+
+def align_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    return token_alignment.align_tokens(load(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))

@@ -16,6 +16,8 @@ from tremora.llm.texts import map_texts
 from tremora.llm.wordwise import tokenizer
 from tremora.tables import table_exists
 
+# words whose ids a worker remembers; more take memory that whole texts need here
+_REMEMBERED = 300_000
 _CACHE = "tokenizer string, digest binary, n_tokens long"
 
 
@@ -36,12 +38,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache: str) -> DataF
         version = hashlib.file_digest(file, "sha256").hexdigest()
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    misses = texts.select("digest", "text").dropDuplicates(["digest"])
+    # with the text as a key, copies are dropped by hash and whole texts needn't be sorted
+    misses = texts.select("digest", "text").distinct()
     if table_exists(spark, cache):
         misses = misses.join(_stored_counts(spark, cache, version), "digest", "left_anti")
 
     def counter():
-        encode = tokenizer(tokenizer_path).encode
+        encode = tokenizer(tokenizer_path, remembered=_REMEMBERED).encode
         return lambda text: (len(encode(text)) // 4,)
 
     counts = map_texts(misses.select(F.col("digest").alias("doc_id"), "text"), counter, "n_tokens long")

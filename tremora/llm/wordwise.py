@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-# words remembered per worker, about 200 MB; later words are encoded each time they occur
+# words remembered per tokenizer and worker, about 200 MB; later words are encoded each time they occur
 REMEMBERED_WORDS = 900_000
 
 # how byte-level vocabularies split a text before they merge bytes
@@ -31,7 +31,7 @@ _SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-įı-ɏ][,.
 
 def _is_uneven(text: str) -> bool:
     """Whether any white space is not a single space or line break between other characters."""
-    return (text[0] in " \n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+    return (text[0] == "\n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
             or _ODD_SPACES.search(text) is not None)
 
 
@@ -77,13 +77,13 @@ def _word_encoder(model, encode):
 class _Words(dict):
     """Ids of each word as little-endian unsigned 32-bit bytes, encoded on first use."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, limit: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.limit = encode, limit
 
     def __missing__(self, word: str) -> bytes:
         ids = np.asarray(self.encode(word), dtype="<u4").tobytes()
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < self.limit:
             self[word] = ids
         return ids
 
@@ -92,10 +92,11 @@ class WordwiseTokenizer:
     """Token ids of whole texts from a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file.
 
     No special tokens are added, and nothing is truncated or padded.  Special
-    strings inside a text are treated as the library treats them by default.
+    strings inside a text are treated as the library treats them by default, or as
+    ordinary text if ``plain``.  The ids of ``remembered`` words are kept.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS, plain: bool = False):
         if path.endswith(".model"):
             import sentencepiece
 
@@ -109,12 +110,13 @@ class WordwiseTokenizer:
             model = Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
+            model.encode_special_tokens = plain
             self._encode = encode_word = lambda text: model.encode(text, add_special_tokens=False).ids
             self._is_uneven, self._split = _is_uneven, _split_lines_and_words
             if self._encode(" a\n") == self._encode("a"):  # white space only separates words
                 self._is_uneven, self._split = _has_odd_spaces, _split_words
                 encode_word = _word_encoder(model, self._encode)
-        self._words = _Words(encode_word)
+        self._words = _Words(encode_word, remembered)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit bytes; none for null or empty text."""
@@ -152,6 +154,6 @@ class RankedTokenizer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordwiseTokenizer | RankedTokenizer:
-    """The tokenizer at ``path``, loaded once per Python worker."""
-    return RankedTokenizer(path) if path.endswith(".tiktoken") else WordwiseTokenizer(path)
+def tokenizer(path: str, **settings) -> WordwiseTokenizer | RankedTokenizer:
+    """The tokenizer at ``path``, loaded once per Python worker; ``settings`` are those of its class."""
+    return (RankedTokenizer if path.endswith(".tiktoken") else WordwiseTokenizer)(path, **settings)
