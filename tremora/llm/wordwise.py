@@ -25,7 +25,7 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 _ODD_SPACES = re.compile("[\0" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n") + "]")
 _LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
-_WORD_OF_LETTERS = re.compile(f"[{_LETTERS}]+")
+_WORD_OF_LETTERS = re.compile(f" ?[{_LETTERS}]+")
 _SIGN_NOT_AFTER_LETTER = re.compile(r"[,.](?<![0-9A-Za-zÀ-ÖØ-öø-įı-ɏ][,.])")
 
 
@@ -58,7 +58,7 @@ def _is_uneven_for_pieces(text: str) -> bool:
 
 
 def _word_encoder(model, encode):
-    """A function like ``encode`` for single words, faster where a word has Latin letters only.
+    """A function like ``encode`` for single words, faster where a word has Latin letters only, with or without a space before it.
 
     Such a word goes straight to the merges of ``model``.  What they see for each
     letter is asked of the library's normalising and splitting once, not per word.
@@ -67,8 +67,8 @@ def _word_encoder(model, encode):
         text = model.normalizer.normalize_str(text) if model.normalizer else text
         return [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(text)]
 
-    seen = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
-    if pieces(_LETTERS) != [_LETTERS.translate(seen)]:  # a word of letters is not one piece
+    seen = {ord(letter): "".join(pieces(letter)) for letter in f" {_LETTERS}"}
+    if any(pieces(word) != [word.translate(seen)] for word in (_LETTERS, f" {_LETTERS}")):  # a word of letters is not one piece
         return encode
     merge, is_plain = model.model.tokenize, _WORD_OF_LETTERS.fullmatch
     return lambda word: [token.id for token in merge(word.translate(seen))] if is_plain(word) else encode(word)
@@ -111,11 +111,11 @@ class WordwiseTokenizer:
             model.no_truncation()
             model.no_padding()
             model.encode_special_tokens = plain
-            self._encode = encode_word = lambda text: model.encode(text, add_special_tokens=False).ids
+            self._encode = lambda text: model.encode(text, add_special_tokens=False).ids
+            encode_word = _word_encoder(model, self._encode)
             self._is_uneven, self._split = _is_uneven, _split_lines_and_words
             if self._encode(" a\n") == self._encode("a"):  # white space only separates words
                 self._is_uneven, self._split = _has_odd_spaces, _split_words
-                encode_word = _word_encoder(model, self._encode)
         self._words = _Words(encode_word, remembered)
 
     def encode(self, text: str | None) -> bytes:
