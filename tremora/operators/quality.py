@@ -12,18 +12,18 @@ from tremora.tables import STREAM_KEY
 def channel_status(archive: DataFrame, channels: DataFrame) -> DataFrame:
     """Per archived channel-day: sample count, completeness, gaps, mean and RMS.
 
-    Sums and sums of squares are folded per row with ``aggregate`` (JVM
-    side, no Python) and then summed per channel-day.  The nominal rate is
-    taken from the inventory by station and channel.
+    ``archive`` holds whole runs or pieces of them, which repeat the run's
+    ``start_ts``.  Samples are summed where they lie, and only sums are grouped.
+    The nominal rate is taken from the inventory by station and channel.
     """
     per_row = archive.select(
-        *STREAM_KEY, "day", "npts",
+        *STREAM_KEY, "day", "start_ts", F.size("samples").cast("long").alias("_n"),
         F.aggregate("samples", F.lit(0.0), lambda acc, x: acc + x).alias("_sum"),
         F.aggregate("samples", F.lit(0.0), lambda acc, x: acc + x * x).alias("_sq"))
     rates = channels.groupBy("station", "channel").agg(F.max("sampling_rate").alias("_rate"))
-    daily = (per_row.groupBy(*STREAM_KEY, "day")
-             .agg(F.sum("npts").alias("samples"), F.count(F.lit(1)).alias("_runs"),
-                  F.sum("_sum").alias("_sum"), F.sum("_sq").alias("_sq")))
+    sums = [F.sum(name).alias(name) for name in ("_n", "_sum", "_sq")]
+    daily = (per_row.groupBy(*STREAM_KEY, "day", "start_ts").agg(*sums)
+             .groupBy(*STREAM_KEY, "day").agg(*sums, F.count(F.lit(1)).alias("_runs")).withColumnRenamed("_n", "samples"))
     return (daily.join(rates, ["station", "channel"], "left")
             .select(*STREAM_KEY, "day", "samples",
                     (F.lit(100.0) * F.col("samples") / (F.col("_rate") * F.lit(DAY_S)))

@@ -15,10 +15,10 @@ from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (association, coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
-from tremora.operators import spectra
+from tremora.operators import signals, spectra
 from tremora.plans import backfill, scheduler, sync
 from tremora.session import fresh_dir
-from tremora.sources import archive, inventory, miniseed, reports
+from tremora.sources import archive, inventory, miniseed, reports, segment_days
 from tremora.tables import load
 
 
@@ -96,6 +96,24 @@ def contiguous_runs(spark: SparkSession, root: str) -> DataFrame:
     return segments.contiguous_runs(segments.merge_segments(_segments(spark, root)))
 
 
+def detect_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Signals in the gap-free runs, found where energy rises above its long-term level."""
+    return signals.detect_signals(segments.merge_segments(_segments(spark, root)))
+
+
+def repair_sampling_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Store all segments by day, then repair the channel-days whose rates are slightly off."""
+    seg, target = load(spark, root, "waveform_segments"), fresh_dir(spark, "segment-days")
+    segment_days.write_segment_days(seg, target)
+    return segment_days.repair_sampling_rates(spark, target, seg, epochs.expected_channel_days(load(spark, root, "channel_epochs")))
+
+
+def calibrate_waveforms(spark: SparkSession, root: str) -> DataFrame:
+    """The archive in physical units, by the gains in the fetched station documents."""
+    docs = load(spark, root, "inventory_docs")
+    return signals.calibrate_waveforms(archive_rows(spark, root), inventory.load_station_inventory(docs), inventory.responses(docs))
+
+
 def list_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Gaps between consecutive gap-free runs."""
     runs = segments.contiguous_runs(segments.merge_segments(_segments(spark, root)))
@@ -201,12 +219,12 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_status(spark: SparkSession, root: str) -> DataFrame:
     """Daily status computed from the archive's own samples."""
-    return quality.channel_status(archive_rows(spark, root), load(spark, root, "channel_epochs"))
+    return quality.channel_status(archive.archive_pieces(_segments(spark, root)), load(spark, root, "channel_epochs"))
 
 
 def status_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     """Channel-days where provider and archive sample counts differ."""
-    computed = quality.channel_status(archive_rows(spark, root),
+    computed = quality.channel_status(archive.archive_pieces(_segments(spark, root)),
                                       load(spark, root, "channel_epochs"))
     return quality.status_discrepancies(load(spark, root, "channel_status"), computed)
 
@@ -475,6 +493,19 @@ def sync_archive(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFra
                              "2024-01-31")
 
 
+def maintain_archive(spark: SparkSession, root: str, first_cutoff="2024-01-10", last_cutoff="2024-01-20") -> DataFrame:
+    """An archive through a whole cycle, split by when rows were received.
+
+    Rows received before the first cutoff are stored.  Missing days are fetched from
+    all rows received before the last one.  The rest is merged.
+    """
+    seg, received = _segments(spark, root), F.col("received_ts")
+    first, last = (F.lit(to_timestamp(cutoff)) for cutoff in (first_cutoff, last_cutoff))
+    return sync.maintain_archive(
+        seg.where(received < first), seg.where(received < last), seg.where(received >= last), fresh_dir(spark, "archive"),
+        load(spark, root, "channel_epochs"), load(spark, root, "channel_status"), "2024-01-01", "2024-01-31")
+
+
 RUN_TS = "2024-02-01T00:00:00+00:00"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.codes import code_matches
-from tremora.functions.timeutil import DAY_S, US_PER_DAY, US_PER_S, day_number, sample_us, ts, us
+from tremora.functions.timeutil import DAY_S, US_PER_DAY, US_PER_S, day_number, us
 from tremora.operators import coverage, epochs, rates
 from tremora.plans import backfill
 from tremora.sources import archive
@@ -46,11 +46,11 @@ def _within_budget(plan: DataFrame, limit_bytes: int) -> DataFrame:
 
 def plan_archive(source: DataFrame, root: str, expected: DataFrame, status: DataFrame,
                  threshold_s: float | None = 300.0, qc: bool = True,
-                 tolerance: float = 0.01) -> DataFrame:
-    """The backfill plan of the archive at ``root`` (empty if absent), checkpointed."""
+                 tolerance: float = 0.01, data_type: str = "D") -> DataFrame:
+    """The backfill plan of one data type in the archive at ``root`` (empty if absent), checkpointed."""
     spark = source.sparkSession
     if table_exists(spark, f"{root}/runs"):
-        stored = archive.read_runs(spark, root)
+        stored = archive.read_runs(spark, root).where(F.col("data_type") == data_type)
     else:
         stored = source.limit(0)
     before = coverage.daily_availability(stored)
@@ -64,25 +64,10 @@ def fetch_into_archive(source: DataFrame, root: str, todo: DataFrame, plan: Data
                        data_type: str = "D", tolerance: float = 0.01) -> None:
     """Put the source's runs of the ``todo`` channel-days in place of the stored ones, then repair small rate errors.
 
-    A stored run of a planned channel-day whose rate is off the nominal one by at
-    most ``tolerance`` takes the nominal rate and keeps its start and samples.
+    Later merges keep both: what was fetched, and the nominal rates of all planned channel-days.
     """
-    spark = source.sparkSession
-    fetched = archive.build_archive(source, data_type).join(todo, CHANNEL_DAY, "left_semi").checkpoint()
-    days = fetched.select(*archive.CHANNEL_DAY)
-    if table_exists(spark, f"{root}/runs"):
-        days = days.union(archive.read_runs(spark, root).where(F.col("data_type") == data_type)
-                          .join(todo, CHANNEL_DAY, "left_semi").select(*archive.CHANNEL_DAY))
-    archive.replace_days(fetched, days, root)
-
-    nominal = plan.select(*CHANNEL_DAY, F.col("rate").alias("_nominal")).distinct()
-    stored = (archive.read_runs(spark, root).where(F.col("data_type") == data_type).join(nominal, CHANNEL_DAY))
-    off = F.abs(F.col("sampling_rate") - F.col("_nominal"))
-    wrong = stored.where((off > 0) & (off <= tolerance)).select(*archive.CHANNEL_DAY).distinct().checkpoint()
-    rate = F.when(off <= tolerance, F.col("_nominal")).otherwise(F.col("sampling_rate"))
-    repaired = (stored.join(wrong, archive.CHANNEL_DAY, "left_semi").withColumn("sampling_rate", rate)
-                .withColumn("end_ts", ts(sample_us(us("start_ts"), F.col("npts"), F.col("sampling_rate")))))
-    archive.replace_days(repaired.select(*archive.ARCHIVE_COLUMNS), wrong, root)
+    archive.fetch_days(source, root, todo, data_type)
+    archive.repair_rates(plan, root, tolerance, data_type)
 
 
 def _covered(spark: SparkSession, root: str, data_type: str, name: str) -> DataFrame:
@@ -104,7 +89,7 @@ def sync_archive(source: DataFrame, root: str, channels: DataFrame, status: Data
     selected = code_matches("station", station) & code_matches("channel", channel)
     expected = epochs.expected_channel_days(channels.where(selected), first_day, last_day)
     expected = expected.checkpoint()
-    plan = plan_archive(source, root, expected, status, threshold_s, qc, tolerance)
+    plan = plan_archive(source, root, expected, status, threshold_s, qc, tolerance, data_type)
     todo = _within_budget(plan, limit_bytes).select(*CHANNEL_DAY).checkpoint()
     before = _covered(spark, root, data_type, "local_s_before").checkpoint()
     fetch_into_archive(source, root, todo, plan, data_type, tolerance)
@@ -114,3 +99,25 @@ def sync_archive(source: DataFrame, root: str, channels: DataFrame, status: Data
             .join(before, [*STREAM_KEY, "day"], "left")
             .join(_covered(spark, root, data_type, "local_s_after"), [*STREAM_KEY, "day"], "left")
             .fillna(0.0, ["local_s_before", "local_s_after"]).select(*SUMMARY_COLUMNS))
+
+
+def maintain_archive(first: DataFrame, source: DataFrame, later: DataFrame, root: str, channels: DataFrame,
+                     status: DataFrame, first_day, last_day, data_type: str = "D", tolerance: float = 0.01) -> DataFrame:
+    """Keep an archive through a whole cycle: store, fetch what is missing, repair rates, merge what comes later.
+
+    ``first`` is stored, ``source`` is where missing channel-days are fetched from, and
+    ``later`` is merged.  Returns all archive rows of the data type with ``fetched``,
+    which says whether their channel-day was fetched.
+    """
+    archive.overwrite_archive(first, root, data_type)
+    expected = epochs.expected_channel_days(channels, first_day, last_day).checkpoint()
+    plan = plan_archive(source, root, expected, status, tolerance=tolerance, data_type=data_type)
+    todo = plan.where("fetch").select(*CHANNEL_DAY).distinct().checkpoint()
+    fetch_into_archive(source, root, todo, plan, data_type, tolerance)
+    # where a source's stream has several rates, rows that were not fetched had a say in the choice
+    several = (source.where(F.col("data_type") == data_type).join(todo, ["network", "station", "channel"], "left_semi")
+               .groupBy(*STREAM_KEY, "data_type").agg(F.min("sampling_rate").alias("lo"), F.max("sampling_rate").alias("hi")).where("lo < hi"))
+    archive.merge_into_archive(later, root, data_type, also=several)
+    return (archive.read_runs(source.sparkSession, root).where(F.col("data_type") == data_type)
+            .join(todo.withColumn("fetched", F.lit(True)), CHANNEL_DAY, "left")
+            .select(*archive.ARCHIVE_COLUMNS, F.coalesce("fetched", F.lit(False)).alias("fetched")))
