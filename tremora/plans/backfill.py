@@ -9,7 +9,7 @@ that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.timeutil import DAY_S
@@ -107,6 +107,25 @@ def fetch_manifest(plan: DataFrame) -> DataFrame:
             .select("day", "stations", "channels", "n_wanted", "n_requested", "overfetch"))
 
 
+def compact_requests(plan: DataFrame) -> DataFrame:
+    """Requests that together ask for exactly the missing channel-days.
+
+    A request names stations, channels and a range of days, and means all their
+    combinations.  Per station, days in a row that want the same channels make one
+    stretch.  Stations whose stretches agree share a request.
+    """
+    days = (plan.where("fetch").groupBy("station", "day").agg(F.array_sort(F.collect_set("channel")).alias("wanted")))
+    by_day = Window.partitionBy("station").orderBy("day")
+    goes_on = (F.lag("day").over(by_day) == F.date_sub("day", 1)) & (F.lag("wanted").over(by_day) == F.col("wanted"))
+    stretches = (days.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+                 .withColumn("stretch", F.sum("begins").over(by_day)).groupBy("station", "stretch", "wanted")
+                 .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    n_days = F.datediff("last_day", "first_day") + 1
+    return (stretches.groupBy("first_day", "last_day", "wanted").agg(F.array_sort(F.collect_list("station")).alias("asked"))
+            .select("first_day", "last_day", F.array_join("wanted", ",").alias("channels"), F.array_join("asked", ",").alias("stations"),
+                    (F.size("asked") * F.size("wanted") * n_days).cast("long").alias("n_wanted")))
+
+
 def status_probes(plan: DataFrame) -> DataFrame:
     """Status reports worth requesting: partly covered days per station prefix.
 

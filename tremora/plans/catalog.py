@@ -16,7 +16,7 @@ from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (association, coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
 from tremora.operators import signals, spectra
-from tremora.plans import backfill, scheduler, sync
+from tremora.plans import backfill, quota, scheduler, sync
 from tremora.session import fresh_dir
 from tremora.sources import archive, inventory, miniseed, reports, segment_days
 from tremora.tables import load
@@ -509,6 +509,20 @@ def maintain_archive(spark: SparkSession, root: str, first_cutoff="2024-01-10",
 RUN_TS = "2024-02-01T00:00:00+00:00"
 
 
+QUOTA_BYTES = 1_000_000_000
+
+
+def quota_run(spark: SparkSession, root: str) -> DataFrame:
+    """What all scheduled jobs would fetch if they shared one byte quota."""
+    scheduled = scheduler.scheduled_jobs(load(spark, root, "fetch_jobs"), load(spark, root, "job_status_log"))
+    return quota.quota_run(scheduled, backfill_plan(spark, root), QUOTA_BYTES)
+
+
+def compact_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that ask for exactly what the backfill plan wants."""
+    return backfill.compact_requests(backfill_plan(spark, root))
+
+
 def run_scheduled_jobs(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF,
                        run_ts=RUN_TS) -> DataFrame:
     """One daily scheduler run over the archive of rows received before the cutoff."""
