@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tremora.llm.quality import let
 from tremora.llm.storage import stored
+from tremora.llm.texts import whole_row
 
 NOISE, SURE = 40, 50
 # words in an anchor
@@ -181,7 +182,8 @@ def dedup_lines(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> D
     too, and one that is deleted whole becomes empty.  Rows that agree in
     ``doc_id`` and text keep the same words.  An empty table stays empty.
     """
-    runs = repeated_runs(documents, noise, sure).select(F.col("place").alias("_place"), F.col("runs").alias("_runs"))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_runs")))
-    return (documents.withColumn("_own", _place()).join(runs, F.col("_own") == F.col("_place"), "left")
-            .withColumn("text", text).select(*documents.columns))
+    runs = repeated_runs(documents, noise, sure)
+    rows = documents.select(whole_row(documents), _place().alias("own")).join(runs, F.col("own") == F.col("place"), "left")
+    given = F.col("document.text")
+    text = F.when(F.col("runs").isNull(), given).otherwise(_without(given, F.col("runs")))
+    return rows.select(*((text if name == "text" else F.col(f"document.`{name}`")).alias(name) for name in documents.columns))

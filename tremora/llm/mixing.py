@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremora.llm.texts import whole_row
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -38,6 +40,20 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
                     F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target")))
 
 
+def _planned(documents: DataFrame, weights: list[float], share: float, most: float, seed: int) -> DataFrame:
+    """Each row as a struct ``document``, and its ``mix``."""
+    sized = documents.select(whole_row(documents), n_words(F.col("text")).alias("size"))
+    source = F.col("document.source")
+    totals = sized.groupBy(source.alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = source_targets(totals, weights, share, most).select(F.struct("*").alias("of"))
+    size, target = F.col("of.source_size"), F.col("of.target")
+    rate = F.when(size > 0, target / size).otherwise(0.0)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "document.doc_id"), F.lit(1 << 52)) / float(1 << 52)
+    copies = F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+    return sized.join(targets, source.eqNullSafe(F.col("of.source"))).select(
+        "document", F.struct("size", size.alias("source_size"), target.alias("target"), copies.alias("copies")).alias("mix"))
+
+
 def mix_plan(documents: DataFrame, weights: list[float], share: float, most: float, seed: int = 0) -> DataFrame:
     """``documents`` with a column ``mix``: ``size`` (words), ``source_size``, ``target`` and ``copies`` of each row.
 
@@ -45,21 +61,18 @@ def mix_plan(documents: DataFrame, weights: list[float], share: float, most: flo
     as often as the rate's whole part, and once more with a probability equal to
     its fraction.  The draw is a hash of ``seed`` and ``doc_id``, so reruns agree, and
     rows that share a ``doc_id`` are drawn together.  A null text has size 0.  A
-    source without words has target 0 and is left out.
+    source without words has target 0 and is left out.  A column of the documents
+    that is named ``mix`` is replaced.
     """
-    sized = documents.withColumn("mix", n_words(F.col("text")))
-    totals = sized.groupBy("source").agg(F.sum("mix").alias("source_size"))
-    targets = source_targets(totals, weights, share, most).select(F.struct("*").alias("_source"))
-    size, target = F.col("_source.source_size"), F.col("_source.target")
-    rate = F.when(size > 0, target / size).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source.source")))
-            .withColumn("mix", F.struct(F.col("mix").alias("size"), size.alias("source_size"), target.alias("target"),
-                                        copies.alias("copies"))).drop("_source"))
+    return _planned(documents.drop("mix"), weights, share, most, seed).select("document.*", "mix")
 
 
 def mixed(plan: DataFrame) -> DataFrame:
     """One row for every copy that a ``mix_plan`` takes."""
     rows = plan.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))))
     return rows.drop("mix")
+
+
+def mix_documents(documents: DataFrame, weights: list[float], share: float, most: float, seed: int = 0) -> DataFrame:
+    """The copies that a ``mix_plan`` takes, with all columns of the documents whatever their names."""
+    return mixed(_planned(documents, weights, share, most, seed)).select("document.*")

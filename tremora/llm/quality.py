@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.llm.storage import stored
+from tremora.llm.texts import whole_row
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -55,12 +56,11 @@ def _words_in_repeats(words: Column) -> Column:
     return let(hashes, settle)
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``verdict`` that holds the counts for the rules; a null text counts as empty."""
+def _counts() -> Column:
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, f"{SPACE}+"), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return documents.withColumn("verdict", F.struct(
+    return F.struct(
         let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                       _words_in_repeats(w).cast("long").alias("n_repeat_words"))).alias("words"),
         let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
@@ -68,7 +68,15 @@ def measure(documents: DataFrame) -> DataFrame:
         (F.length(text) - _count(text, SPACE)).alias("word_chars"),
         _count(text, "[#*$%&|<>]").alias("n_symbols"),
         _count(text, r"\p{Lu}").alias("n_capitals"),
-        _count(text, "[.,;:?]").alias("n_stops")))
+        _count(text, "[.,;:?]").alias("n_stops"))
+
+
+def measure(documents: DataFrame) -> DataFrame:
+    """``documents`` with a column ``verdict`` that holds the counts for the rules; a null text counts as empty.
+
+    A column of theirs that is named ``verdict`` is replaced.
+    """
+    return documents.withColumn("verdict", _counts())
 
 
 # each rule's conditions for a good and for a bad document; between them it abstains
@@ -144,3 +152,9 @@ def judge(measured: DataFrame, least: float = 0.5) -> DataFrame:
     rows = rows.withColumn("quality", _quality(good, rates)).withColumn("base_failed", failed)
     return rows.select("document.*", F.struct(*names, "votes", "quality", "base_failed",
                                               (~F.col("base_failed") & (F.col("quality") >= least)).alias("kept")).alias("verdict"))
+
+
+def keep_good(documents: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that ``judge`` keeps, with all of their columns whatever their names."""
+    measured = stored(documents.select(whole_row(documents), _counts().alias("verdict")), "measured-documents")
+    return judge(measured, least).where("verdict.kept").select("document.*")

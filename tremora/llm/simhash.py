@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tremora.llm.components import connected_components
 from tremora.llm.storage import stored
-from tremora.llm.texts import map_texts
+from tremora.llm.texts import map_texts, whole_row
 
 SEED = 42
 # fingerprints of one bucket that are compared in one go; larger buckets are split into pairs of blocks
@@ -220,3 +220,17 @@ def near_duplicates(documents: DataFrame, shingle: int, distance: int) -> DataFr
     components = connected_components(near_links(distinct.where("id is not null"), distance))
     classes = distinct.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group, null first, with all of its columns.
+
+    Ids may be null or repeated: documents are told apart by id and text together.
+    """
+    own = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(documents.select(own.alias("doc_id"), "text"), shingle, distance)
+    groups = groups.select(F.col("doc_id").alias("own"), "component_id").distinct()
+    ranked = documents.select(own.alias("own"), "doc_id").join(groups, "own")
+    kept = ranked.groupBy("component_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select("first.own")
+    rows = documents.select(whole_row(documents), own.alias("own")).join(kept, "own", "left_semi")
+    return rows.dropDuplicates(["own"]).select("document.*")

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+def whole_row(documents: DataFrame) -> Column:
+    """All columns of ``documents`` as one struct ``document``, so that no other column can clash with them."""
+    return F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document")
+
+
 def map_texts(documents: DataFrame, describe: Callable[[], Callable[[str], tuple]], fields: str) -> DataFrame:
     """``doc_id`` and the columns ``fields`` that a function finds in each text.
 
