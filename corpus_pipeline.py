@@ -21,8 +21,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge(stored(quality.measure(docs), "measured-documents"))
-    return judged.where("verdict.kept").select(*docs.columns)
+    return quality.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,21 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, null first.
-
-    Ids may be null or repeated: documents are told apart by id and text together.
-    """
-    own = F.xxhash64("doc_id", "text")
-    groups = simhash.near_duplicates(docs.select(own.alias("doc_id"), "text"), jobs.SHINGLE, jobs.DISTANCE)
-    groups = groups.select(F.col("doc_id").alias("_own"), "component_id").distinct()
-    ranked = docs.select(own.alias("_own"), "doc_id").join(groups, "_own")
-    kept = ranked.groupBy("component_id").agg(F.min(F.struct("doc_id", "_own")).alias("first")).select("first._own")
-    return docs.withColumn("_own", own).join(kept, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns)
+    """One document of each near-duplicate group."""
+    return simhash.keep_one_of_each_group(docs, jobs.SHINGLE, jobs.DISTANCE)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or thinned until each source comes near its target."""
-    return mixing.mixed(mixing.mix_plan(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS))
+    return mixing.mix_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
