@@ -105,3 +105,34 @@ def test_overlapping_and_repeated_records_are_not_joined_end_to_end():
             "XQ", "ZK7H1", "", "BDF", "D", start_s * 1_000_000, 1.0, np.full(100, value), 4096)))
     got = miniseed.join_records(record(0, 1.0) + record(50, 2.0) + record(50, 2.0) + record(150, 3.0))
     assert [(r.start_us // 1_000_000, len(r.samples)) for r in got] == [(0, 100), (50, 100), (50, 200)]
+
+
+def test_damaged_ranges_are_listed_and_the_rest_is_kept(spark, tmp_path):
+    x = np.arange(3000.0)
+    records = miniseed.pack_records("XX", "S1", "", "BDF", "D", 0, 1.0, x, 512)
+    damaged = bytearray(b"".join(records))
+    damaged[512:1024] = b"\xff" * 512
+    tail = damaged[:-200]
+    for name, content in (("whole", b"".join(records)), ("damaged", bytes(damaged)), ("cut", bytes(tail)), ("text", b"not a record"), ("empty", b"")):
+        (tmp_path / name).write_bytes(content)
+    segments = mseed_source.ingest_waveform_files(spark, str(tmp_path), unreadable=str(tmp_path / "out")).collect()
+    listed = {(r.source.rsplit("/", 1)[1], r.first_byte, r.n_bytes) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    last = len(records) - 1
+    assert listed == {("damaged", 512, 512), ("cut", 512, 512), ("cut", last * 512, 312), ("text", 0, 12)}
+    found = {}
+    for r in segments:
+        found.setdefault(r.source.rsplit("/", 1)[1], []).extend(r.samples)
+    assert found["whole"] == x.tolist() and set(found) == {"whole", "damaged", "cut"}
+    second = len(miniseed.unpack_record(records[1])[0].samples)
+    assert len(found["damaged"]) == 3000 - second and set(found["cut"]) < set(found["damaged"])
+
+
+def test_any_damage_is_survived():
+    dice = np.random.default_rng(3)
+    content = b"".join(miniseed.pack_records("XX", "S1", "", "BDF", "D", 0, 1.0, dice.integers(-99, 99, 900).astype(float), 512))
+    for _ in range(300):
+        broken = bytearray(content)
+        for at in dice.integers(0, len(content), 6):
+            broken[at] = dice.integers(0, 256)
+        records, unreadable = miniseed.scan_file(bytes(broken))
+        assert records or unreadable

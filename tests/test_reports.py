@@ -2,8 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tremora.plans import catalog
 from tremora.sources import inventory, reports
-from tremora.tables import SCHEMAS
+from tremora.tables import SCHEMAS, load
 
 UTC = dt.timezone.utc
 
@@ -153,3 +154,15 @@ def test_request_lines_count_through_all_files_of_a_request(spark):
     assert sorted((r.request_id or "", r.position, r.file, r.line) for r in got.collect()) == [
         ("", 0, "stray", "s"), ("", 1, "stray", "t"),
         ("R1", 0, "a", " y"), ("R1", 1, "a", "z"), ("R1", 2, "b", "x\r"), ("R1", 3, "b", "")]
+
+
+def test_each_load_lists_its_own_rejected_files(spark, sf0001, monkeypatch):
+    written = {}
+    monkeypatch.setattr(catalog, "_write_table", lambda rows, spark, name: written.setdefault(name, rows))
+    catalog.load_channel_reports(spark, sf0001)
+    catalog.load_arrival_reports(spark, sf0001)
+    product = {r.file: r.product.split(":")[0] for r in load(spark, sf0001, "report_manifest").collect()}
+    rejected = {name: {product[r.file] for r in rows.collect()} for name, rows in written.items() if name.endswith("-rejected")}
+    assert len(rejected) == 2 and all(len(products) <= 1 for products in rejected.values())
+    every = {product[r.file] for r in reports.rejected_reports(load(spark, sf0001, "report_files"), load(spark, sf0001, "report_manifest")).collect()}
+    assert set().union(*rejected.values()) == every & {"CHANNEL", "ARRIVAL"}

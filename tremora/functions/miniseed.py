@@ -15,6 +15,7 @@ call them, one file or one channel-day per call.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import struct
 from dataclasses import dataclass
 from fractions import Fraction
@@ -279,6 +280,8 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
     offset = blockette_offset
     while offset and offset + 4 <= len(buf):
         kind, next_offset = BLOCKETTE_HEAD.unpack_from(buf, offset)
+        if next_offset and next_offset <= offset:
+            raise ValueError("blockettes are out of order")
         if kind == 1000:
             _, _, encoding, word_order, exponent = B1000.unpack_from(buf, offset)
             big_endian, length = word_order == 1, 1 << exponent
@@ -300,13 +303,42 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
     return Record(text[0], text[1], text[2], text[3], text[4], start, rate, samples), length
 
 
+# how a record begins: sequence number, quality and a blank; records start at multiples of their least length
+_RECORD_HEAD = re.compile(rb"[0-9 ]{6}[DRQM][ \0]")
+_LEAST_RECORD = 128
+
+
+def _next_record(content: bytes, pos: int) -> int:
+    """Where the next record seems to begin at or after ``pos``, or the end of the file."""
+    while pos < len(content) and not _RECORD_HEAD.match(content, pos):
+        pos += _LEAST_RECORD
+    return min(pos, len(content))
+
+
+def scan_file(content: bytes) -> tuple[list[Record], list[tuple[int, int, str]]]:
+    """Every readable record of a file, and ``(first byte, bytes, error)`` of each range between them that isn't."""
+    records, unreadable, pos, view = [], [], 0, memoryview(content)  # slices of a view copy nothing
+    while pos < len(content):
+        try:
+            if not _RECORD_HEAD.match(content, pos):
+                raise ValueError("no record begins here")
+            record, length = unpack_record(view[pos:])
+            if length < _LEAST_RECORD or pos + length > len(content):
+                raise ValueError("the record has no valid length or is cut off")
+            records.append(record)
+            pos += length
+        except (ValueError, KeyError, IndexError, OverflowError, ZeroDivisionError, struct.error) as error:
+            end = _next_record(content, pos + _LEAST_RECORD)
+            unreadable.append((pos, end - pos, str(error)))
+            pos = end
+    return records, unreadable
+
+
 def unpack_file(content: bytes) -> list[Record]:
-    """Every record of a file."""
-    records, pos, content = [], 0, memoryview(content)  # slices of a view copy nothing
-    while pos + 48 <= len(content):
-        record, length = unpack_record(content[pos:])
-        records.append(record)
-        pos += length
+    """Every record of a file that is readable throughout."""
+    records, unreadable = scan_file(content)
+    if unreadable:
+        raise ValueError(unreadable[0][2])
     return records
 
 

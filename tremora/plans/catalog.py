@@ -424,25 +424,27 @@ def _write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path).select(*df.columns)
 
 
-def _load_reports(spark: SparkSession, root: str, loader, name: str) -> DataFrame:
-    lines, manifest = load(spark, root, "report_files"), load(spark, root, "report_manifest")
+def _load_reports(spark: SparkSession, root: str, loader, name: str, product: str) -> DataFrame:
+    """Write the parsed table, and beside it which files of the same product were rejected."""
+    lines = load(spark, root, "report_files")
+    manifest = load(spark, root, "report_manifest").where(reports.report_type(F.col("product")) == product)
     _write_table(reports.rejected_reports(lines, manifest), spark, f"{name}-rejected")
     return _write_table(loader(lines, manifest), spark, name)
 
 
 def load_channel_reports(spark: SparkSession, root: str) -> DataFrame:
     """Channel epochs parsed from valid delivered channel reports, written as a table."""
-    return _load_reports(spark, root, reports.load_channel_reports, "channels")
+    return _load_reports(spark, root, reports.load_channel_reports, "channels", "CHANNEL")
 
 
 def load_status_reports(spark: SparkSession, root: str) -> DataFrame:
     """Daily status rows parsed from valid delivered status reports, written as a table."""
-    return _load_reports(spark, root, reports.load_status_reports, "status")
+    return _load_reports(spark, root, reports.load_status_reports, "status", "CHAN_STATUS")
 
 
 def load_arrival_reports(spark: SparkSession, root: str) -> DataFrame:
     """Detections parsed from valid delivered arrival lists, written as a table."""
-    return _load_reports(spark, root, reports.load_arrival_reports, "arrivals")
+    return _load_reports(spark, root, reports.load_arrival_reports, "arrivals", "ARRIVAL")
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from tremora.functions import miniseed
 from tremora.operators.deliveries import archive_path
 from tremora.operators.segments import day_pieces
+from tremora.session import checkpoint_root
 from tremora.tables import SCHEMAS, STREAM_KEY
 
 _DECODED = T.StructType([
@@ -38,6 +39,7 @@ _DECODED = T.StructType([
     T.StructField("sampling_rate", T.DoubleType()), T.StructField("npts", T.LongType()),
     T.StructField("samples", T.ArrayType(T.DoubleType())),
     T.StructField("source", T.StringType()), T.StructField("received_ts", T.TimestampType()),
+    T.StructField("first_byte", T.LongType()), T.StructField("n_bytes", T.LongType()),
     T.StructField("error", T.StringType())])
 
 # the fixed schema of Spark's binaryFile source, needed to read it as a stream
@@ -54,27 +56,21 @@ MANIFEST = T.StructType([
 
 
 def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in _DECODED.fields]
     for files in batches:
-        rows = []
-        for path, modified, content in zip(files["path"], files["modificationTime"],
-                                           files["content"]):
-            try:
-                segments = miniseed.join_records(miniseed.unpack_file(bytes(content)))
-            except (ValueError, KeyError, IndexError, OverflowError) as err:
-                rows.append({"source": path, "received_ts": modified, "error": str(err)})
-                continue
-            for s in segments:
-                rows.append({"network": s.network, "station": s.station,
-                             "location": s.location, "channel": s.channel,
-                             "data_type": s.quality, "_start_us": s.start_us,
-                             "sampling_rate": s.rate, "npts": len(s.samples),
-                             "samples": s.samples, "source": path, "received_ts": modified,
-                             "error": None})
-        yield pd.DataFrame(rows, columns=[f.name for f in _DECODED.fields])
+        for path, modified, content in zip(files["path"], files["modificationTime"], files["content"]):
+            records, unreadable = miniseed.scan_file(bytes(content))
+            rows = [{"network": s.network, "station": s.station, "location": s.location, "channel": s.channel,
+                     "data_type": s.quality, "_start_us": s.start_us, "sampling_rate": s.rate,
+                     "npts": len(s.samples), "samples": s.samples} for s in miniseed.join_records(records)]
+            rows += [{"first_byte": first, "n_bytes": size, "error": error} for first, size, error in unreadable]
+            # a file's samples are handed over before the next file is decoded
+            of_file = dict.fromkeys(names) | {"source": path, "received_ts": modified}
+            yield pd.DataFrame([of_file | row for row in rows], columns=names, dtype=object)
 
 
 def decode_waveform_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Decoded segments of every file under ``path``, with an ``error`` per unreadable file."""
+    """Decoded segments of every file under ``path``, with an ``error`` per unreadable range."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -103,9 +99,24 @@ def segments_of(decoded: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Segments table of every readable file under ``path``."""
-    return segments_of(decode_waveform_files(spark, path, glob))
+def unreadable_ranges(decoded: DataFrame) -> DataFrame:
+    """Where decoded files can't be read: the file, the range of bytes and why."""
+    return decoded.where(F.col("error").isNotNull()).select("source", "received_ts", "first_byte", "n_bytes", "error")
+
+
+def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None, unreadable: str | None = None) -> DataFrame:
+    """Segments table of everything readable under ``path``.
+
+    A damaged record costs only itself: what is readable before and after it is kept.
+    With ``unreadable``, files are decoded once, and the table of ``unreadable_ranges`` is
+    written there.
+    """
+    decoded = decode_waveform_files(spark, path, glob)
+    if unreadable:
+        checkpoint_root(spark)
+        decoded = decoded.checkpoint()
+        unreadable_ranges(decoded).write.mode("overwrite").parquet(unreadable)
+    return segments_of(decoded)
 
 
 def _writer(root: str, record_length: int):
