@@ -85,21 +85,25 @@ def _repeated_anchors(documents: DataFrame, noise: int, sure: int) -> DataFrame:
 
 
 def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
-    """``place``, ``i``, ``hash`` and the words ``before`` (nearest first) and ``after`` of each selected unit near an anchor.
+    """``place``, ``i``, ``hash`` and hashes of the words ``before`` (nearest first) and ``after`` each selected unit near an anchor.
 
     A run that goes on for more than ``sure - noise`` words beyond a unit holds
-    another selected unit there, so no more words are needed to extend it.
+    another selected unit there, so no more words are needed to extend it.  Hashes of
+    32 bits stand for these words: of four billion runs, one may end a word too late.
     """
     near = sure - noise
 
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word: F.hash(word))
+
     def describe(words: Column) -> Column:
         starts = F.flatten(F.transform("ranges", lambda part: let(
             F.slice(words, part["first"] + 1, part["last"] - part["first"] + 1),
             lambda some: F.transform(_selected(some, noise, noise, sure), lambda i: part["first"] + i))))
         return F.transform(starts, lambda i: F.struct(
             i.alias("i"), F.xxhash64(F.slice(words, i + 1, noise)).alias("hash"),
-            F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near)))).alias("before"),
-            F.slice(words, i + noise + 1, near).alias("after")))
+            hashes(F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near))))).alias("before"),
+            hashes(F.slice(words, i + noise + 1, near)).alias("after")))
 
     anchors = _repeated_anchors(documents, noise, sure).withColumnRenamed("place", "_place")
     rows = documents.select(_place().alias("place"), "text").join(anchors, F.col("place") == F.col("_place"))
@@ -120,8 +124,12 @@ def repeated_runs(documents: DataFrame, noise: int = NOISE, sure: int = SURE) ->
     passage that very many documents share does not pile up.
     """
     units = stored(_units(documents, noise, sure), "units")
-    first = units.groupBy("hash").agg(F.min(F.struct("place", "i", "before", "after")).alias("source"), F.count("*").alias("n"))
-    pairs = units.join(first.where("n > 1"), "hash").where("struct(place, i) > struct(source.place, source.i)")
+    # places alone decide which unit is first, and the words around units are moved once, for both sides of a match
+    first = units.groupBy("hash").agg(F.min(F.struct("place", "i")).alias("at"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = units.join(first, "hash")
+    source = (repeated.where("place = at.place AND i = at.i").groupBy("hash")
+              .agg(F.first(F.struct("i", "before", "after")).alias("source")))
+    pairs = repeated.where("struct(place, i) > at").join(source, "hash")
     run = F.struct((F.col("i") - _agreeing(F.col("before"), F.col("source.before"))).alias("first"),
                    (F.col("i") + noise - 1 + _agreeing(F.col("after"), F.col("source.after"))).alias("last"))
     return pairs.select("place", run.alias("run")).groupBy("place").agg(F.collect_set("run").alias("runs"))
