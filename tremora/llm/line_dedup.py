@@ -8,9 +8,9 @@ although not all units are compared.  Each selected unit is joined with its firs
 place in the corpus, the match is extended to both sides word by word, and the run
 is deleted at the later place.
 
-Units are only formed near anchors: short runs of words, selected in the same way
-but more sparsely, that the corpus holds more than once.  Every shared run of
-``SURE`` words has one.
+Texts are first cut at marks: short runs of words, chosen by a hash, that stand at
+one place only.  No repeated passage holds a whole one, so units are formed only
+where ``NOISE`` words or more lie between marks.
 
 Every deleted word equals one at an earlier place, in the same surroundings, so
 the first occurrence of each passage stays.  Runs below ``NOISE`` words always stay.
@@ -26,8 +26,8 @@ from tremora.llm.storage import stored
 from tremora.llm.texts import whole_row
 
 NOISE, SURE = 40, 50
-# words in an anchor
-ANCHOR = 8
+# words in a mark, and one mark for how many words
+MARK, SPACING = 8, 6
 
 _SPACE, _WORD, _INDENT = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]"
 
@@ -73,19 +73,33 @@ def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
     return F.transform(F.array_distinct(let(ranks, choose)), lambda rank: rank.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
 
 
-def _repeated_anchors(documents: DataFrame, noise: int, sure: int) -> DataFrame:
-    """``place`` and ``ranges`` of words that may share ``sure`` words with another place, around repeated anchors."""
-    length = min(ANCHOR, noise)
-    anchors = let(_words(), lambda words: F.transform(_selected(words, length, noise, sure), lambda i: F.struct(
-        F.xxhash64(F.slice(words, i + 1, length)).alias("hash"), i.alias("i"))))
-    found = stored(documents.select(_place().alias("place"), F.explode(anchors).alias("anchor")).select("place", "anchor.*"), "anchors")
-    repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    around = F.struct(F.greatest(F.col("i") - (sure - length), F.lit(0)).alias("first"), (F.col("i") + sure - 1).alias("last"))
-    return found.join(repeated, "hash").groupBy("place").agg(F.collect_set(around).alias("ranges")).withColumn("ranges", _merged(F.col("ranges")))
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("key")
+
+
+def _marks(documents: DataFrame) -> DataFrame:
+    """``key`` of each text and ``marks``, where runs of words start that stand nowhere else."""
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - MARK)
+        chosen = F.filter(starts, lambda i: F.hash(F.get(words, i)) % SPACING == 0)
+        return F.when(F.size(words) >= MARK, F.transform(chosen, lambda i: F.struct(
+            F.xxhash64(F.slice(words, i + 1, MARK)).alias("hash"), i.alias("i"))))
+
+    found = documents.select(_text_key(), F.explode(let(_words(), runs)).alias("run")).select("key", "run.*")
+    # of a single place, the least values are its own; partial minima keep common runs from piling up
+    places = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("i").alias("i"))
+    return places.where("n = 1").groupBy("key").agg(F.sort_array(F.collect_list("i")).alias("marks"))
+
+
+def _between(marks: Column, n_words: Column, noise: int) -> Column:
+    """``first`` and ``last`` word of each stretch of ``noise`` words or more that holds no whole mark."""
+    firsts = F.concat(F.array(F.lit(0)), F.transform(marks, lambda i: i + 1))
+    lasts = F.concat(F.transform(marks, lambda i: i + MARK - 2), F.array(n_words - 1))
+    return F.filter(F.arrays_zip(firsts.alias("first"), lasts.alias("last")), lambda part: part["last"] - part["first"] + 1 >= noise)
 
 
 def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
-    """``place``, ``i``, ``hash`` and hashes of the words ``before`` (nearest first) and ``after`` each selected unit near an anchor.
+    """``place``, ``i``, ``hash`` and hashes of the words ``before`` (nearest first) and ``after`` each selected unit.
 
     A run that goes on for more than ``sure - noise`` words beyond a unit holds
     another selected unit there, so no more words are needed to extend it.  Hashes of
@@ -97,7 +111,8 @@ def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
         return F.transform(words, lambda word: F.hash(word))
 
     def describe(words: Column) -> Column:
-        starts = F.flatten(F.transform("ranges", lambda part: let(
+        ranges = _between(F.coalesce("marks", F.array().cast("array<int>")), F.size(words), noise)
+        starts = F.flatten(F.transform(ranges, lambda part: let(
             F.slice(words, part["first"] + 1, part["last"] - part["first"] + 1),
             lambda some: F.transform(_selected(some, noise, noise, sure), lambda i: part["first"] + i))))
         return F.transform(starts, lambda i: F.struct(
@@ -105,8 +120,7 @@ def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
             hashes(F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near))))).alias("before"),
             hashes(F.slice(words, i + noise + 1, near)).alias("after")))
 
-    anchors = _repeated_anchors(documents, noise, sure).withColumnRenamed("place", "_place")
-    rows = documents.select(_place().alias("place"), "text").join(anchors, F.col("place") == F.col("_place"))
+    rows = documents.select(_place().alias("place"), _text_key(), "text").join(_marks(documents), "key", "left")
     return rows.select("place", F.explode(let(_words(), describe)).alias("unit")).select("place", "unit.*")
 
 
