@@ -15,7 +15,7 @@ from tremora.functions import timeranges
 from tremora.functions.timeutil import to_timestamp
 from tremora.operators import (association, coverage, deliveries, epochs, jobs, logs, quality, rates,
                                segments, selection)
-from tremora.operators import signals, spectra
+from tremora.operators import sequences, signals, spectra
 from tremora.plans import backfill, quota, scheduler, sync
 from tremora.session import fresh_dir
 from tremora.sources import archive, inventory, miniseed, reports, segment_days
@@ -315,6 +315,11 @@ def match_event_detections(spark: SparkSession, root: str) -> DataFrame:
                                               load(spark, root, "channel_epochs"))
 
 
+def event_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Aftershocks and repeated blasts of each bulletin as sequences, each event beside its main one."""
+    return sequences.event_sequences(load(spark, root, "bulletin_origins"))
+
+
 def noise_spectra(spark: SparkSession, root: str) -> DataFrame:
     """Daily noise spectrum of every archived channel."""
     return spectra.noise_spectra(overwrite_archive(spark, root))
