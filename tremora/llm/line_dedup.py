@@ -1,35 +1,41 @@
-"""Removal of passages that an earlier document already holds, in DataFrame operations only.
+"""Removal of passages that an earlier document already holds.
 
-A passage is a run of words; lines and paragraphs don't bound it.  A unit is a run
-of ``NOISE`` words.  Of the units that start at ``SURE - NOISE + 1`` words in a row,
-the one whose first words have the least hash is selected.  Two documents that
-share a run of ``SURE`` words select the same unit of it, so the run is noticed
-although not all units are compared.  Each selected unit is joined with its first
-place in the corpus, the match is extended to both sides word by word, and the run
-is deleted at the later place.
-
-Texts are first cut at marks: short runs of words, chosen by a hash, that stand at
-one place only.  No repeated passage holds a whole one, so units are formed only
-where ``NOISE`` words or more lie between marks.
+Texts are reflowed: a line of ``NOISE`` words begins at every word, so passages are
+found wherever line breaks stand.  Of the lines that begin at ``SURE - NOISE + 1``
+words in a row, the one with the least hash is selected.  Two documents that share
+a run of ``SURE`` words select the same line of it, so the run is noticed although
+few lines are compared.  Each selected line is joined with its first place in the
+corpus.  Lines that match the same place in a row form a run, which is extended to
+both sides word by word and deleted at the later place.
 
 Every deleted word equals one at an earlier place, in the same surroundings, so
 the first occurrence of each passage stays.  Runs below ``NOISE`` words always stay.
+
+Hashing and selecting lines is array work in Python workers, a text at a time;
+joins, grouping and deletion are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tremora.llm.quality import let
 from tremora.storage import stored
 from tremora.llm.texts import whole_row
 
 NOISE, SURE = 40, 50
-# words in a mark, and one mark for how many words
-MARK, SPACING = 8, 6
 
 _SPACE, _WORD, _INDENT = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]"
+# an odd number with well spread bits; its powers weigh the words of a line
+_BASE = 0x9E3779B97F4A7C15
 
 
 def has_words(text: Column) -> Column:
@@ -37,91 +43,102 @@ def has_words(text: Column) -> Column:
     return text.rlike(_WORD)
 
 
-def _words() -> Column:
-    return F.filter(F.split(F.coalesce("text", F.lit("")), f"{_SPACE}+"), lambda word: word != "")
-
-
 def _place() -> Column:
     """What tells documents apart; rows that agree in both are treated as one document."""
     return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
-def _least_ahead(values: Column, span: int) -> Column:
-    """The least of each value and those after it, ``span`` in all; from least values of short spans."""
-    step = min(span, round(span ** 0.5) + 1)
-    offsets = [*range(0, span - step, step), span - step]
-    short = F.transform(values, lambda value, i: F.array_min(F.slice(values, i + 1, step)))
-    return let(short, lambda least: F.transform(
-        least, lambda value, i: F.least(value, *(F.get(least, i + offset) for offset in offsets))))
+def select_lines(text: str, noise: int, sure: int) -> tuple[np.ndarray, np.ndarray]:
+    """At which words the selected lines of ``text`` begin, and their hashes."""
+    # of bytes, split() cuts at the same six characters as the patterns above
+    words = np.array(text.encode().split(), dtype=object)
+    if len(words) < noise:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    weights = np.multiply.accumulate(np.full(noise, _BASE, np.uint64))
+    hashes = np.lib.stride_tricks.sliding_window_view(pd.util.hash_array(words, categorize=False), noise) @ weights
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(sure - noise + 1, len(hashes)))
+    starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return starts, hashes[starts].view(np.int64)
 
 
-def _selected(words: Column, length: int, noise: int, sure: int) -> Column:
-    """Where runs of ``length`` words start that are selected from each ``sure`` words in a row.
+def _lines(documents: DataFrame, noise: int, sure: int) -> DataFrame:
+    """``place``, ``i`` (the first word) and ``hash`` of each selected line."""
+    rows = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text IS NOT NULL")
+    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("key long, i long, hash long")])
+    arrow = to_arrow_schema(schema)
 
-    The hash of a start's two words decides, then the earlier start.  Texts of
-    ``noise`` words or more have at least one.
-    """
-    def starts(least: int) -> Column:
-        return F.greatest(F.size(words) - least + 1, F.lit(0))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts, hashes = zip(*(select_lines(text.as_py(), noise, sure) for text in batch.column(2)))
+            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(some) for some in starts]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row).cast(arrow.types[0]), batch.column(1).take(row),
+                 pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes))], schema=arrow)
 
-    def choose(ranks: Column) -> Column:
-        return F.slice(_least_ahead(ranks, sure - length + 1), 1, starts(noise))
+    return rows.mapInArrow(run, schema).select(F.struct("doc_id", F.col("key").alias("text")).alias("place"), F.col("i").cast("int"), "hash")
 
-    # the upper half of a rank is the hash, the lower half the place
-    ranks = F.transform(F.slice(words, 1, starts(length)), lambda word, i: F.xxhash64(
-        word, F.get(words, i + 1)).bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long")))
-    return F.transform(F.array_distinct(let(ranks, choose)), lambda rank: rank.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
 
+def _matches(lines: DataFrame, noise: int) -> DataFrame:
+    """``first`` and ``last`` word of each run at ``place`` whose lines first stand ``shift`` words earlier in ``source``.
 
-def _text_key() -> Column:
-    return F.xxhash64("text").alias("key")
+    The first place of a line is found by partial minima, and its matches may be
+    split among tasks, so a passage that very many documents share does not pile up.
+    """
+    first = lines.groupBy("hash").agg(F.min(F.struct("place", "i")).alias("at"), F.count("*").alias("n")).where("n > 1")
+    later = lines.join(first, "hash").where("struct(place, i) > at")
+    runs = later.groupBy("place", F.col("at.place").alias("source"), (F.col("i") - F.col("at.i")).alias("shift")).agg(
+        F.sort_array(F.collect_list("i")).alias("starts"))
 
+    def ends(starts: Column) -> Column:
+        # lines that overlap or touch belong to one run
+        firsts = F.filter(starts, lambda i, k: (k == 0) | (i - F.get(starts, k - 1) > noise))
+        lasts = F.filter(starts, lambda i, k: (k == F.size(starts) - 1) | (F.get(starts, k + 1) - i > noise))
+        return F.arrays_zip(firsts.alias("first"), F.transform(lasts, lambda i: i + noise - 1).alias("last"))
 
-def _marks(documents: DataFrame) -> DataFrame:
-    """``key`` of each text and ``marks``, where runs of words start that stand nowhere else."""
-    def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - MARK)
-        chosen = F.filter(starts, lambda i: F.hash(F.get(words, i)) % SPACING == 0)
-        return F.when(F.size(words) >= MARK, F.transform(chosen, lambda i: F.struct(
-            F.xxhash64(F.slice(words, i + 1, MARK)).alias("hash"), i.alias("i"))))
+    return runs.select("place", "source", "shift", F.explode(ends(F.col("starts"))).alias("run")).select("place", "source", "shift", "run.*")
 
-    found = documents.select(_text_key(), F.explode(let(_words(), runs)).alias("run")).select("key", "run.*")
-    # of a single place, the least values are its own; partial minima keep common runs from piling up
-    places = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("i").alias("i"))
-    return places.where("n = 1").groupBy("key").agg(F.sort_array(F.collect_list("i")).alias("marks"))
 
+def _around(words: Column, first: Column, last: Column, near: int) -> tuple[Column, Column]:
+    """Hashes of up to ``near`` words before ``first``, nearest first, and after ``last``."""
+    def hashes(some: Column) -> Column:
+        return F.transform(some, lambda word: F.hash(F.rtrim(word, F.lit(" \t\n\x0b\f\r"))))
 
-def _between(marks: Column, n_words: Column, noise: int) -> Column:
-    """``first`` and ``last`` word of each stretch of ``noise`` words or more that holds no whole mark."""
-    firsts = F.concat(F.array(F.lit(0)), F.transform(marks, lambda i: i + 1))
-    lasts = F.concat(F.transform(marks, lambda i: i + MARK - 2), F.array(n_words - 1))
-    return F.filter(F.arrays_zip(firsts.alias("first"), lasts.alias("last")), lambda part: part["last"] - part["first"] + 1 >= noise)
+    before = F.slice(words, F.greatest(first - near, F.lit(0)) + 1, F.least(first, F.lit(near)))
+    return hashes(F.reverse(before)), hashes(F.slice(words, last + 2, near))
 
 
-def _units(documents: DataFrame, noise: int, sure: int) -> DataFrame:
-    """``place``, ``i``, ``hash`` and hashes of the words ``before`` (nearest first) and ``after`` each selected unit.
+def _split(text: Column) -> Column:
+    """The words of ``text``, each with the white space behind it."""
+    return F.regexp_extract_all(text, F.lit(f"{_WORD}+{_SPACE}*"), F.lit(0))
 
-    A run that goes on for more than ``sure - noise`` words beyond a unit holds
-    another selected unit there, so no more words are needed to extend it.  Hashes of
-    32 bits stand for these words: of four billion runs, one may end a word too late.
-    """
-    near = sure - noise
 
-    def hashes(words: Column) -> Column:
-        return F.transform(words, lambda word: F.hash(word))
+def repeated_runs(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
+    """``place`` and ``runs`` of the passages that an earlier place holds.
+
+    Places are ordered by document, then by word.  A run has its ``first`` and
+    ``last`` word and hashes of the words ``before`` and ``after`` its earlier
+    place.  A passage that goes on for more than ``sure - noise`` words beyond a run
+    holds another selected line there, so no more words are needed to extend it.
+    """
+    matches = stored(_matches(stored(_lines(documents, noise, sure), "lines"), noise), "matches").withColumns(
+        {"source_first": F.col("first") - F.col("shift"), "source_last": F.col("last") - F.col("shift")})
+    wanted = matches.groupBy(F.col("source").alias("place")).agg(
+        F.collect_set(F.struct("source_first", "source_last")).alias("wanted"))
 
-    def describe(words: Column) -> Column:
-        ranges = _between(F.coalesce("marks", F.array().cast("array<int>")), F.size(words), noise)
-        starts = F.flatten(F.transform(ranges, lambda part: let(
-            F.slice(words, part["first"] + 1, part["last"] - part["first"] + 1),
-            lambda some: F.transform(_selected(some, noise, noise, sure), lambda i: part["first"] + i))))
-        return F.transform(starts, lambda i: F.struct(
-            i.alias("i"), F.xxhash64(F.slice(words, i + 1, noise)).alias("hash"),
-            hashes(F.reverse(F.slice(words, F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near))))).alias("before"),
-            hashes(F.slice(words, i + noise + 1, near)).alias("after")))
+    def surroundings(words: Column) -> Column:
+        def describe(run: Column) -> Column:
+            before, after = _around(words, run["source_first"], run["source_last"], sure - noise)
+            return F.struct(run["source_first"].alias("source_first"), run["source_last"].alias("source_last"),
+                            before.alias("before"), after.alias("after"))
+        return F.transform("wanted", describe)
 
-    rows = documents.select(_place().alias("place"), _text_key(), "text").join(_marks(documents), "key", "left")
-    return rows.select("place", F.explode(let(_words(), describe)).alias("unit")).select("place", "unit.*")
+    sources = (documents.select(_place().alias("place"), "text").join(wanted, "place")
+               .select(F.col("place").alias("source"), F.explode(let(_split(F.col("text")), surroundings)).alias("run"))
+               .select("source", "run.*").dropDuplicates(["source", "source_first", "source_last"]))
+    return (matches.join(sources, ["source", "source_first", "source_last"]).groupBy("place")
+            .agg(F.collect_set(F.struct("first", "last", "before", "after")).alias("runs")))
 
 
 def _agreeing(a: Column, b: Column) -> Column:
@@ -130,23 +147,14 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(first > 0, first - 1).otherwise(F.size(a)).cast("int")
 
 
-def repeated_runs(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
-    """``place`` and ``runs`` (``first`` and ``last`` word) of the passages that an earlier place holds.
+def _extended(words: Column, runs: Column, near: int) -> Column:
+    """``runs`` with the words on both sides that also stand beside their earlier places."""
+    def extend(run: Column) -> Column:
+        before, after = _around(words, run["first"], run["last"], near)
+        return F.struct((run["first"] - _agreeing(before, run["before"])).alias("first"),
+                        (run["last"] + _agreeing(after, run["after"])).alias("last"))
 
-    Places are ordered by document, then by word.  The first place of a unit is
-    found by partial minima, and its matches may be split among tasks, so a
-    passage that very many documents share does not pile up.
-    """
-    units = stored(_units(documents, noise, sure), "units")
-    # places alone decide which unit is first, and the words around units are moved once, for both sides of a match
-    first = units.groupBy("hash").agg(F.min(F.struct("place", "i")).alias("at"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = units.join(first, "hash")
-    source = (repeated.where("place = at.place AND i = at.i").groupBy("hash")
-              .agg(F.first(F.struct("i", "before", "after")).alias("source")))
-    pairs = repeated.where("struct(place, i) > at").join(source, "hash")
-    run = F.struct((F.col("i") - _agreeing(F.col("before"), F.col("source.before"))).alias("first"),
-                   (F.col("i") + noise - 1 + _agreeing(F.col("after"), F.col("source.after"))).alias("last"))
-    return pairs.select("place", run.alias("run")).groupBy("place").agg(F.collect_set("run").alias("runs"))
+    return F.transform(runs, extend)
 
 
 def _merged(runs: Column) -> Column:
@@ -178,8 +186,8 @@ def _close(left: Column, cut: Column, at_end: Column) -> Column:
             .otherwise(left))
 
 
-def _without(text: Column, runs: Column) -> Column:
-    """``text`` without the words of ``runs``."""
+def _without(text: Column, runs: Column, near: int) -> Column:
+    """``text`` without the words of ``runs``, extended by up to ``near`` words on each side."""
     def assemble(words: Column) -> Column:
         def part(first: Column, end: Column) -> Column:
             return F.array_join(F.slice(words, first + 1, end - first), "")
@@ -190,9 +198,9 @@ def _without(text: Column, runs: Column) -> Column:
             return F.struct(_close(left, part(run["first"], end), end == F.size(words)).alias("text"), end.alias("next"))
 
         start = F.struct(F.regexp_extract(text, rf"\A({_SPACE}*)", 1).alias("text"), F.lit(0).alias("next"))
-        return F.aggregate(_merged(runs), start, add, lambda acc: F.concat(acc["text"], part(acc["next"], F.size(words))))
+        return F.aggregate(_merged(_extended(words, runs, near)), start, add, lambda acc: F.concat(acc["text"], part(acc["next"], F.size(words))))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{_WORD}+{_SPACE}*"), F.lit(0)), assemble)
+    return let(_split(text), assemble)
 
 
 def dedup_lines(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> DataFrame:
@@ -207,5 +215,5 @@ def dedup_lines(documents: DataFrame, noise: int = NOISE, sure: int = SURE) -> D
     runs = repeated_runs(documents, noise, sure)
     rows = documents.select(whole_row(documents), _place().alias("own")).join(runs, F.col("own") == F.col("place"), "left")
     given = F.col("document.text")
-    text = F.when(F.col("runs").isNull(), given).otherwise(_without(given, F.col("runs")))
+    text = F.when(F.col("runs").isNull(), given).otherwise(_without(given, F.col("runs"), sure - noise))
     return rows.select(*((text if name == "text" else F.col(f"document.`{name}`")).alias(name) for name in documents.columns))
