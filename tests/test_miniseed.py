@@ -1,3 +1,4 @@
+import io
 import struct
 
 import numpy as np
@@ -136,3 +137,42 @@ def test_any_damage_is_survived():
             broken[at] = dice.integers(0, 256)
         records, unreadable = miniseed.scan_file(bytes(broken))
         assert records or unreadable
+
+
+def test_ranges_cover_a_damaged_file_once():
+    dice = np.random.default_rng(5)
+    parts = [miniseed.pack_records("XX", f"S{k}", "", "BDF", "D", 0, 1.0, dice.integers(-99, 99, 2000).astype(float), length)
+             for k, length in enumerate((512, 4096, 512, 128))]
+    content = b"".join(sum(parts, []))
+    for trial in range(60):
+        broken = bytearray(content)
+        for at in dice.integers(0, len(content), trial % 7):
+            broken[at:at + int(dice.integers(1, 3000))] = b""
+            broken[at:at] = bytes(len(content) - len(broken))  # zeros in place of what is lost
+        want, lost = miniseed.scan_file(bytes(broken))
+        for size in (128, 1024, 4096, 1 << 20):
+            found = [miniseed.scan_range(io.BytesIO(broken), len(broken), start, min(start + size, len(broken)))
+                     for start in range(0, len(broken), size)]
+            records = [r for some, _ in found for r in some]
+            assert [(r.station, r.start_us, r.samples.tolist()) for r in records] == [(r.station, r.start_us, r.samples.tolist()) for r in want]
+            assert [part for _, some in found for part in some] == lost
+
+
+def test_long_files_are_read_by_several_tasks(spark, tmp_path):
+    x = np.arange(20_000.0) % 977
+    content = bytearray(b"".join(miniseed.pack_records("XX", "S1", "", "BDF", "D", 0, 1.0, x, 512)))
+    content[4096:4608] = bytes(512)
+    folder = tmp_path / "day files"
+    folder.mkdir()
+    (folder / "long").write_bytes(content)
+    (folder / "short").write_bytes(content[:1024])
+    decoded = mseed_source.decode_waveform_files(spark, str(folder), range_bytes=8192).checkpoint()
+    whole = mseed_source.decode_waveform_files(spark, str(folder)).checkpoint()
+    assert mseed_source.unreadable_ranges(decoded).exceptAll(mseed_source.unreadable_ranges(whole)).count() == 0
+    assert mseed_source.unreadable_ranges(decoded).select("first_byte", "n_bytes").collect() == [(4096, 512)]
+
+    def samples(rows):
+        one_each = rows.where("error IS NULL").select("source", "_start_us", F.posexplode("samples"))
+        return one_each.select("source", (F.col("_start_us") + F.col("pos").cast("long") * 1_000_000).alias("at"), "col")
+    assert samples(decoded).exceptAll(samples(whole)).count() == 0 and samples(decoded).count() == samples(whole).count()
+    assert decoded.where("source LIKE '%long'").select(F.spark_partition_id()).distinct().count() > 1

@@ -19,6 +19,7 @@ import re
 import struct
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import BinaryIO
 
 import numpy as np
 
@@ -275,7 +276,7 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
     head = FIXED_HEADER.unpack_from(buf, 0)
     (_, quality, _, sta, loc, cha, net, year, doy, hour, minute, second, tenth_ms, npts,
      factor, multiplier, _, _, _, _, _, data_offset, blockette_offset) = head
-    encoding, big_endian, length, micro = FLOAT64, True, 4096, 0
+    encoding, big_endian, length, micro = FLOAT64, True, 0, 0
     rate = rate_of(factor, multiplier)
     offset = blockette_offset
     while offset and offset + 4 <= len(buf):
@@ -290,6 +291,8 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
         elif kind == 100:
             rate = struct.unpack_from(">f", buf, offset + 4)[0]
         offset = next_offset
+    if not length:
+        raise ValueError("the record does not say how long it is")
     data = buf[data_offset:length]
     if encoding in PLAIN_TYPES:
         dt = np.dtype(PLAIN_TYPES[encoding]).newbyteorder(">" if big_endian else "<")
@@ -306,6 +309,8 @@ def unpack_record(buf: bytes) -> tuple[Record, int]:
 # how a record begins: sequence number, quality and a blank; records start at multiples of their least length
 _RECORD_HEAD = re.compile(rb"[0-9 ]{6}[DRQM][ \0]")
 _LEAST_RECORD = 128
+# longer than records are in practice
+_LONGEST_RECORD = 1 << 20
 
 
 def _next_record(content: bytes, pos: int) -> int:
@@ -334,6 +339,40 @@ def scan_file(content: bytes) -> tuple[list[Record], list[tuple[int, int, str]]]
     return records, unreadable
 
 
+def _seek_record(file: BinaryIO, pos: int, end: int) -> int:
+    """Where the first record at or after ``pos`` seems to begin, or ``end`` if that is not before it."""
+    while pos < end:
+        file.seek(pos)
+        content = file.read(min(_LONGEST_RECORD, end - pos))
+        at = _next_record(content, 0)
+        if at < len(content) or not content:
+            return pos + at if content else end
+        pos += len(content)
+    return end
+
+
+def scan_range(file: BinaryIO, size: int, start: int, end: int) -> tuple[list[Record], list[tuple[int, int, str]]]:
+    """What ``scan_file`` gives, for the part of a file of ``size`` bytes that belongs to ``start`` to ``end``.
+
+    That is everything from the first record that begins there up to the first one that
+    begins at ``end`` or later.  The first range also has what comes before the first record.
+    So ranges that cover a file read each of its bytes once, whatever is damaged.  Ranges
+    begin at multiples of the least record length.
+    """
+    first = _seek_record(file, start, end) if start else 0
+    if first >= end:
+        return [], []
+    stop = _seek_record(file, end, size)
+    file.seek(first)
+    content = file.read(min(stop, end + _LONGEST_RECORD) - first)
+    records, unreadable = scan_file(content)
+    unreadable = [(first + at, n_bytes, error) for at, n_bytes, error in unreadable]
+    read = first + len(content)
+    if read < stop:
+        unreadable.append((read, stop - read, "no record begins here"))
+    return records, unreadable
+
+
 def unpack_file(content: bytes) -> list[Record]:
     """Every record of a file that is readable throughout."""
     records, unreadable = scan_file(content)

@@ -3,9 +3,9 @@
 Import reads every file under a folder (an SDS tree or any set of miniSEED
 files) with the ``binaryFile`` source, one row per file, and decodes the
 files in Arrow batches inside the tasks: records of one stream that follow
-each other without a gap are joined into one segment row.  A file is the
-unit of work, so a day file of a 20 Hz channel (~1.7 million samples) is
-the largest thing a task holds.
+each other without a gap are joined into one segment row.  Day files (a 20 Hz
+channel has ~1.7 million samples) are read whole; longer files are read in
+ranges of records by several tasks, so no task holds more than a range.
 
 Export writes one file per channel-day in the SDS layout
 (``YYYY/NET/STA/CHA.T/NET.STA.LOC.CHA.T.YYYY.DDD``).  Rows are grouped per
@@ -18,10 +18,11 @@ manifest: one row per file with its records, samples and bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,9 @@ _DECODED = T.StructType([
     T.StructField("first_byte", T.LongType()), T.StructField("n_bytes", T.LongType()),
     T.StructField("error", T.StringType())])
 
+# how much of a long file one task reads
+RANGE_BYTES = 64 << 20
+
 # the fixed schema of Spark's binaryFile source, needed to read it as a stream
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -55,26 +59,55 @@ MANIFEST = T.StructType([
     T.StructField("npts", T.LongType()), T.StructField("bytes", T.LongType())])
 
 
-def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoded(path: str, modified: pd.Timestamp, records: list[miniseed.Record],
+             unreadable: list[tuple[int, int, str]]) -> pd.DataFrame:
     names = [f.name for f in _DECODED.fields]
+    rows = [{"network": s.network, "station": s.station, "location": s.location, "channel": s.channel,
+             "data_type": s.quality, "_start_us": s.start_us, "sampling_rate": s.rate,
+             "npts": len(s.samples), "samples": s.samples} for s in miniseed.join_records(records)]
+    rows += [{"first_byte": first, "n_bytes": size, "error": error} for first, size, error in unreadable]
+    of_file = dict.fromkeys(names) | {"source": path, "received_ts": modified}
+    return pd.DataFrame([of_file | row for row in rows], columns=names, dtype=object)
+
+
+def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for path, modified, content in zip(files["path"], files["modificationTime"], files["content"]):
-            records, unreadable = miniseed.scan_file(bytes(content))
-            rows = [{"network": s.network, "station": s.station, "location": s.location, "channel": s.channel,
-                     "data_type": s.quality, "_start_us": s.start_us, "sampling_rate": s.rate,
-                     "npts": len(s.samples), "samples": s.samples} for s in miniseed.join_records(records)]
-            rows += [{"first_byte": first, "n_bytes": size, "error": error} for first, size, error in unreadable]
             # a file's samples are handed over before the next file is decoded
-            of_file = dict.fromkeys(names) | {"source": path, "received_ts": modified}
-            yield pd.DataFrame([of_file | row for row in rows], columns=names, dtype=object)
+            yield _decoded(path, modified, *miniseed.scan_file(bytes(content)))
 
 
-def decode_waveform_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Decoded segments of every file under ``path``, with an ``error`` per unreadable range."""
+def _range_decoder(range_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ranges in batches:
+            for path, modified, length, start in ranges.itertuples(index=False):
+                # Spark writes local paths with one slash, which is no valid URI
+                filesystem, name = fs.FileSystem.from_uri(path.removeprefix("file:"))
+                with filesystem.open_input_file(name) as file:
+                    found = miniseed.scan_range(file, length, start, min(start + range_bytes, length))
+                yield _decoded(path, modified, *found)
+    return decode
+
+
+def decode_waveform_files(spark: SparkSession, path: str, glob: str | None = None,
+                          range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Decoded segments of every file under ``path``, with an ``error`` per unreadable range.
+
+    Files longer than ``range_bytes``, a multiple of 128, are read by several tasks, a range
+    each.  Their segments end where a range ends.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return decode_files(reader.load(path))
+    files = reader.load(path)
+    decoded = decode_files(files.where(F.col("length") <= range_bytes))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
+    ranges = (files.where(F.col("length") > range_bytes)
+              .select("path", "modificationTime", "length", F.explode(starts).alias("start")))
+    n_ranges = ranges.count()  # reads the list of files only
+    if not n_ranges:
+        return decoded
+    return decoded.unionByName(ranges.repartition(n_ranges).mapInPandas(_range_decoder(range_bytes), _DECODED))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -104,14 +137,15 @@ def unreadable_ranges(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("source", "received_ts", "first_byte", "n_bytes", "error")
 
 
-def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None, unreadable: str | None = None) -> DataFrame:
+def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = None, unreadable: str | None = None,
+                          range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Segments table of everything readable under ``path``.
 
     A damaged record costs only itself: what is readable before and after it is kept.
     With ``unreadable``, files are decoded once, and the table of ``unreadable_ranges`` is
-    written there.
+    written there.  Files longer than ``range_bytes`` are read by several tasks.
     """
-    decoded = decode_waveform_files(spark, path, glob)
+    decoded = decode_waveform_files(spark, path, glob, range_bytes)
     if unreadable:
         checkpoint_root(spark)
         decoded = decoded.checkpoint()
@@ -121,9 +155,7 @@ def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = Non
 
 def _writer(root: str, record_length: int):
     def write_day(group: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = fs.FileSystem.from_uri(root)
         group = group.sort_values("_start_us")
         first = group.iloc[0]
         records = []
