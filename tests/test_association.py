@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from tremora.plans import catalog
 
@@ -32,3 +33,8 @@ def test_pairs_equal_a_search_of_all_pairs(spark, data_dir):
         want |= {(o.event_id, o.bulletin, d.detection_id, d.kind) for d in heard[fits].itertuples()}
     got = [tuple(row)[:4] for row in catalog.match_event_detections(spark, root).collect()]
     assert want and len(got) == len(set(got)) and set(got) == want
+
+
+def test_pairs_are_found_by_several_tasks(spark, data_dir):
+    pairs = catalog.match_event_detections(spark, f"{data_dir}/sf0.1").select(F.spark_partition_id().alias("task"))
+    assert pairs.distinct().count() > 3
