@@ -31,3 +31,12 @@ def test_spectra_equal_the_written_out_sum(spark):
         a, b, c = sorted(power)
         assert got[k].windows == 3 and got[k].frequency == k * 20.0 / 256
         assert [got[k].p10, got[k].p50, got[k].p90] == pytest.approx([a + 0.2 * (b - a), b, b + 0.8 * (c - b)])
+
+
+def test_days_reach_their_tasks_as_arrow_tables(spark, capsys):
+    """Building a pandas frame for each channel-day took most of the time."""
+    table = spark.createDataFrame([], "network string, station string, location string, channel string, "
+                                      "day date, sampling_rate double, samples array<double>")
+    noise_spectra(table).explain()
+    plan = capsys.readouterr().out
+    assert "InArrow" in plan and "InPandas" not in plan
