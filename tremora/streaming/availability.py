@@ -1,98 +1,62 @@
 """Daily availability kept current while segments land.
 
 Each landed segment is cut into per-day header intervals (no samples are
-read).  State is kept per channel-day with ``applyInPandasWithState``: the
+read).  Beside its covered seconds, a channel-day's row holds ``blocks``: the
 sorted, disjoint union of every interval seen so far, which is never larger
-than the day's gap count.  A new interval merges into that union, so late
+than the day's gap count.  New intervals are merged into those blocks, so late
 rows update their own day whatever their age, and a replayed row changes
-nothing.  Every batch upserts the changed channel-days into a day-partitioned
+nothing.  Every batch rewrites the days that it touches in a day-partitioned
 table; after all rows are processed it equals ``daily_availability`` of the
 whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tremora.functions.timeutil import DAY_S, US_PER_S, date_of_day
 from tremora.operators.coverage import day_clipped_intervals
+from tremora.storage import stored
 from tremora.streaming.readers import run_available
-from tremora.streaming.upsert import upsert
+from tremora.tables import partition_values, prune, table_exists
 
 KEY = ["network", "station", "channel"]
 OUTPUT_COLUMNS = [*KEY, "day", "covered_s", "fraction", "missing_s"]
 
-_STATE = T.StructType([T.StructField("starts", T.ArrayType(T.LongType())),
-                       T.StructField("ends", T.ArrayType(T.LongType()))])
-_OUT = T.StructType([T.StructField("network", T.StringType()),
-                     T.StructField("station", T.StringType()),
-                     T.StructField("channel", T.StringType()),
-                     T.StructField("_d", T.LongType()),
-                     T.StructField("covered_us", T.LongType())])
-
 
-def union_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted disjoint intervals covering the same instants as ``[starts, ends)``."""
-    keep = ends > starts
-    starts, ends = starts[keep], ends[keep]
-    if len(starts) == 0:
-        return starts, ends
-    order = np.lexsort((-ends, starts))
-    starts, ends = starts[order], ends[order]
-    reach = np.maximum.accumulate(ends)
+def union_blocks(intervals: DataFrame, group: list[str]) -> DataFrame:
+    """Per group the sorted disjoint ``blocks`` that cover the same instants as its intervals ``[_s, _e)``."""
+    longest = intervals.groupBy(*group, "_s").agg(F.max("_e").alias("_e"))
+    in_order = Window.partitionBy(*group).orderBy("_s")
+    reach = F.max("_e").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     # an interval opens a new block when it starts after everything before it ends
-    new_block = np.ones(len(starts), dtype=bool)
-    new_block[1:] = starts[1:] > reach[:-1]
-    firsts = np.flatnonzero(new_block)
-    lasts = np.append(firsts[1:] - 1, len(starts) - 1)
-    return starts[firsts], reach[lasts]
-
-
-def _merge_day(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    starts = new["_s"].to_numpy(dtype=np.int64)
-    ends = new["_e"].to_numpy(dtype=np.int64)
-    if state.exists:
-        old_starts, old_ends = state.get
-        starts = np.concatenate([np.asarray(old_starts, dtype=np.int64), starts])
-        ends = np.concatenate([np.asarray(old_ends, dtype=np.int64), ends])
-    starts, ends = union_intervals(starts, ends)
-    state.update((starts.tolist(), ends.tolist()))
-    network, station, channel, day = key
-    yield pd.DataFrame({"network": [network], "station": [station], "channel": [channel],
-                        "_d": [day], "covered_us": [int((ends - starts).sum())]})
-
-
-def availability_updates(segments: DataFrame) -> DataFrame:
-    """Streaming: per changed channel-day, covered microseconds so far."""
-    intervals = day_clipped_intervals(segments, KEY)
-    return (intervals.groupBy(*KEY, "_d")
-            .applyInPandasWithState(_merge_day, _OUT, _STATE, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def _store(updates: DataFrame, batch_id: int, table: str) -> None:
-    covered_s = F.col("covered_us") / F.lit(float(US_PER_S))
-    rows = (updates.where(F.col("covered_us") > 0)
-            .select(*KEY, date_of_day(F.col("_d")).alias("day"), covered_s.alias("covered_s"))
+    opens = F.when(F.col("_s") <= reach, 0).otherwise(1)
+    numbered = longest.withColumn("_opens", opens).withColumn("_block", F.sum("_opens").over(in_order))
+    blocks = numbered.groupBy(*group, "_block").agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"))
+    return blocks.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("_s", "_e"))).alias("blocks"),
+                                      F.sum(F.col("_e") - F.col("_s")).alias("covered_us"))
+
+
+def _store(segments: DataFrame, batch_id: int, table: str) -> None:
+    spark, key = segments.sparkSession, [*KEY, "day"]
+    longest = day_clipped_intervals(segments, KEY).groupBy(*KEY, "_d", "_s").agg(F.max("_e").alias("_e"))
+    intervals = stored(longest.select(*KEY, date_of_day(F.col("_d")).alias("day"), "_s", "_e"), "intervals")
+    if table_exists(spark, table):
+        there = prune(spark.read.parquet(table), "day", partition_values(intervals, "day"))
+        intervals = intervals.unionByName(there.select(*key, F.inline("blocks")))
+    rows = (union_blocks(intervals, key).withColumn("covered_s", F.col("covered_us") / F.lit(float(US_PER_S)))
             .withColumn("fraction", F.col("covered_s") / F.lit(DAY_S))
-            .withColumn("missing_s", F.lit(DAY_S) - F.col("covered_s"))
-            .withColumn("version", F.lit(batch_id).cast("long")))
-    upsert(rows, table, [*KEY, "day"], "day", [F.col("version").desc()])
+            .withColumn("missing_s", F.lit(DAY_S) - F.col("covered_s")))
+    # stored first, because the write replaces files that the rows are read from
+    (stored(rows.select(*OUTPUT_COLUMNS, "blocks"), "availability").hint("rebalance", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
 def stream_availability(segments: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Process every landed segment into the availability table at ``table``."""
-    writer = (availability_updates(segments).writeStream.outputMode("update")
+    writer = (segments.select(*KEY, "start_ts", "end_ts").writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: _store(df, batch_id, table)))
     return run_available(writer)
