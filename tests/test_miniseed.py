@@ -176,3 +176,12 @@ def test_long_files_are_read_by_several_tasks(spark, tmp_path):
         return one_each.select("source", (F.col("_start_us") + F.col("pos").cast("long") * 1_000_000).alias("at"), "col")
     assert samples(decoded).exceptAll(samples(whole)).count() == 0 and samples(decoded).count() == samples(whole).count()
     assert decoded.where("source LIKE '%long'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_files_and_days_are_worked_through_as_arrow_tables(spark, tmp_path, capsys):
+    """Building pandas frames for every file and day took most of the time."""
+    (tmp_path / "file").write_bytes(b"".join(miniseed.pack_records("XX", "S1", "", "BDF", "D", 0, 1.0, np.arange(99.0), 512)))
+    segments = mseed_source.ingest_waveform_files(spark, str(tmp_path))
+    mseed_source.export_day_files(segments, str(tmp_path / "days")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("InArrow") >= 2 and "InPandas" not in plan

@@ -19,13 +19,14 @@ manifest: one row per file with its records, samples and bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tremora.functions import miniseed
 from tremora.operators.deliveries import archive_path
@@ -59,28 +60,27 @@ MANIFEST = T.StructType([
     T.StructField("npts", T.LongType()), T.StructField("bytes", T.LongType())])
 
 
-def _decoded(path: str, modified: pd.Timestamp, records: list[miniseed.Record],
-             unreadable: list[tuple[int, int, str]]) -> pd.DataFrame:
-    names = [f.name for f in _DECODED.fields]
+def _decoded(path: str, modified: datetime, records: list[miniseed.Record],
+             unreadable: list[tuple[int, int, str]]) -> pa.RecordBatch:
     rows = [{"network": s.network, "station": s.station, "location": s.location, "channel": s.channel,
              "data_type": s.quality, "_start_us": s.start_us, "sampling_rate": s.rate,
              "npts": len(s.samples), "samples": s.samples} for s in miniseed.join_records(records)]
     rows += [{"first_byte": first, "n_bytes": size, "error": error} for first, size, error in unreadable]
-    of_file = dict.fromkeys(names) | {"source": path, "received_ts": modified}
-    return pd.DataFrame([of_file | row for row in rows], columns=names, dtype=object)
+    of_file, schema = {"source": path, "received_ts": modified}, to_arrow_schema(_DECODED)
+    return pa.RecordBatch.from_pylist([of_file | row for row in rows], schema)
 
 
-def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for path, modified, content in zip(files["path"], files["modificationTime"], files["content"]):
+        for path, modified, content in zip(*(files[name] for name in ("path", "modificationTime", "content"))):
             # a file's samples are handed over before the next file is decoded
-            yield _decoded(path, modified, *miniseed.scan_file(bytes(content)))
+            yield _decoded(path.as_py(), modified.as_py(), *miniseed.scan_file(content.as_py()))
 
 
-def _range_decoder(range_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _range_decoder(range_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ranges in batches:
-            for path, modified, length, start in ranges.itertuples(index=False):
+            for path, modified, length, start in zip(*(column.to_pylist() for column in ranges.columns)):
                 # Spark writes local paths with one slash, which is no valid URI
                 filesystem, name = fs.FileSystem.from_uri(path.removeprefix("file:"))
                 with filesystem.open_input_file(name) as file:
@@ -107,12 +107,12 @@ def decode_waveform_files(spark: SparkSession, path: str, glob: str | None = Non
     n_ranges = ranges.count()  # reads the list of files only
     if not n_ranges:
         return decoded
-    return decoded.unionByName(ranges.repartition(n_ranges).mapInPandas(_range_decoder(range_bytes), _DECODED))
+    return decoded.unionByName(ranges.repartition(n_ranges).mapInArrow(_range_decoder(range_bytes), _DECODED))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Decode ``binaryFile`` rows (batch or streaming) into segments with an ``error`` column."""
-    return files.mapInPandas(_decode_files, _DECODED)
+    return files.mapInArrow(_decode_files, _DECODED)
 
 
 def segments_of(decoded: DataFrame) -> DataFrame:
@@ -154,28 +154,25 @@ def ingest_waveform_files(spark: SparkSession, path: str, glob: str | None = Non
 
 
 def _writer(root: str, record_length: int):
-    def write_day(group: pd.DataFrame) -> pd.DataFrame:
+    def write_day(group: pa.Table) -> pa.Table:
         filesystem, base = fs.FileSystem.from_uri(root)
-        group = group.sort_values("_start_us")
-        first = group.iloc[0]
+        group = group.sort_by("_start_us")
+        first = {name: group[name][0].as_py() for name in (*STREAM_KEY, "data_type", "day", "path")}
         records = []
-        for start_us, rate, samples in zip(group["_start_us"], group["sampling_rate"],
+        for start_us, rate, samples in zip(group["_start_us"].to_pylist(), group["sampling_rate"].to_pylist(),
                                            group["samples"]):
             records.extend(miniseed.pack_records(
                 first["network"], first["station"], first["location"], first["channel"],
-                first["data_type"], int(start_us), float(rate), np.asarray(samples),
+                first["data_type"], start_us, rate, samples.values.to_numpy(zero_copy_only=False),
                 record_length, first_sequence=len(records) + 1))
         target = f"{base.rstrip('/')}/{first['path']}"
         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
         payload = b"".join(records)
         with filesystem.open_output_stream(target) as out:
             out.write(payload)
-        return pd.DataFrame([{
-            "network": first["network"], "station": first["station"],
-            "location": first["location"], "channel": first["channel"],
-            "data_type": first["data_type"], "day": first["day"], "path": first["path"],
-            "n_records": len(records), "npts": int(group["npts"].sum()),
-            "bytes": len(payload)}])
+        return pa.Table.from_pylist([first | {
+            "n_records": len(records), "npts": sum(group["npts"].to_pylist()), "bytes": len(payload)}],
+            to_arrow_schema(MANIFEST))
     return write_day
 
 
@@ -199,4 +196,4 @@ def export_day_files(rows: DataFrame, root: str, extra_samples: int | None = Non
                              F.unix_micros("start_ts").alias("_start_us"), "sampling_rate",
                              "npts", "samples")
     return (prepared.groupBy(*STREAM_KEY, "data_type", "day")
-            .applyInPandas(_writer(root, record_length), MANIFEST))
+            .applyInArrow(_writer(root, record_length), MANIFEST))
