@@ -45,3 +45,8 @@ def test_header_jobs_never_read_samples(spark, sf001, name):
 def test_no_cartesian_products(spark, sf001, name):
     plan = _plan(_job(name, spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["extract_windows", "select_waveforms"])
+def test_windows_pass_on_whole_segments_uncut(spark, sf001, name):
+    assert re.search(r"THEN samples#\d+ ELSE slice\(samples", _plan(_job(name, spark, sf001)))
