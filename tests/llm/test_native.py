@@ -102,6 +102,24 @@ def test_line_dedup_deletes_later_copies(spark):
     assert line_dedup.dedup_lines(documents.limit(0)).count() == 0
 
 
+def test_line_dedup_selects_a_common_line_of_every_shared_run(spark):
+    dice = random.Random(5)
+    # invented words; few different ones leave long stretches without a mark
+    runs = [[" ".join(dice.choices([f"w{k}" for k in range(kinds)], k=n)) for n in (dice.randrange(30), 50, dice.randrange(30))]
+            for kinds in (1, 2, 5, 20, 1000) for _ in range(40)]
+    rows = [(i, " ".join(parts)) for i, (head, run, tail) in enumerate(runs) for parts in ((head, run), (run, tail))]
+    lines = line_dedup._lines(spark.createDataFrame(rows, "doc_id long, text string"), 40, 50)
+    assert "Python" not in lines._jdf.queryExecution().toString() and "InArrow" not in lines._jdf.queryExecution().toString()
+    found = {}
+    for row in lines.collect():
+        found.setdefault((row.place.doc_id, row.place.text), set()).add(row.hash)
+    by_id = {}
+    for (i, _), hashes in found.items():
+        by_id.setdefault(i, []).append(hashes)
+    assert len(by_id) == len(runs)
+    assert all(len(sides) == 1 or sides[0] & sides[1] for sides in by_id.values())
+
+
 def test_line_dedup_of_repeated_rows_and_null_ids(spark):
     text = "one two three four\nfive six"
     documents = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (2, None)], "doc_id long, text string")

@@ -1,31 +1,23 @@
 """Removal of passages that an earlier document already holds.
 
 Texts are reflowed: a line of ``NOISE`` words begins at every word, so passages are
-found wherever line breaks stand.  Of the lines that begin at ``SURE - NOISE + 1``
-words in a row, the one with the least hash is selected.  Two documents that share
-a run of ``SURE`` words select the same line of it, so the run is noticed although
-few lines are compared.  Each selected line is joined with its first place in the
-corpus.  Lines that match the same place in a row form a run, which is extended to
-both sides word by word and deleted at the later place.
+found wherever line breaks stand.  Few of these lines are selected: pairs of words
+with a low hash are marks, and from each mark back to the one before, a line is
+selected every ``SURE - NOISE + 1`` words.  Where marks lie so far apart that ``SURE``
+words in a row may hold none, the lines at all words between are selected too.  So
+documents that share a run of ``SURE`` words select a common line of it.  Each
+selected line is joined with its first place in the corpus.  Lines that match the
+same place in a row form a run, which is extended to both sides word by word and
+deleted at the later place.
 
 Every deleted word equals one at an earlier place, in the same surroundings, so
 the first occurrence of each passage stays.  Runs below ``NOISE`` words always stay.
-
-Hashing and selecting lines is array work in Python workers, a text at a time;
-joins, grouping and deletion are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tremora.llm.quality import let
 from tremora.storage import stored
@@ -34,8 +26,6 @@ from tremora.llm.texts import whole_row
 NOISE, SURE = 40, 50
 
 _SPACE, _WORD, _INDENT = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]"
-# an odd number with well spread bits; its powers weigh the words of a line
-_BASE = 0x9E3779B97F4A7C15
 
 
 def has_words(text: Column) -> Column:
@@ -48,36 +38,32 @@ def _place() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text"))
 
 
-def select_lines(text: str, noise: int, sure: int) -> tuple[np.ndarray, np.ndarray]:
-    """At which words the selected lines of ``text`` begin, and their hashes."""
-    # of bytes, split() cuts at the same six characters as the patterns above
-    words = np.array(text.encode().split(), dtype=object)
-    if len(words) < noise:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    weights = np.multiply.accumulate(np.full(noise, _BASE, np.uint64))
-    hashes = np.lib.stride_tricks.sliding_window_view(pd.util.hash_array(words, categorize=False), noise) @ weights
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(sure - noise + 1, len(hashes)))
-    starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return starts, hashes[starts].view(np.int64)
+def _selected(pairs: Column, noise: int, sure: int) -> Column:
+    """The words at which the selected lines of a text begin; ``pairs`` are hashes of each word with the next."""
+    n, step = F.size(pairs), sure - noise + 1
+    # 4.5 marks among ``sure`` words on average select the fewest lines
+    limit = min(int(4.5 / sure * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+    marks = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (F.get(pairs, i) < limit) | (i == n - 1))
+
+    def lines(marks: Column) -> Column:
+        def back(mark: Column, k: Column) -> Column:
+            start = F.when(k == 0, 0).otherwise(F.get(marks, k - 1) + 1)
+            steps = F.sequence(mark, start, F.lit(-step))
+            return F.when(mark - start < sure - 1, steps).otherwise(F.concat(steps, F.sequence(start, mark - (sure - 1))))
+        return F.flatten(F.transform(marks, back))
+
+    return F.array_distinct(F.concat(let(marks, lines), F.array(F.greatest(n - noise, F.lit(0)))))
 
 
 def _lines(documents: DataFrame, noise: int, sure: int) -> DataFrame:
     """``place``, ``i`` (the first word) and ``hash`` of each selected line."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text IS NOT NULL")
-    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("key long, i long, hash long")])
-    arrow = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            starts, hashes = zip(*(select_lines(text.as_py(), noise, sure) for text in batch.column(2)))
-            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(some) for some in starts]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row).cast(arrow.types[0]), batch.column(1).take(row),
-                 pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes))], schema=arrow)
-
-    return rows.mapInArrow(run, schema).select(F.struct("doc_id", F.col("key").alias("text")).alias("place"), F.col("i").cast("int"), "hash")
+    words = F.split(F.trim("text", F.lit(" \t\n\x0b\f\r")), f"{_SPACE}+")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda word, following: F.xxhash64(word, *[following][:noise - 1]))
+    # each step is a column of its own, so it is computed once
+    starts = (documents.select(_place().alias("place"), words.alias("words")).select("place", pairs.alias("pairs"))
+              .select("place", "pairs", F.explode(_selected(F.col("pairs"), noise, sure)).alias("i")))
+    return starts.where(F.col("i") <= F.size("pairs") - noise).select(
+        "place", "i", F.xxhash64(F.slice("pairs", F.col("i") + 1, max(noise - 1, 1))).alias("hash"))
 
 
 def _matches(lines: DataFrame, noise: int) -> DataFrame:
